@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlake.contracts import (
     BATCH,
@@ -28,10 +29,19 @@ class SourceTables:
     together with the query that uses it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        as_of: str,
+        typed: dict[str, DataFrame] | None = None,
+    ):
+        """``typed`` optionally supplies already-typed movement or master tables (for
+        example the lake's typed layer) in place of typing the raw sources."""
         self.spark = spark
         self.folder = folder
         self.as_of = as_of
+        self.typed = dict(typed or {})
 
     def raw(self, name: str) -> DataFrame:
         return read_source(self.spark, self.folder, name)
@@ -59,7 +69,9 @@ class SourceTables:
     @cached_property
     def movements(self) -> DataFrame:
         """Typed movements of every batch up to ``as_of``."""
-        return conform_transactions(self.raw_movements.where(self.raw_movements[BATCH] <= self.as_of))
+        if TRANSACTIONS in self.typed:
+            return self.typed[TRANSACTIONS].where(F.col(BATCH) <= self.as_of)
+        return conform_transactions(self.raw_movements.where(F.col(BATCH) <= self.as_of))
 
     @cached_property
     def all_movements(self) -> DataFrame:
@@ -73,6 +85,8 @@ class SourceTables:
 
     @cached_property
     def typed_customers(self) -> DataFrame:
+        if CUSTOMERS in self.typed:
+            return self.typed[CUSTOMERS]
         return conform_customers(self.raw_customers)
 
     @cached_property

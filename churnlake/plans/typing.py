@@ -1,0 +1,89 @@
+"""Raw batches to the typed layer: the typing job and the queries that report on it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from churnlake.contracts import BATCH, CUSTOMERS, LEGACY_TRANSACTIONS, TRANSACTIONS
+from churnlake.operators.conform import conform, conform_transactions, rename_legacy_batch, select_batch
+from churnlake.sources.lake import Lake, register_table, write_batches
+from churnlake.sources.raw import read_source
+
+TYPED_PREFIX = "udv_"
+
+
+def typed_table_name(dataset: str) -> str:
+    return f"{TYPED_PREFIX}{dataset}"
+
+
+def raw_to_typed(
+    spark: SparkSession,
+    raw: DataFrame,
+    dataset: str,
+    lake: Lake,
+    run_date: str | None = None,
+    table: str | None = None,
+) -> tuple[DataFrame, dict]:
+    """Type one batch (``run_date``) or every batch present (``None``) and write it.
+
+    Only the written batches are replaced.  Row counts before and after batch selection
+    and after typing are gathered with ``observe`` during the write itself, so the job
+    makes a single pass over the selected rows.  Returns the registered typed table and
+    the counts.
+    """
+    table = table or typed_table_name(dataset)
+    total = raw.count()
+    selected = select_batch(raw, run_date) if run_date is not None else rename_legacy_batch(raw)
+    obs_in, obs_out = Observation("selected"), Observation("typed")
+    typed = conform(selected.observe(obs_in, F.count(F.lit(1)).alias("rows")), dataset)
+    typed = typed.observe(obs_out, F.count(F.lit(1)).alias("rows"))
+    write_batches(typed, lake.path(table))
+    name = register_table(spark, lake, table, typed, (BATCH,))
+    counts = {
+        "filas_tabla": total,
+        "filas_lote": obs_in.get.get("rows", 0),
+        "filas_tipadas": obs_out.get.get("rows", 0),
+    }
+    return spark.table(name), counts
+
+
+def raw_to_typed_transactions(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+    """Type every movement batch into the typed movement table (one partition per batch)."""
+    lake = lake or Lake.for_session(spark)
+    table, _ = raw_to_typed(spark, read_source(spark, folder, TRANSACTIONS), TRANSACTIONS, lake)
+    return table
+
+
+def raw_to_typed_customers(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+    """Type every master delivery batch into the typed master table."""
+    lake = lake or Lake.for_session(spark)
+    table, _ = raw_to_typed(spark, read_source(spark, folder, CUSTOMERS), CUSTOMERS, lake)
+    return table
+
+
+def conform_legacy_batches(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+    """Type the legacy movement load, whose batch column is still ``fecha``.
+
+    The batch column is renamed ``fecha_rutina``, columns outside the movement contract
+    (such as ``origen``) are dropped, and the result goes to its own typed table so it
+    never replaces current batches of the same dates.
+    """
+    lake = lake or Lake.for_session(spark)
+    raw = read_source(spark, folder, LEGACY_TRANSACTIONS)
+    table, _ = raw_to_typed(spark, raw, TRANSACTIONS, lake, table=typed_table_name(LEGACY_TRANSACTIONS))
+    return table
+
+
+def batch_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per movement batch: rows of the whole raw table, of the batch, typed rows, and typed
+    rows without a date or an amount - what the typing job reports for each run."""
+    raw = read_source(spark, folder, TRANSACTIONS)
+    total = raw.count()
+    return conform_transactions(raw).groupBy(BATCH).agg(
+        F.lit(total).cast("long").alias("filas_tabla"),
+        F.count(F.lit(1)).alias("filas_lote"),
+        F.count(F.lit(1)).alias("filas_tipadas"),
+        F.count_if(F.col("fecha_transaccion").isNull()).alias("sin_fecha"),
+        F.count_if(F.col("monto").isNull()).alias("sin_monto"),
+    )
