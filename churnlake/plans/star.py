@@ -17,7 +17,7 @@ from churnlake.plans.typing import raw_to_typed
 from churnlake.sources.lake import (
     Lake,
     append_rows,
-    read_table_or_none,
+    read_or_empty,
     register_table,
     save_batches,
     save_whole,
@@ -33,25 +33,33 @@ REACTIVATION_FACT = "fact_reactivacion"
 CUSTOMER_VIEW = "clientes_360"
 
 
-def _grow_dimension(spark: SparkSession, lake: Lake, table: str, new_rows) -> DataFrame:
+CALENDAR_SCHEMA = "fecha_id int, fecha date, anio int, mes int, dia int, nombre_mes string"
+CHANNEL_SCHEMA = "canal_id int, canal string, categoria string"
+TYPE_SCHEMA = "tipo_id int, tipo_transaccion string, categoria string"
+
+
+def _grow_dimension(spark: SparkSession, lake: Lake, table: str, schema: str, new_rows) -> DataFrame:
     """Append ``new_rows(existing)`` to an append-only dimension and register it."""
-    path = lake.path(table)
-    existing = read_table_or_none(spark, path)
+    existing = read_or_empty(spark, lake.path(table), schema)
     rows = new_rows(existing)
-    append_rows(rows, path)
+    append_rows(rows, lake.path(table))
     register_table(spark, lake, table, rows)
     return spark.table(lake.table_name(table))
 
 
 def build_calendar(spark: SparkSession, lake: Lake, movements: DataFrame) -> DataFrame:
     """Add the days not yet in ``dim_tiempo`` (the calendar never changes existing rows)."""
-    return _grow_dimension(spark, lake, CALENDAR, lambda existing: star.dim_time(movements, existing))
+    return _grow_dimension(spark, lake, CALENDAR, CALENDAR_SCHEMA, lambda existing: star.dim_time(movements, existing))
 
 
 def build_channels(spark: SparkSession, lake: Lake, movements: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add unseen channels to ``dim_canal`` with stable keys."""
     return _grow_dimension(
-        spark, lake, CHANNELS, lambda existing: star.code_dimension(movements, "canal", "canal_id", lookup, existing)
+        spark,
+        lake,
+        CHANNELS,
+        CHANNEL_SCHEMA,
+        lambda existing: star.code_dimension(movements, "canal", "canal_id", lookup, existing),
     )
 
 
@@ -61,6 +69,7 @@ def build_types(spark: SparkSession, lake: Lake, movements: DataFrame, lookup: D
         spark,
         lake,
         TYPES,
+        TYPE_SCHEMA,
         lambda existing: star.code_dimension(movements, "tipo_transaccion", "tipo_id", lookup, existing),
     )
 

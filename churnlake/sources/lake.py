@@ -134,14 +134,14 @@ def save_whole(spark: SparkSession, lake: Lake, table: str, df: DataFrame) -> Da
     return spark.table(register_table(spark, lake, table, df))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
-def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+def read_or_empty(
+    spark: SparkSession, path: str, schema, partition_cols: tuple[str, ...] = ()
+) -> DataFrame:
+    """The table at ``path`` read with ``schema``; the folder is created empty if missing.
+
+    Jobs that grow a table run after run (append-only dimensions, stream state) find
+    their earlier output through storage alone, so a restart in a new session with an
+    empty catalog still sees it.
+    """
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_cols).parquet(path)
+    return spark.read.schema(schema).parquet(path)

@@ -28,9 +28,7 @@ def manifest_stream(spark: SparkSession, events: DataFrame, lake: Lake, root: st
 
     unique = events.dropDuplicates(["event_id"])
     run_to_completion(unique, handle, lake.checkpoint("arrivals"))
-    manifest = read_epochs(spark, path)
-    if manifest is None:
-        return spark.createDataFrame([], arrivals.manifest_schema())
+    manifest = read_epochs(spark, path, arrivals.MANIFEST_SCHEMA)
     return manifest.drop(EPOCH).select(*arrivals.MANIFEST_COLUMNS)
 
 

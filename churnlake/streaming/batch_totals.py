@@ -17,6 +17,7 @@ from churnlake.streaming.common import EPOCH, read_epochs, run_to_completion, ta
 
 TOTALS = "totales_lote_canal"
 TOTAL_COLUMNS = ("movimientos", "monto_total", "sin_monto")
+TOTALS_SCHEMA = "fecha_rutina string, canal string, movimientos bigint, monto_total decimal(28,2), sin_monto bigint"
 
 
 def running_totals(raw_stream: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def totals_stream(spark: SparkSession, raw_stream: DataFrame, lake: Lake) -> Dat
         lake.checkpoint("batch_totals"),
         output_mode="update",
     )
-    return current_totals(read_epochs(spark, path))
+    return current_totals(read_epochs(spark, path, TOTALS_SCHEMA))
 
 
 def streaming_batch_totals(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from churnlake.sources.lake import PARQUET_CODEC, path_exists
+from churnlake.sources.lake import PARQUET_CODEC, read_or_empty
 
 EPOCH = "epoch"
 
@@ -45,11 +45,13 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
     )
 
 
-def read_epochs(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """Every epoch written to ``path`` (optionally only those before ``before``)."""
-    if not path_exists(spark, path):
-        return None
-    df = spark.read.parquet(path)
+def read_epochs(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """Every epoch written to ``path`` (optionally only those before ``before``).
+
+    ``schema`` is the output's schema without the epoch column; an output not written yet
+    reads as empty.
+    """
+    df = read_or_empty(spark, path, f"{schema}, {EPOCH} bigint", (EPOCH,))
     return df if before is None else df.where(F.col(EPOCH) < before)
 
 

@@ -21,6 +21,7 @@ from churnlake.streaming.common import read_epochs, run_to_completion, table_str
 RAW_PREFIX = "rdv_"
 TYPED_PREFIX = "udv_"
 REGISTRY = "_cargas_landing"
+REGISTRY_SCHEMA = "fecha_rutina string, arrived_at timestamp, file_id bigint, object_key string"
 
 
 def landing_handler(spark: SparkSession, lake: Lake, dataset: str):
@@ -30,12 +31,13 @@ def landing_handler(spark: SparkSession, lake: Lake, dataset: str):
 
     def handle(uploads: DataFrame, epoch_id: int) -> None:
         latest = latest_upload_per_batch(uploads, dataset)
-        landed = read_epochs(spark, registry_path, before=epoch_id)
-        if landed is not None:
-            best = landed.groupBy(BATCH).agg(F.max(F.struct("arrived_at", "file_id")).alias("prev"))
-            latest = latest.join(best, BATCH, "left").where(
-                F.col("prev").isNull() | (F.struct("arrived_at", "file_id") > F.col("prev"))
-            ).drop("prev")
+        landed = read_epochs(spark, registry_path, REGISTRY_SCHEMA, before=epoch_id)
+        best = landed.groupBy(BATCH).agg(F.max(F.struct("arrived_at", "file_id")).alias("prev"))
+        latest = (
+            latest.join(best, BATCH, "left")
+            .where(F.col("prev").isNull() | (F.struct("arrived_at", "file_id") > F.col("prev")))
+            .drop("prev")
+        )
         raw = parse_landing_bodies(latest, dataset)
         write_batches(raw, lake.path(raw_table))
         register_table(spark, lake, raw_table, raw, (BATCH,))

@@ -38,9 +38,7 @@ STATE_SCHEMA = "id_cliente string, ultima date, reloj date"
 
 
 def _latest_state(spark: SparkSession, path: str, epoch_id: int) -> DataFrame:
-    previous = read_epochs(spark, path, before=epoch_id)
-    if previous is None:
-        return spark.createDataFrame([], STATE_SCHEMA)
+    previous = read_epochs(spark, path, STATE_SCHEMA, before=epoch_id)
     last_epoch = previous.agg(F.max(EPOCH)).first()[0]
     if last_epoch is None:
         return spark.createDataFrame([], STATE_SCHEMA)
@@ -113,10 +111,7 @@ def watch_stream(
         write_epoch(new_state, state_path, epoch_id)
 
     run_to_completion(raw_stream, handle, lake.checkpoint("abandonment_watch"))
-    alerts = read_epochs(spark, alerts_path)
-    if alerts is None:
-        return spark.createDataFrame([], ALERT_SCHEMA)
-    return alerts.drop(EPOCH)
+    return read_epochs(spark, alerts_path, ALERT_SCHEMA).drop(EPOCH)
 
 
 def streaming_abandonment_watch(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
