@@ -1,3 +1,5 @@
+import contextlib
+import io
 import os
 import tempfile
 from datetime import date, datetime
@@ -93,3 +95,11 @@ def assert_same_rows(spark_df, duck_rows, columns=None):
                 assert abs(gv - wv) <= 1e-6 * max(1.0, abs(wv)), (g, w)
             else:
                 assert gv == wv, (g, w)
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan of ``df`` as printed by ``explain``."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode)
+    return out.getvalue()
