@@ -114,12 +114,14 @@ def apply_history_delta(history: DataFrame, delta: DataFrame) -> DataFrame:
     ``delta`` holds typed batches later than any batch already in ``history``.
     Untouched customers keep their rows as they are.
     """
-    open_now = history.where("vigente").select(
-        "id_cliente", F.col("valido_desde").alias(BATCH), *MASTER_VALUES
-    )
     fresh = batch_winners(delta).select("id_cliente", BATCH, *MASTER_VALUES)
-    combined = customer_versions_from_winners(open_now.unionByName(fresh))
     touched = fresh.select("id_cliente").distinct()
+    open_now = (
+        history.where("vigente")
+        .join(touched, "id_cliente", "left_semi")
+        .select("id_cliente", F.col("valido_desde").alias(BATCH), *MASTER_VALUES)
+    )
+    combined = customer_versions_from_winners(open_now.unionByName(fresh))
     kept = history.join(touched, "id_cliente", "left_anti")
     reopened = history.where(~F.col("vigente")).join(touched, "id_cliente", "left_semi")
     return kept.unionByName(reopened).unionByName(combined)
