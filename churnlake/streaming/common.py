@@ -26,8 +26,8 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger:
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream every Parquet file written into ``folder``."""
-    reader = spark.readStream.schema(schema)
+    """Stream every Parquet file written into ``folder`` or any folder below it."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)

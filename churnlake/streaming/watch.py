@@ -8,6 +8,7 @@ trigger the job:
    hundred day rows before anything is shuffled;
 2. merges those days with the stored last-activity state and raises ``reactivacion`` for
    every new active day 60+ days after the customer's previous one;
+   Movements dated after the clock are not counted;
 3. raises ``abandono`` for customers whose last activity plus 60 days falls after the
    previous clock and on or before the new one;
 4. writes the new state and the alerts under the micro-batch id.
@@ -59,7 +60,7 @@ def watch_step(
         typed.where(
             F.col("id_cliente").isNotNull()
             & F.col("fecha_transaccion").isNotNull()
-            & (F.col("fecha_transaccion") <= batch_day)
+            & (F.col("fecha_transaccion") <= F.lit(clock).cast("date"))
         )
         .groupBy("id_cliente", F.col("fecha_transaccion").alias("fecha"))
         .agg(F.count(F.lit(1)).alias("n"))
