@@ -20,7 +20,7 @@ MONEY_NOISE = r"[^0-9.\-]"
 def parse_date(raw: Column | str) -> Column:
     """``yyyy-MM-dd`` text that names a real calendar day, else NULL (no trimming)."""
     c = as_col(raw)
-    return F.when(c.rlike(ISO_DATE_SHAPE), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE_SHAPE), c.try_cast("date"))
 
 
 def text_date(raw: Column | str) -> Column:

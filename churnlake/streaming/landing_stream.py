@@ -30,6 +30,13 @@ def landing_handler(spark: SparkSession, lake: Lake, dataset: str):
     registry_path = lake.path(f"{REGISTRY}_{dataset}")
 
     def handle(uploads: DataFrame, epoch_id: int) -> None:
+        uploads.persist()
+        try:
+            land(uploads, epoch_id)
+        finally:
+            uploads.unpersist()
+
+    def land(uploads: DataFrame, epoch_id: int) -> None:
         latest = latest_upload_per_batch(uploads, dataset)
         landed = read_epochs(spark, registry_path, REGISTRY_SCHEMA, before=epoch_id)
         best = landed.groupBy(BATCH).agg(F.max(F.struct("arrived_at", "file_id")).alias("prev"))

@@ -106,10 +106,14 @@ def watch_stream(
     state_path, alerts_path = lake.path(STATE), lake.path(ALERTS)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        state = _latest_state(spark, state_path, epoch_id)
-        new_state, alerts, _ = watch_step(state, batch, customers, abandoned)
-        write_epoch(alerts, alerts_path, epoch_id)
-        write_epoch(new_state, state_path, epoch_id)
+        batch.persist()
+        try:
+            state = _latest_state(spark, state_path, epoch_id)
+            new_state, alerts, _ = watch_step(state, batch, customers, abandoned)
+            write_epoch(alerts, alerts_path, epoch_id)
+            write_epoch(new_state, state_path, epoch_id)
+        finally:
+            batch.unpersist()
 
     run_to_completion(raw_stream, handle, lake.checkpoint("abandonment_watch"))
     return read_epochs(spark, alerts_path, ALERT_SCHEMA).drop(EPOCH)
