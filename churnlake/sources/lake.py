@@ -73,7 +73,8 @@ def register_table(
     """Register (or re-point) an external Parquet table over ``lake.path(table)``.
 
     Only external tables are replaced, so no managed data is ever dropped.  New partitions
-    on storage become visible through ``RECOVER PARTITIONS``.
+    on storage become visible through ``RECOVER PARTITIONS``, and cached file listings of
+    the table are refreshed so replaced batches are read from their new files.
     """
     name = lake.table_name(table)
     if spark.catalog.tableExists(name):
@@ -85,6 +86,8 @@ def register_table(
     spark.sql(f"CREATE TABLE {name} ({_ddl(schema_of)}) USING parquet{parts} LOCATION '{lake.path(table)}'")
     if partition_cols:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(name)
+    spark.catalog.refreshByPath(lake.path(table))
     return name
 
 
@@ -145,3 +148,14 @@ def read_or_empty(
     """
     spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_cols).parquet(path)
     return spark.read.schema(schema).parquet(path)
+
+
+def export_report(df: DataFrame, path: str, single_file: bool = True) -> str:
+    """Save a (small) query result as CSV with a header, replacing earlier results at ``path``.
+
+    Reports are bounded in size, so by default they are written as one file for people
+    outside the lake.
+    """
+    out = df.coalesce(1) if single_file else df
+    out.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    return path

@@ -32,6 +32,16 @@ def dataset_of_key(object_key: Column | str) -> Column:
     return F.when(name.isin(*DATASETS), name)
 
 
+def resolve_dataset(file_name: str) -> str:
+    """Dataset of a landing file name (lenient: trimmed, lower-cased, folders and ``.csv``
+    dropped); an unknown name is a ``ValueError``."""
+    base = file_name.strip().lower().rsplit("/", 1)[-1]
+    name = base[: -len(".csv")] if base.endswith(".csv") else base
+    if name not in DATASETS:
+        raise ValueError(f"file {file_name!r} names no known dataset")
+    return name
+
+
 def read_landing_csv(spark: SparkSession, path: str, dataset: str, strict_header: bool = False) -> DataFrame:
     """Read landing CSV files under the all-text schema of ``dataset`` (never inferred).
 
