@@ -170,3 +170,22 @@ def normalize_text(df: DataFrame, columns: tuple[str, ...] = TEXT_COLUMNS) -> Da
     """
     wanted = set(columns)
     return df.select([blank_to_null(c).alias(c) if c in wanted else F.col(c) for c in df.columns])
+
+
+def segment_changes(typed: DataFrame) -> DataFrame:
+    """(id, previous segment, new segment, batch) for every version whose segment differs
+    from the previous version's (NULL equal to NULL)."""
+    versions = customer_versions(typed)
+    by_id = Window.partitionBy("id_cliente").orderBy("valido_desde")
+    previous = F.lag("segmento_cliente").over(by_id)
+    first = F.row_number().over(by_id) == 1
+    marked = versions.select(
+        "id_cliente",
+        "valido_desde",
+        previous.alias("segmento_anterior"),
+        F.col("segmento_cliente").alias("segmento_nuevo"),
+        first.alias("_first"),
+    )
+    return marked.where(~F.col("_first") & ~F.col("segmento_anterior").eqNullSafe(F.col("segmento_nuevo"))).drop(
+        "_first"
+    )

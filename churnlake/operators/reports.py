@@ -265,3 +265,14 @@ def monthly_activity(used_any: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("movimientos"),
         F.sum("monto").cast(MONEY_TOTAL).alias("monto_total"),
     )
+
+
+def segment_migration(changes: DataFrame, status: DataFrame) -> DataFrame:
+    """Per (previous, new) segment: customers who moved, and how many are abandoned now."""
+    movers = changes.select("id_cliente", "segmento_anterior", "segmento_nuevo").distinct()
+    joined = movers.join(status, "id_cliente", "left")
+    return joined.groupBy("segmento_anterior", "segmento_nuevo").agg(
+        F.count(F.lit(1)).alias("clientes"),
+        F.count_if(F.col("estado_cliente") == ABANDONED).alias("abandonados"),
+        (F.count_if(F.col("estado_cliente") == ABANDONED) / F.count(F.lit(1))).alias("tasa_abandono"),
+    )

@@ -211,6 +211,7 @@ def cohort_retention(
 
 __all__ = [
     "abandonment_by_age_band",
+    "abandonment_by_tenure_band",
     "abandonment_by_city",
     "activity_episodes",
     "activity_gaps",
@@ -225,6 +226,29 @@ __all__ = [
     "latest_balance",
     "monthly_returns",
     "reactivation_by_segment",
+    "segment_migration",
     "status_by_segment",
     "status_transition_matrix",
 ]
+
+
+def abandonment_by_tenure_band(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Churn rate per whole year of tenure (``antiguedad_dias`` div 365; NULL its own band)."""
+    c360 = SourceTables(spark, folder, as_of).c360
+    band = F.floor(F.col("antiguedad_dias") / F.lit(365)).cast("int")
+    return reports.abandonment_rate_by(c360, band, "antiguedad_anios")
+
+
+def segment_migration(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Customers whose segment changed between consecutive master versions, per
+    (previous segment, new segment), with how many of them are abandoned at ``as_of``.
+
+    Versions come from the master deliveries up to ``as_of``; a customer counts once per
+    pair however often it made that move.
+    """
+    from churnlake.operators.master import segment_changes
+
+    src = SourceTables(spark, folder, as_of)
+    moves = segment_changes(src.typed_customers.where(F.col(BATCH) <= as_of))
+    status = src.c360.select("id_cliente", "estado_cliente")
+    return reports.segment_migration(moves, status)

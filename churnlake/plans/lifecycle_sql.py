@@ -114,3 +114,40 @@ STATUS_TRANSITION_MATRIX_SQL = (
 FROM c360 h LEFT JOIN c360_desde d USING (id_cliente)
 GROUP BY 1, 2"""
 )
+
+ABANDONMENT_BY_TENURE_BAND_SQL = with_lifecycle(
+    """SELECT CAST(floor(antiguedad_dias / 365.0) AS INTEGER) AS antiguedad_anios, count(*) AS clientes,
+       count(*) FILTER (WHERE estado_cliente = 'abandonado') AS abandonados,
+       count(*) FILTER (WHERE estado_cliente = 'abandonado') / count(*) AS tasa_abandono
+FROM c360 GROUP BY 1"""
+)
+
+SEGMENT_MIGRATION_SQL = with_lifecycle(
+    """, winners AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY id_cliente, fecha_rutina
+        ORDER BY fecha_alta_cliente DESC NULLS LAST, nombre_completo DESC NULLS LAST, segmento_cliente DESC NULLS LAST,
+                 ciudad DESC NULLS LAST, genero DESC NULLS LAST, fecha_nacimiento DESC NULLS LAST) AS rn
+    FROM typed_cust WHERE id_cliente IS NOT NULL AND fecha_rutina <= '2024-12-15') WHERE rn = 1
+), flagged AS (
+  SELECT *, lag(struct_pack(nombre_completo, fecha_nacimiento, genero, ciudad, segmento_cliente, fecha_alta_cliente))
+              OVER (PARTITION BY id_cliente ORDER BY fecha_rutina) AS prev
+  FROM winners
+), versions AS (
+  SELECT id_cliente, fecha_rutina, segmento_cliente,
+         lag(segmento_cliente) OVER (PARTITION BY id_cliente ORDER BY fecha_rutina) AS segmento_anterior,
+         row_number() OVER (PARTITION BY id_cliente ORDER BY fecha_rutina) AS k
+  FROM flagged
+  WHERE prev IS NULL OR prev IS DISTINCT FROM
+        struct_pack(nombre_completo, fecha_nacimiento, genero, ciudad, segmento_cliente, fecha_alta_cliente)
+), movers AS (
+  SELECT DISTINCT id_cliente, segmento_anterior, segmento_cliente AS segmento_nuevo FROM versions
+  WHERE k > 1 AND segmento_anterior IS DISTINCT FROM segmento_cliente
+)
+SELECT m.segmento_anterior, m.segmento_nuevo, count(*) AS clientes,
+       count(*) FILTER (WHERE c.estado_cliente = 'abandonado') AS abandonados,
+       count(*) FILTER (WHERE c.estado_cliente = 'abandonado') / count(*) AS tasa_abandono
+FROM movers m LEFT JOIN c360 c USING (id_cliente)
+GROUP BY 1, 2"""
+)

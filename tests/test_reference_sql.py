@@ -32,6 +32,8 @@ QUERIES = {
     "channel_mix_by_status": lifecycle.channel_mix_by_status,
     "monthly_returns": lifecycle.monthly_returns,
     "cohort_retention": lifecycle.cohort_retention,
+    "abandonment_by_tenure_band": lifecycle.abandonment_by_tenure_band,
+    "segment_migration": lifecycle.segment_migration,
     "monthly_activity_trend": trends.monthly_activity_trend,
     "customer_monthly_activity": trends.customer_monthly_activity,
     "channel_type_cube": trends.channel_type_cube,
