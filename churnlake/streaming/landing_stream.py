@@ -56,6 +56,30 @@ def landing_handler(spark: SparkSession, lake: Lake, dataset: str):
     return handle
 
 
+def landing_file_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
+    """New ``.csv`` files under ``landing`` (any depth) as a stream of whole-text uploads:
+    object_key (the file path), arrived_at (its modification time), file_id and body.
+
+    Each re-upload should land in a new folder (for example
+    ``fecha_rutina=<date>/<drop>/name.csv``), since a file stream never re-reads a path.
+    """
+    reader = (
+        spark.readStream.format("text")
+        .option("wholetext", True)
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.csv")
+    )
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    files = reader.load(landing)
+    return files.select(
+        F.col("_metadata.file_path").alias("object_key"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
+        F.col("value").alias("body"),
+    )
+
+
 def land_stream(spark: SparkSession, uploads: DataFrame, lake: Lake, dataset: str = TRANSACTIONS) -> DataFrame:
     """Run the landing stream over ``uploads`` (a streaming DataFrame of object_key,
     arrived_at, file_id, body) until it has caught up; return the typed table."""

@@ -115,3 +115,28 @@ def test_watch_over_several_triggers_raises_each_alert_once(spark, sf001):
     assert alerts.select("reloj").distinct().count() == len(parts)
     dupes = alerts.groupBy("id_cliente", "alerta", "fecha_alerta").count().where("count > 1").count()
     assert dupes == 0
+
+
+def test_landing_stream_from_csv_files_on_storage(spark, sf001):
+    from datetime import datetime, timezone
+
+    from churnlake.streaming.landing_stream import landing_file_stream
+
+    files = read_source(spark, sf001, LANDING_FILES).where(F.col("object_key").contains(TRANSACTIONS)).collect()
+    landing = tempfile.mkdtemp(prefix="run-landing-files-")
+    uploads = []
+    for i, f in enumerate(files):
+        drop = os.path.join(landing, f"drop-{i:03d}")
+        os.makedirs(drop)
+        path = os.path.join(drop, f"{TRANSACTIONS}.csv")
+        with open(path, "w", encoding="utf-8", newline="") as out:
+            out.write(f["body"])
+        arrived = datetime(2024, 12, 1 + i, 10, tzinfo=timezone.utc)
+        os.utime(path, (arrived.timestamp(), arrived.timestamp()))
+        uploads.append((i, path, arrived.replace(tzinfo=None), f["body"]))
+    lake = Lake.for_session(spark)
+    typed = land_stream(spark, landing_file_stream(spark, landing, 1), lake)
+    batch = spark.createDataFrame(uploads, "file_id bigint, object_key string, arrived_at timestamp, body string")
+    want = conform_transactions(land_uploads(batch, TRANSACTIONS))
+    assert as_set(typed, want.columns) == as_set(want)
+    assert typed.select("fecha_rutina").distinct().count() == len(files)
