@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from churnlake.contracts import ABANDONED, ABANDONED_DAYS, ACTIVE, INACTIVE, INACTIVE_DAYS
+from churnlake.tables import ABANDONED, ABANDONED_DAYS, ACTIVE, INACTIVE, INACTIVE_DAYS
 from churnlake.functions._cols import as_col, day
 
 

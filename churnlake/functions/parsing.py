@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from churnlake.contracts import MONEY
+from churnlake.tables import MONEY
 from churnlake.functions._cols import as_col
 
 # A raw date must be exactly four digits, dash, two digits, dash, two digits.

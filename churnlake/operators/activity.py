@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlake.contracts import ABANDONED_DAYS, BATCH, MONEY_TOTAL
+from churnlake.tables import ABANDONED_DAYS, BATCH, MONEY_TOTAL
 from churnlake.functions import day
 
 

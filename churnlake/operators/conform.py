@@ -1,7 +1,7 @@
 """Raw (all-text) batches to typed rows.
 
 Typing never drops a row: bad dates and amounts become NULL.  Columns outside the
-dataset contract are dropped, the contract order is fixed and the batch column goes last.
+dataset layout are dropped, the layout order is fixed and the batch column goes last.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.contracts import BATCH, CUSTOMERS, LEGACY_BATCH, columns_of
+from churnlake.tables import BATCH, CUSTOMERS, LEGACY_BATCH, columns_of
 from churnlake.functions import parse_date, parse_money
 
 
@@ -67,7 +67,7 @@ def conform_customers(raw: DataFrame) -> DataFrame:
 
 
 def conform(raw: DataFrame, dataset: str) -> DataFrame:
-    """Type ``raw`` under the contract of ``dataset``; an unknown dataset is a ``ValueError``."""
+    """Type ``raw`` under the layout of ``dataset``; an unknown dataset is a ``ValueError``."""
     key = dataset.strip().lower()
     columns_of(key)
     if key == CUSTOMERS:

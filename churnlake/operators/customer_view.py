@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.contracts import ABANDONED_DAYS, BATCH, INACTIVE_DAYS, MONEY_TOTAL
+from churnlake.tables import ABANDONED_DAYS, BATCH, INACTIVE_DAYS, MONEY_TOTAL
 from churnlake.functions import age_years, customer_status, day, months_inclusive
 from churnlake.operators.activity import customer_activity
 

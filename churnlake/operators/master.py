@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlake.contracts import BATCH, CUSTOMER_COLUMNS
+from churnlake.tables import BATCH, CUSTOMER_COLUMNS
 from churnlake.functions import blank_to_null
 
 # Master values in tie-break order: within one batch the greatest tuple wins

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.contracts import BATCH, CUSTOMER_COLUMNS, TRANSACTION_COLUMNS
+from churnlake.tables import BATCH, CUSTOMER_COLUMNS, TRANSACTION_COLUMNS
 from churnlake.functions import is_blank, parse_date, parse_money, text_date
 
 # Amount text that parses without surprises: optional currency, optional space, optional

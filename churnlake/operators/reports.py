@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlake.contracts import (
+from churnlake.tables import (
     ABANDONED,
     ABANDONED_DAYS,
     BATCH,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlake.contracts import BATCH, OTHER_CATEGORY, SPANISH_MONTHS
+from churnlake.tables import BATCH, OTHER_CATEGORY, SPANISH_MONTHS
 from churnlake.functions import yyyymmdd
 
 # Largest dimension (in rows) shipped to every task as a broadcast; bigger ones are joined

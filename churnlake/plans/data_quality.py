@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake import DEFAULT_AS_OF
-from churnlake.contracts import BATCH, TRANSACTION_COLUMNS, TRANSACTIONS
+from churnlake.tables import BATCH, TRANSACTION_COLUMNS, TRANSACTIONS
 from churnlake.operators import quality
 from churnlake.operators.conform import conform_transactions
 from churnlake.plans.inputs import SourceTables

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.contracts import (
+from churnlake.tables import (
     BATCH,
     CHANNEL_CATEGORIES,
     CUSTOMERS,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake import DEFAULT_AS_OF
-from churnlake.contracts import ABANDONED_DAYS, BATCH, MONEY_TOTAL
+from churnlake.tables import ABANDONED_DAYS, BATCH, MONEY_TOTAL
 from churnlake.functions import customer_status, day, month_label, month_number
 from churnlake.operators import reports
 from churnlake.operators.activity import active_days, latest_day_balances, of_customers

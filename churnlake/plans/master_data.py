@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlake import DEFAULT_AS_OF
-from churnlake.contracts import CUSTOMERS
+from churnlake.tables import CUSTOMERS
 from churnlake.operators import master, quality
 from churnlake.operators.conform import conform_customers
 from churnlake.sources.lake import Lake, save_batches, save_whole

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake import DEFAULT_AS_OF
-from churnlake.contracts import BATCH, TRANSACTIONS
+from churnlake.tables import BATCH, TRANSACTIONS
 from churnlake.operators import reports, star
 from churnlake.operators.customer_view import dim_customer as dim_customer_of
 from churnlake.operators.customer_view import fact_abandonment as fact_abandonment_of

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake import DEFAULT_AS_OF
-from churnlake.contracts import MONEY_TOTAL
+from churnlake.tables import MONEY_TOTAL
 from churnlake.functions import day, month_label
 from churnlake.operators import reports
 from churnlake.plans.inputs import SourceTables

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.contracts import BATCH, CUSTOMERS, LEGACY_TRANSACTIONS, TRANSACTIONS
+from churnlake.tables import BATCH, CUSTOMERS, LEGACY_TRANSACTIONS, TRANSACTIONS
 from churnlake.operators.conform import conform, conform_transactions, rename_legacy_batch, select_batch
 from churnlake.sources.lake import Lake, register_table, write_batches
 from churnlake.sources.raw import read_source
@@ -65,7 +65,7 @@ def raw_to_typed_customers(spark: SparkSession, folder: str, lake: Lake | None =
 def conform_legacy_batches(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Type the legacy movement load, whose batch column is still ``fecha``.
 
-    The batch column is renamed ``fecha_rutina``, columns outside the movement contract
+    The batch column is renamed ``fecha_rutina``, columns outside the movement layout
     (such as ``origen``) are dropped, and the result goes to its own typed table so it
     never replaces current batches of the same dates.
     """

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlake.contracts import BATCH
+from churnlake.tables import BATCH
 
 PARQUET_CODEC = "snappy"
 

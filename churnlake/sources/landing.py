@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlake.contracts import BATCH, DATASETS, columns_of, raw_schema
+from churnlake.tables import BATCH, DATASETS, columns_of, raw_schema
 from churnlake.functions._cols import as_col
 
 CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}

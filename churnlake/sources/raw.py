@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlake.contracts import BATCH
+from churnlake.tables import BATCH
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:

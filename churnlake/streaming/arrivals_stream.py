@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlake.contracts import ARRIVAL_EVENTS
+from churnlake.tables import ARRIVAL_EVENTS
 from churnlake.sources import arrivals
 from churnlake.sources.lake import Lake
 from churnlake.streaming.common import EPOCH, read_epochs, run_to_completion, table_stream, write_epoch

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.contracts import BATCH, MONEY_TOTAL, TRANSACTIONS
+from churnlake.tables import BATCH, MONEY_TOTAL, TRANSACTIONS
 from churnlake.operators.conform import conform_transactions
 from churnlake.sources.lake import Lake
 from churnlake.streaming.common import EPOCH, read_epochs, run_to_completion, table_stream, write_epoch

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.contracts import BATCH, LANDING_FILES, TRANSACTIONS
+from churnlake.tables import BATCH, LANDING_FILES, TRANSACTIONS
 from churnlake.operators.conform import conform
 from churnlake.sources.lake import Lake, register_table, write_batches
 from churnlake.sources.landing import latest_upload_per_batch, parse_landing_bodies

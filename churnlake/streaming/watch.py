@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlake.contracts import ABANDONED_DAYS, BATCH, CUSTOMERS, TRANSACTIONS
+from churnlake.tables import ABANDONED_DAYS, BATCH, CUSTOMERS, TRANSACTIONS
 from churnlake.functions import text_date
 from churnlake.operators.conform import conform_customers, conform_transactions
 from churnlake.operators.master import current_master

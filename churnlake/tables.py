@@ -1,4 +1,4 @@
-"""Table contracts, dataset names and the business constants shared by every layer."""
+"""Table layouts, dataset names and the business constants shared by every layer."""
 
 from __future__ import annotations
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from churnlake.contracts import CUSTOMERS
+from churnlake.tables import CUSTOMERS
 from churnlake.operators.conform import conform_customers
 from churnlake.operators.master import apply_history_delta, current_master, customer_versions, merge_master_delta
 from churnlake.plans.star import build_channels, build_calendar, build_types

@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from churnlake.contracts import TRANSACTIONS
+from churnlake.tables import TRANSACTIONS
 from churnlake.plans import star
 from churnlake.plans.ingest import landing_to_raw
 from churnlake.plans.typing import raw_to_typed

@@ -5,7 +5,7 @@ import os
 import tempfile
 from datetime import datetime
 
-from churnlake.contracts import CUSTOMERS, TRANSACTIONS, columns_of
+from churnlake.tables import CUSTOMERS, TRANSACTIONS, columns_of
 from churnlake.sources.landing import (
     dataset_of_key,
     land_uploads,

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from churnlake.contracts import ARRIVAL_EVENTS, CUSTOMERS, LANDING_FILES, TRANSACTIONS
+from churnlake.tables import ARRIVAL_EVENTS, CUSTOMERS, LANDING_FILES, TRANSACTIONS
 from churnlake.operators.conform import conform_customers, conform_transactions
 from churnlake.operators.master import current_master
 from churnlake.plans.inputs import SourceTables
