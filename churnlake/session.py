@@ -21,6 +21,8 @@ def lake_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
     * Adaptive execution with skew-join splitting, so a hot customer's partition is split
       rather than run by one task.
     * Input splits of 128 MB.
+    * Streaming state (seen notification ids, running totals) in RocksDB, so it lives on
+      local disk rather than the executor heap.
     """
     partitions = max(2 * total_cores, math.ceil(input_bytes / PARTITION_BYTES))
     return {
@@ -32,6 +34,8 @@ def lake_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
         "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
         "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
 
 
