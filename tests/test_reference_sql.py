@@ -2,67 +2,10 @@
 
 import pytest
 
-from churnlake.plans import data_quality, ingest, lifecycle, master_data, reporting, star, trends, typing
+from churnlake.jobs import JOBS as QUERIES
 from churnlake.plans.reference import reference_sql
-from churnlake.streaming import arrivals_stream, batch_totals
 from tests.conftest import assert_same_rows
 
-QUERIES = {
-    "abandonment_by_segment": reporting.abandonment_by_segment,
-    "preview_customers": reporting.preview_customers,
-    "segment_distribution": reporting.segment_distribution,
-    "top_abandoned": reporting.top_abandoned,
-    "top_reactivations": reporting.top_reactivations,
-    "lifecycle_summary": reporting.lifecycle_summary,
-    "export_abandonment_report": reporting.export_abandonment_report,
-    "customer_360": lifecycle.customer_360,
-    "dim_customer": lifecycle.dim_customer,
-    "fact_abandonment": lifecycle.fact_abandonment,
-    "fact_reactivation": lifecycle.fact_reactivation,
-    "activity_gaps": lifecycle.activity_gaps,
-    "activity_episodes": lifecycle.activity_episodes,
-    "at_risk_customers": lifecycle.at_risk_customers,
-    "status_by_segment": lifecycle.status_by_segment,
-    "abandonment_by_city": lifecycle.abandonment_by_city,
-    "abandonment_by_age_band": lifecycle.abandonment_by_age_band,
-    "reactivation_by_segment": lifecycle.reactivation_by_segment,
-    "gap_length_distribution": lifecycle.gap_length_distribution,
-    "latest_balance": lifecycle.latest_balance,
-    "status_transition_matrix": lifecycle.status_transition_matrix,
-    "channel_mix_by_status": lifecycle.channel_mix_by_status,
-    "monthly_returns": lifecycle.monthly_returns,
-    "cohort_retention": lifecycle.cohort_retention,
-    "abandonment_by_tenure_band": lifecycle.abandonment_by_tenure_band,
-    "segment_migration": lifecycle.segment_migration,
-    "monthly_activity_trend": trends.monthly_activity_trend,
-    "customer_monthly_activity": trends.customer_monthly_activity,
-    "channel_type_cube": trends.channel_type_cube,
-    "raw_to_typed_transactions": typing.raw_to_typed_transactions,
-    "raw_to_typed_customers": typing.raw_to_typed_customers,
-    "conform_legacy_batches": typing.conform_legacy_batches,
-    "batch_stage_counts": typing.batch_stage_counts,
-    "dim_time": star.dim_time,
-    "dim_channel": star.dim_channel,
-    "dim_transaction_type": star.dim_transaction_type,
-    "fact_transactions": star.fact_transactions,
-    "star_view": star.star_view,
-    "executive_dashboard": star.executive_dashboard,
-    "batch_slice": star.batch_slice,
-    "batch_reconciliation": star.batch_reconciliation,
-    "customer_master_upsert": master_data.customer_master_upsert,
-    "customer_history": master_data.customer_history,
-    "master_conflicts": master_data.master_conflicts,
-    "normalize_customer_text": master_data.normalize_customer_text,
-    "validate_customers": master_data.validate_customers,
-    "validate_transactions": data_quality.validate_transactions,
-    "duplicate_movements": data_quality.duplicate_movements,
-    "orphan_movements": data_quality.orphan_movements,
-    "late_arrivals": data_quality.late_arrivals,
-    "arrival_manifest": ingest.arrival_manifest,
-    "stream_arrivals": arrivals_stream.stream_arrivals,
-    "streaming_batch_totals": batch_totals.streaming_batch_totals,
-}
-
 SQL = reference_sql()
 
 
