@@ -11,7 +11,7 @@ from churnlake.tables import BATCH, TRANSACTION_COLUMNS, TRANSACTIONS
 from churnlake.operators import quality
 from churnlake.operators.conform import conform_transactions
 from churnlake.plans.inputs import SourceTables
-from churnlake.sources.lake import Lake, register_table, save_batches, write_batches
+from churnlake.sources.lake import Lake, register_table, save_batches, write_lake_batches
 from churnlake.sources.raw import read_source
 
 RAW_PREFIX = "rdv_"
@@ -55,7 +55,7 @@ def partition_stats(spark: SparkSession, folder: str, lake: Lake | None = None)
     lake = lake or Lake.for_session(spark)
     table = f"{RAW_PREFIX}{TRANSACTIONS}"
     raw = read_source(spark, folder, TRANSACTIONS)
-    write_batches(raw, lake.path(table))
+    write_lake_batches(lake, table, raw)
     name = register_table(spark, lake, table, raw, (BATCH,))
     spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
     files = (

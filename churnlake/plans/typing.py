@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlake.tables import BATCH, CUSTOMERS, LEGACY_TRANSACTIONS, TRANSACTIONS
 from churnlake.operators.conform import conform, conform_transactions, rename_legacy_batch, select_batch
-from churnlake.sources.lake import Lake, register_table, write_batches
+from churnlake.sources.lake import Lake, register_table, write_lake_batches
 from churnlake.sources.raw import read_source
 
 TYPED_PREFIX = "udv_"
@@ -38,7 +38,7 @@ def raw_to_typed(
     obs_in, obs_out = Observation("selected"), Observation("typed")
     typed = conform(selected.observe(obs_in, F.count(F.lit(1)).alias("rows")), dataset)
     typed = typed.observe(obs_out, F.count(F.lit(1)).alias("rows"))
-    write_batches(typed, lake.path(table))
+    write_lake_batches(lake, table, typed)
     name = register_table(spark, lake, table, typed, (BATCH,))
     counts = {
         "filas_tabla": total,

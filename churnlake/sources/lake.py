@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,14 +39,26 @@ def fresh_run_root(spark: SparkSession, label: str = "run") -> str:
 
 @dataclass(frozen=True)
 class Lake:
-    """Where tables are written (``root``) and registered (``database``)."""
+    """Where tables are written (``root``) and registered (``database``).
+
+    ``fresh`` marks a root this process has just named (a new run folder): its tables
+    cannot exist before this run writes them.
+    """
 
     root: str
     database: str = "default"
+    fresh: bool = False
+    written: set[str] = field(default_factory=set, compare=False, hash=False, repr=False)
 
     @classmethod
     def for_session(cls, spark: SparkSession, root: str | None = None, database: str = "default") -> Lake:
-        return cls((root or fresh_run_root(spark)).rstrip("/"), database)
+        if root:
+            return cls(root.rstrip("/"), database)
+        return cls(fresh_run_root(spark), database, fresh=True)
+
+    def is_new(self, table: str) -> bool:
+        """True when ``table`` certainly has no data yet (fresh root, not written so far)."""
+        return self.fresh and table not in self.written
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -91,16 +103,18 @@ def register_table(
     return name
 
 
-def write_batches(df: DataFrame, path: str, partition_col: str = BATCH) -> str:
+def write_batches(df: DataFrame, path: str, partition_col: str = BATCH, new_table: bool = False) -> str:
     """Write ``df`` partitioned by batch, replacing only the batches present in ``df``.
 
     ``rebalance`` clusters rows by batch so each batch gets few files, while adaptive
-    execution splits a batch that is much larger than the others.
+    execution splits a batch that is much larger than the others.  ``new_table`` says the
+    table does not exist yet; the write then skips the per-partition staging and renames of
+    a dynamic overwrite, which gives the same result there.
     """
     (
         df.hint("rebalance", partition_col)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if new_table else "dynamic")
         .option("compression", PARQUET_CODEC)
         .partitionBy(partition_col)
         .parquet(path)
@@ -125,15 +139,23 @@ def append_rows(df: DataFrame, path: str) -> str:
     return path
 
 
+def write_lake_batches(lake: Lake, table: str, df: DataFrame) -> str:
+    """Write batches of ``df`` into the lake's ``table`` (see :func:`write_batches`)."""
+    write_batches(df, lake.path(table), new_table=lake.is_new(table))
+    lake.written.add(table)
+    return lake.path(table)
+
+
 def save_batches(spark: SparkSession, lake: Lake, table: str, df: DataFrame) -> DataFrame:
     """Write batches of ``df`` into ``table``, register it, and return the registered table."""
-    write_batches(df, lake.path(table))
+    write_lake_batches(lake, table, df)
     return spark.table(register_table(spark, lake, table, df, (BATCH,)))
 
 
 def save_whole(spark: SparkSession, lake: Lake, table: str, df: DataFrame) -> DataFrame:
     """Replace ``table`` with ``df``, register it, and return the registered table."""
     replace_whole(df, lake.path(table))
+    lake.written.add(table)
     return spark.table(register_table(spark, lake, table, df))
 
 
