@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,18 +113,27 @@ def build_star(spark: SparkSession, src: SourceTables, lake: Lake, movements: Da
 
     The customer view is written once and the customer dimension and abandonment fact are
     read from it; the small dimensions are materialised before the fact so its joins see
-    their real size.
+    their real size.  Typed movements and master rows feed six outputs, so they are
+    persisted (memory, then local disk) for the build instead of being re-read and re-typed
+    for each; lost blocks are recomputed from the sources.
     """
     as_of = src.as_of
     moves = movements if movements is not None else src.movements
-    c360 = save_batches(spark, lake, CUSTOMER_VIEW, src.c360).where(F.col(BATCH) == as_of)
-    dim = save_whole(spark, lake, CUSTOMER_DIM, dim_customer_of(c360))
-    abandonment = save_whole(spark, lake, ABANDONMENT_FACT, fact_abandonment_of(c360))
-    reactivation = save_whole(spark, lake, REACTIVATION_FACT, src.fact_reactivation)
-    calendar = build_calendar(spark, lake, moves)
-    channels = build_channels(spark, lake, moves, src.channel_categories)
-    types = build_types(spark, lake, moves, src.type_categories)
-    fact = build_fact(spark, lake, moves, channels, types)
+    shared = (moves, src.typed_customers)
+    for df in shared:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        c360 = save_batches(spark, lake, CUSTOMER_VIEW, src.c360).where(F.col(BATCH) == as_of)
+        dim = save_whole(spark, lake, CUSTOMER_DIM, dim_customer_of(c360))
+        abandonment = save_whole(spark, lake, ABANDONMENT_FACT, fact_abandonment_of(c360))
+        reactivation = save_whole(spark, lake, REACTIVATION_FACT, src.fact_reactivation)
+        calendar = build_calendar(spark, lake, moves)
+        channels = build_channels(spark, lake, moves, src.channel_categories)
+        types = build_types(spark, lake, moves, src.type_categories)
+        fact = build_fact(spark, lake, moves, channels, types)
+    finally:
+        for df in shared:
+            df.unpersist()
     return Star(c360, dim, calendar, channels, types, fact, abandonment, reactivation)
 
 
