@@ -15,6 +15,7 @@ from churnlake.operators.activity import activity_gaps as gaps_of
 from churnlake.operators.customer_view import C360_COLUMNS, at_risk
 from churnlake.operators.master import segment_changes
 from churnlake.plans.inputs import SourceTables
+from churnlake.plans.star import ABANDONMENT_FACT, CUSTOMER_DIM, CUSTOMER_VIEW, REACTIVATION_FACT
 from churnlake.sources.lake import Lake, save_batches, save_whole
 
 
@@ -22,26 +23,26 @@ def customer_360(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, l
     """Build ``clientes_360`` for ``as_of``, write it as batch ``as_of`` and register it."""
     lake = lake or Lake.for_session(spark)
     c360 = SourceTables(spark, folder, as_of).c360
-    table = save_batches(spark, lake, "clientes_360", c360)
+    table = save_batches(spark, lake, CUSTOMER_VIEW, c360)
     return table.where(F.col(BATCH) == as_of).select(*C360_COLUMNS)
 
 
 def dim_customer(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, lake: Lake | None = None) -> DataFrame:
     """Replace ``dim_cliente`` with every current customer's id, name, age and segment."""
     lake = lake or Lake.for_session(spark)
-    return save_whole(spark, lake, "dim_cliente", SourceTables(spark, folder, as_of).dim_customer)
+    return save_whole(spark, lake, CUSTOMER_DIM, SourceTables(spark, folder, as_of).dim_customer)
 
 
 def fact_abandonment(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, lake: Lake | None = None) -> DataFrame:
     """Replace ``fact_abandono`` with the customers idle 60+ days at ``as_of``."""
     lake = lake or Lake.for_session(spark)
-    return save_whole(spark, lake, "fact_abandono", SourceTables(spark, folder, as_of).fact_abandonment)
+    return save_whole(spark, lake, ABANDONMENT_FACT, SourceTables(spark, folder, as_of).fact_abandonment)
 
 
 def fact_reactivation(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, lake: Lake | None = None) -> DataFrame:
     """Replace ``fact_reactivacion`` with every return after a 60+ day gap up to ``as_of``."""
     lake = lake or Lake.for_session(spark)
-    return save_whole(spark, lake, "fact_reactivacion", SourceTables(spark, folder, as_of).fact_reactivation)
+    return save_whole(spark, lake, REACTIVATION_FACT, SourceTables(spark, folder, as_of).fact_reactivation)
 
 
 def activity_gaps(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

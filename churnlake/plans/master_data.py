@@ -12,8 +12,8 @@ from churnlake.operators.conform import conform_customers
 from churnlake.sources.lake import Lake, save_batches, save_whole
 from churnlake.sources.raw import read_source
 
-CURRENT_MASTER = "maestra_clientes_actual"
-HISTORY = "historial_clientes"
+CURRENT_MASTER = "udv_maestra_clientes_actual"
+HISTORY = "udv_historial_clientes"
 QUARANTINE = "cuarentena_maestra_clientes"
 
 

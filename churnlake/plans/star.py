@@ -24,14 +24,15 @@ from churnlake.sources.lake import (
     save_whole,
 )
 
-CALENDAR = "dim_tiempo"
-CHANNELS = "dim_canal"
-TYPES = "dim_tipo_transaccion"
-CUSTOMER_DIM = "dim_cliente"
-MOVEMENT_FACT = "fact_transacciones"
-ABANDONMENT_FACT = "fact_abandono"
-REACTIVATION_FACT = "fact_reactivacion"
-CUSTOMER_VIEW = "clientes_360"
+# Star tables carry the dimensional layer's prefix; the customer view is typed-layer data.
+CALENDAR = "ddv_dim_tiempo"
+CHANNELS = "ddv_dim_canal"
+TYPES = "ddv_dim_tipo_transaccion"
+CUSTOMER_DIM = "ddv_dim_cliente"
+MOVEMENT_FACT = "ddv_fact_transacciones"
+ABANDONMENT_FACT = "ddv_fact_abandono"
+REACTIVATION_FACT = "ddv_fact_reactivacion"
+CUSTOMER_VIEW = "udv_clientes_360"
 
 
 CALENDAR_SCHEMA = "fecha_id int, fecha date, anio int, mes int, dia int, nombre_mes string"
