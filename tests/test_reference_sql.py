@@ -19,3 +19,39 @@ def test_query_matches_reference_sql(spark, duck, sf001, name):
     result = duck.sql(SQL[name])
     assert [c.lower() for c in result.columns] == [c.lower() for c in df.columns]
     assert_same_rows(df, result.fetchall())
+
+
+ODD_CORE = [
+    "customer_360",
+    "fact_reactivation",
+    "customer_master_upsert",
+    "customer_history",
+    "validate_customers",
+    "validate_transactions",
+    "arrival_manifest",
+    "dim_channel",
+    "master_conflicts",
+    "duplicate_movements",
+    "orphan_movements",
+    "monthly_returns",
+]
+
+
+@pytest.fixture(scope="module")
+def odd_duck():
+    import duckdb
+
+    from tests.conftest import SOURCE_TABLES, data_folder
+
+    con = duckdb.connect()
+    for t in SOURCE_TABLES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{data_folder('odd')}/{t}.parquet'")
+    return con
+
+
+@pytest.mark.parametrize("name", ODD_CORE)
+def test_query_matches_reference_sql_on_odd_rows(spark, odd_duck, name):
+    from tests.conftest import data_folder
+
+    df = QUERIES[name](spark, data_folder("odd"))
+    assert_same_rows(df, odd_duck.sql(SQL[name]).fetchall())
