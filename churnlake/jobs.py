@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlake.plans import data_quality, ingest, lifecycle, master_data, reporting, star, trends, typing
+from churnlake.plans import conforming, data_quality, ingest, lifecycle, master_data, reporting, star, trends
 from churnlake.streaming import arrivals_stream, batch_totals, landing_stream, watch
 
 Query = Callable[..., DataFrame]
@@ -44,10 +44,10 @@ JOBS: dict[str, Query] = {
     "approx_monthly_active_customers": trends.approx_monthly_active_customers,
     "approx_daily_active_customers": trends.approx_daily_active_customers,
     "approx_amount_quantiles_by_segment": trends.approx_amount_quantiles_by_segment,
-    "raw_to_typed_transactions": typing.raw_to_typed_transactions,
-    "raw_to_typed_customers": typing.raw_to_typed_customers,
-    "conform_legacy_batches": typing.conform_legacy_batches,
-    "batch_stage_counts": typing.batch_stage_counts,
+    "raw_to_typed_transactions": conforming.raw_to_typed_transactions,
+    "raw_to_typed_customers": conforming.raw_to_typed_customers,
+    "conform_legacy_batches": conforming.conform_legacy_batches,
+    "batch_stage_counts": conforming.batch_stage_counts,
     "typed_to_star": star.typed_to_star,
     "dim_time": star.dim_time,
     "dim_channel": star.dim_channel,

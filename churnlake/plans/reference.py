@@ -12,7 +12,7 @@ SQL_MODULES = (
     "churnlake.plans.lifecycle_sql",
     "churnlake.plans.reporting_sql",
     "churnlake.plans.trends_sql",
-    "churnlake.plans.typing_sql",
+    "churnlake.plans.conforming_sql",
     "churnlake.plans.master_data_sql",
     "churnlake.plans.data_quality_sql",
     "churnlake.plans.ingest_sql",

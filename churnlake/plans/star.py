@@ -14,7 +14,7 @@ from churnlake.operators import reports, star
 from churnlake.operators.customer_view import dim_customer as dim_customer_of
 from churnlake.operators.customer_view import fact_abandonment as fact_abandonment_of
 from churnlake.plans.inputs import SourceTables
-from churnlake.plans.typing import raw_to_typed
+from churnlake.plans.conforming import raw_to_typed
 from churnlake.sources.lake import (
     Lake,
     append_rows,

@@ -6,7 +6,7 @@ import tempfile
 from churnlake.tables import TRANSACTIONS
 from churnlake.plans import star
 from churnlake.plans.ingest import landing_to_raw
-from churnlake.plans.typing import raw_to_typed
+from churnlake.plans.conforming import raw_to_typed
 from churnlake.sources.landing import resolve_dataset
 from churnlake.sources.lake import Lake
 from tests.conftest import plan_text
