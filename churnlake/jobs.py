@@ -38,6 +38,7 @@ JOBS: dict[str, Query] = {
     "monthly_returns": lifecycle.monthly_returns,
     "cohort_retention": lifecycle.cohort_retention,
     "segment_migration": lifecycle.segment_migration,
+    "channel_shift_before_abandonment": lifecycle.channel_shift_before_abandonment,
     "monthly_activity_trend": trends.monthly_activity_trend,
     "customer_monthly_activity": trends.customer_monthly_activity,
     "channel_type_cube": trends.channel_type_cube,

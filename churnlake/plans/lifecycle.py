@@ -252,3 +252,34 @@ def segment_migration(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_
     moves = segment_changes(src.typed_customers.where(F.col(BATCH) <= as_of))
     status = src.c360.select("id_cliente", "estado_cliente")
     return reports.segment_migration(moves, status)
+
+
+def channel_shift_before_abandonment(
+    spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, window_days: int = 90
+) -> DataFrame:
+    """For customers abandoned at ``as_of``, per channel: movements in their last
+    ``window_days`` days of activity, movements before that, the fraction that fell in the
+    final window, and how many of those customers used the channel.
+
+    Channels whose fraction is high were used relatively more just before customers left.
+    Movements are summed per (customer, channel, day) before meeting the abandoned
+    customers, so a busy account adds at most one row per channel and day.
+    """
+    src = SourceTables(spark, folder, as_of)
+    per_day = src.used.groupBy("id_cliente", "canal", "fecha_transaccion").agg(F.count(F.lit(1)).alias("n"))
+    last = src.fact_abandonment.select("id_cliente", "ultima_transaccion")
+    joined = per_day.join(last, "id_cliente")
+    final = F.col("fecha_transaccion") > F.date_sub("ultima_transaccion", window_days)
+    per_channel = joined.groupBy("canal").agg(
+        F.sum(F.when(final, F.col("n")).otherwise(0)).cast("long").alias("movimientos_finales"),
+        F.sum(F.when(~final, F.col("n")).otherwise(0)).cast("long").alias("movimientos_previos"),
+        F.count_distinct("id_cliente").alias("clientes"),
+    )
+    total = F.col("movimientos_finales") + F.col("movimientos_previos")
+    return per_channel.select(
+        "canal",
+        "movimientos_finales",
+        "movimientos_previos",
+        (F.col("movimientos_finales") / total).alias("fraccion_final"),
+        "clientes",
+    )

@@ -151,3 +151,13 @@ SELECT m.segmento_anterior, m.segmento_nuevo, count(*) AS clientes,
 FROM movers m LEFT JOIN c360 c USING (id_cliente)
 GROUP BY 1, 2"""
 )
+
+CHANNEL_SHIFT_BEFORE_ABANDONMENT_SQL = with_lifecycle(
+    """SELECT u.canal,
+       count(*) FILTER (WHERE u.fecha_transaccion > a.ultima_transaccion - INTERVAL 90 DAY) AS movimientos_finales,
+       count(*) FILTER (WHERE u.fecha_transaccion <= a.ultima_transaccion - INTERVAL 90 DAY) AS movimientos_previos,
+       count(*) FILTER (WHERE u.fecha_transaccion > a.ultima_transaccion - INTERVAL 90 DAY) / count(*) AS fraccion_final,
+       count(DISTINCT u.id_cliente) AS clientes
+FROM used u JOIN aband a USING (id_cliente)
+GROUP BY u.canal"""
+)

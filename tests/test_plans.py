@@ -12,7 +12,7 @@ READ_ONLY = [
     "segment_distribution", "activity_gaps", "activity_episodes", "at_risk_customers", "status_by_segment",
     "abandonment_by_city", "abandonment_by_age_band", "abandonment_by_tenure_band", "reactivation_by_segment",
     "gap_length_distribution", "latest_balance", "status_transition_matrix", "channel_mix_by_status",
-    "monthly_returns", "cohort_retention", "segment_migration", "monthly_activity_trend",
+    "monthly_returns", "cohort_retention", "segment_migration", "channel_shift_before_abandonment", "monthly_activity_trend",
     "customer_monthly_activity", "channel_type_cube", "approx_monthly_active_customers",
     "approx_daily_active_customers", "approx_amount_quantiles_by_segment", "batch_stage_counts",
     "executive_dashboard", "master_conflicts", "normalize_customer_text", "duplicate_movements",
