@@ -80,8 +80,9 @@ def activity_gaps(daily: DataFrame) -> DataFrame:
 def activity_episodes(gaps: DataFrame, abandoned: int = ABANDONED_DAYS) -> DataFrame:
     """Runs of activity; a gap of ``abandoned`` or more days starts a new run.
 
-    ``gaps`` comes from :func:`activity_gaps` joined with the day's amount (column
-    ``monto``).  ``dias_abandono`` is the gap that opened the episode (NULL for the first).
+    ``gaps`` is daily activity (``fecha``, ``movimientos``, ``monto``) with
+    ``dias_desde_anterior`` added, as :func:`episodes_of` builds it.  ``dias_abandono`` is
+    the gap that opened the episode (NULL for the first).
     """
     w = _by_customer_day().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts = F.when(
