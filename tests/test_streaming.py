@@ -140,3 +140,22 @@ def test_landing_stream_from_csv_files_on_storage(spark, sf001):
     want = conform_transactions(land_uploads(batch, TRANSACTIONS))
     assert as_set(typed, want.columns) == as_set(want)
     assert typed.select("fecha_rutina").distinct().count() == len(files)
+
+
+def test_watch_resumes_after_a_stop(spark, sf001):
+    raw = read_source(spark, sf001, TRANSACTIONS)
+    customers = current_master(conform_customers(read_source(spark, sf001, CUSTOMERS)))
+    cuts = ["2023-06-30", "2023-12-31", "2024-06-30"]
+    parts = [F.col("fecha_rutina") <= cuts[0]]
+    parts += [(F.col("fecha_rutina") > a) & (F.col("fecha_rutina") <= b) for a, b in zip(cuts, cuts[1:])]
+    parts.append(F.col("fecha_rutina") > cuts[-1])
+    straight = tempfile.mkdtemp(prefix="run-watch-straight-")
+    drop_files(raw, straight, parts)
+    want = watch_stream(spark, folder_stream(spark, straight, raw.schema, 1), customers, Lake.for_session(spark))
+    resumed = tempfile.mkdtemp(prefix="run-watch-resumed-")
+    lake = Lake.for_session(spark)
+    drop_files(raw, resumed, parts[:2])
+    watch_stream(spark, folder_stream(spark, resumed, raw.schema, 1), customers, lake)
+    drop_files(raw, resumed, parts[2:], start=2)
+    got = watch_stream(spark, folder_stream(spark, resumed, raw.schema, 1), customers, lake)
+    assert as_set(got) == as_set(want)
