@@ -10,13 +10,28 @@ from churnlake import DEFAULT_AS_OF
 from churnlake.tables import MONEY_TOTAL
 from churnlake.functions import day, month_label
 from churnlake.operators import reports
+from churnlake.operators.star import bounded_broadcast
 from churnlake.plans.inputs import SourceTables
 
-# Relative standard deviation asked of the HyperLogLog++ distinct-count sketch: 1%, so a
-# 5% error bound is five standard deviations away.
-APPROX_DISTINCT_RSD = 0.01
+# Buckets (log2) of the HyperLogLog distinct-count sketch: 2^14 buckets give about 0.8%
+# standard error, so a 5% bound is over six standard errors away, and the sketch counts
+# exactly while a group holds few distinct ids.
+HLL_LG_K = 14
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Quantiles reported, by output column.
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# Groups smaller than this get exact nearest-rank quantiles (1% of them is under one rank).
+SMALL_GROUP = 100
+
+
+def approx_distinct(column: str) -> F.Column:
+    """Estimated distinct non-NULL values of ``column`` from a mergeable HyperLogLog sketch.
+
+    Sketches merge across tasks (and could be stored per day and unioned into months), so
+    no group's values are ever gathered in one place.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_LG_K))
 
 
 def monthly_activity_trend(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -57,10 +72,10 @@ def channel_type_cube(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_
 
 
 def approx_monthly_active_customers(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Per month: approximate distinct active customers (HyperLogLog++) and exact movements."""
+    """Per month: approximate distinct active customers (HyperLogLog) and exact movements."""
     used = SourceTables(spark, folder, as_of).used
     return used.groupBy(month_label("fecha_transaccion").alias("mes")).agg(
-        F.approx_count_distinct("id_cliente", APPROX_DISTINCT_RSD).alias("clientes_aprox"),
+        approx_distinct("id_cliente").alias("clientes_aprox"),
         F.count(F.lit(1)).alias("movimientos"),
     )
 
@@ -69,7 +84,7 @@ def approx_daily_active_customers(spark: SparkSession, folder: str, as_of: str =
     """Per day: approximate distinct customers moving money and exact movements."""
     used = SourceTables(spark, folder, as_of).used
     return used.groupBy(F.col("fecha_transaccion").alias("fecha")).agg(
-        F.approx_count_distinct("id_cliente", APPROX_DISTINCT_RSD).alias("clientes_aprox"),
+        approx_distinct("id_cliente").alias("clientes_aprox"),
         F.count(F.lit(1)).alias("movimientos"),
     )
 
@@ -78,18 +93,34 @@ def approx_amount_quantiles_by_segment(spark: SparkSession, folder: str, as_of:
     """Per segment: exact movement count and approximate median, p90 and p99 of amounts.
 
     ``percentile_approx`` keeps a bounded sketch per segment and merges sketches across
-    tasks, so a segment holding most rows never needs its values in one place.
+    tasks, so a segment holding most rows never needs its values in one place.  The sketch
+    answers with the value at rank ceil(q*n); in a segment of fewer than
+    :data:`SMALL_GROUP` amounts one rank is more than 1% of the group, so there the value
+    at the nearest rank is taken from the segment's sorted amounts (at most
+    ``SMALL_GROUP - 1`` values).
     """
     src = SourceTables(spark, folder, as_of)
     rows = src.used.where(F.col("monto").isNotNull()).join(
         src.customers.select("id_cliente", "segmento_cliente"), "id_cliente"
+    ).select("segmento_cliente", "monto")
+    sketch = rows.groupBy("segmento_cliente").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("monto", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("q"),
     )
-    q = F.percentile_approx("monto", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    out = rows.groupBy("segmento_cliente").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-    return out.select(
+    small = sketch.where(F.col("n") < SMALL_GROUP).select(F.col("segmento_cliente").alias("small_segment"))
+    exact = (
+        rows.join(bounded_broadcast(small), F.col("segmento_cliente").eqNullSafe(F.col("small_segment")))
+        .groupBy(F.col("small_segment"))
+        .agg(F.array_sort(F.collect_list("monto")).alias("sorted_amounts"))
+    )
+    joined = sketch.join(exact, F.col("segmento_cliente").eqNullSafe(F.col("small_segment")), "left")
+
+    def quantile(i: int, q: float) -> F.Column:
+        nearest = F.greatest(F.lit(1), F.least(F.col("n"), F.round(F.col("n") * F.lit(q)))).cast("int")
+        return F.coalesce(F.element_at("sorted_amounts", nearest), F.col("q")[i])
+
+    return joined.select(
         "segmento_cliente",
         "n",
-        F.col("q")[0].alias("p50"),
-        F.col("q")[1].alias("p90"),
-        F.col("q")[2].alias("p99"),
+        *[quantile(i, q).alias(name) for i, (name, q) in enumerate(QUANTILES.items())],
     )
