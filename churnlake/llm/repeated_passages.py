@@ -155,7 +155,7 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans = []
         rows = zip(*(batch.column(c).to_pylist() for c in ("doc_id", "other_id", "shifts")), strict=True)
-        texts = zip(text_bytes(batch.column("text")), text_bytes(batch.column("other_text")), strict=True)
+        texts = zip(text_bytes(batch.column("own_text")), text_bytes(batch.column("other_text")), strict=True)
         for (doc_id, other_id, shifts), (text, other_text) in zip(rows, texts, strict=True):
             if other_text != last:
                 last, words = other_text, word_hashes(other_text)
@@ -174,7 +174,7 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id, start_word, end_word, n_words`` of every passage that another document has
     too.  Passages of a document that overlap or touch are joined; ``end_word`` is exclusive."""
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     a, b = F.col("doc_id"), F.col("other_id")
     pairs = (
         matched_suffixes(stored(sparse_suffixes(docs), "suffixes"))
@@ -188,8 +188,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     )
     beside = (
         stored(pairs, "matched_documents")
-        .join(texts, "doc_id")
-        .join(texts.select(F.col("doc_id").alias("other_id"), F.col("text").alias("other_text")), "other_id")
+        .join(texts.select(F.col("id").alias("doc_id"), F.col("text").alias("own_text")), "doc_id")
+        .join(texts.select(F.col("id").alias("other_id"), F.col("text").alias("other_text")), "other_id")
     )
     spans = beside.mapInArrow(_extend, "doc_id long, start_word int, end_word int").distinct()
     by_start = Window.partitionBy("doc_id").orderBy("start_word", "end_word")
