@@ -2,16 +2,16 @@
 
 Two documents are linked when their sets of word shingles have a Jaccard similarity of at
 least ``similarity``.  Candidates come from hash tables, each keyed by several minhashes.
-Instead of drawing new minhashes for each table, two collections of ``COLLECTION`` short keys
-are drawn, and every pair of a key from the one and a key from the other is a table: 81
-tables from 18 short keys.  A pair at similarity 0.8 is missed with probability 0.003, one at
-0.9 practically never.
+Instead of drawing new minhashes for each table, two collections of short keys are drawn, and
+every pair of a key from the one and a key from the other is a table: 81 tables from 18 short
+keys.  A pair at similarity 0.8 is missed with probability 0.003, one at 0.9 practically never.
 
 * Documents with the same shingle set are linked at once and represented by the smallest id.
 * In each bucket the members are compared with one leader, not with each other.  So a bucket
   of any size costs as many comparisons as it has members.
-* Buckets that still hold members of different components are then compared pair by pair
-  between the components, so no link found by the tables is lost to the shortcut.
+* Documents in buckets that still hold several components get longer keys and a sketch of one
+  bit per minhash.  Both keep texts apart that merely share a common passage, so that only
+  documents of different components that are most likely linked are compared in pairs.
 * Every link is confirmed on the full shingle sets.
 
 Lower-casing touches A-Z only and white space separates words.  A text with fewer words than
@@ -21,6 +21,7 @@ without an id are linked with nothing and kept.  Rows that repeat an id share it
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -33,56 +34,78 @@ from churnlake.llm.components import connected_components
 from churnlake.llm.tables import read_documents, stored
 from churnlake.llm.words import mix, shingles, text_bytes, word_hashes
 
-COLLECTION = 9
-HASHES_PER_KEY = 3
 CHUNK = 2048
-SIGNATURES = "doc_id long, n_shingles long, set_hash binary, left_keys array<long>, right_keys array<long>"
+SIGNATURES = "doc_id long, n_shingles long, set_hash binary, left_keys array<long>, right_keys array<long>, sketch array<long>"
 
-_random = np.random.default_rng(20240229)
-_FACTORS = _random.integers(0, 1 << 31, (2 * COLLECTION * HASHES_PER_KEY, 1), np.uint32) * np.uint32(2) + np.uint32(1)
-_OFFSETS = _random.integers(0, 1 << 32, (2 * COLLECTION * HASHES_PER_KEY, 1), np.uint32)
 
+class Keys:
+    """Two collections of ``collection`` short keys, each a hash of ``length`` minhashes."""
 
-def short_keys(shingle_set: np.ndarray) -> np.ndarray:
-    """The short keys of both collections, each a hash of ``HASHES_PER_KEY`` minhashes."""
-    least = np.full(len(_FACTORS), np.iinfo(np.uint32).max, np.uint32)
-    values = (shingle_set >> np.uint64(32)).astype(np.uint32)
-    for start in range(0, len(values), CHUNK):
-        hashed = values[start : start + CHUNK] * _FACTORS + _OFFSETS
-        np.minimum(least, hashed.min(axis=1), out=least)
-    keys = np.zeros(2 * COLLECTION, np.uint64)
-    for column in least.reshape(-1, HASHES_PER_KEY).T:
-        keys = mix(keys + column)
-    return keys.view(np.int64)
+    def __init__(self, collection: int, length: int):
+        self.collection, self.length = collection, length
+        random = np.random.default_rng(20240229)
+        shape = (2 * collection * length, 1)
+        self.factors = random.integers(0, 1 << 31, shape, np.uint32) * np.uint32(2) + np.uint32(1)
+        self.offsets = random.integers(0, 1 << 32, shape, np.uint32)
+        self.sketch_longs = shape[0] // 64
 
+    def of(self, shingle_set: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The short keys of both collections in a row, and the lowest bit of each minhash."""
+        least = np.full(len(self.factors), np.iinfo(np.uint32).max, np.uint32)
+        values = (shingle_set >> np.uint64(32)).astype(np.uint32)
+        for start in range(0, len(values), CHUNK):
+            hashed = values[start : start + CHUNK] * self.factors + self.offsets
+            np.minimum(least, hashed.min(axis=1), out=least)
+        keys = np.zeros(2 * self.collection, np.uint64)
+        for column in least.reshape(-1, self.length).T:
+            keys = mix(keys + column)
+        bits = np.packbits((least & np.uint32(1)).astype(np.uint8))
+        return keys.view(np.int64), bits[: self.sketch_longs * 8].view(np.int64)
 
-def signatures(docs: DataFrame, width: int) -> DataFrame:
+
+def most_different_bits(bits: int, similarity: int) -> int:
+    """Sketch bits in which documents of a similarity differ, exceeded once in 4,000 pairs."""
+    share = (100 - similarity) / 200
+    return math.ceil(bits * share + 3.5 * math.sqrt(bits * share * (1 - share)))
+
+
+# Chance to share a table at similarity 0.8 and 0.5: 0.997 and 0.49; for the long keys 0.99
+# and 0.05.
+SHORT, LONG = Keys(9, 3), Keys(17, 6)
+
+
+def signatures(docs: DataFrame, width: int, family: Keys) -> DataFrame:
     """Set size, set hash and short keys of each document."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, hashes, keys = [], [], []
+            sizes, hashes, keys, sketches = [], [], [], []
             for text in text_bytes(batch.column("text")):
                 found = shingles(word_hashes(text), width)
                 sizes.append(len(found))
                 hashes.append(blake2b(found.tobytes(), digest_size=16).digest())
-                keys.append(short_keys(found))
-            both = np.array(keys, np.int64).reshape(-1, 2, COLLECTION)
-            lists = [
-                pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * COLLECTION, both[:, side].ravel())
-                for side in (0, 1)
-            ]
+                short_keys, sketch = family.of(found)
+                keys.append(short_keys)
+                sketches.append(sketch)
+            both = np.array(keys, np.int64).reshape(-1, 2, family.collection)
+            offsets = np.arange(len(sizes) + 1, dtype=np.int32) * family.collection
+            lists = [pa.ListArray.from_arrays(offsets, both[:, side].ravel()) for side in (0, 1)]
             columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(hashes, pa.binary()), *lists]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_hash", "left_keys", "right_keys"])
+            columns.append(pa.array(sketches, pa.list_(pa.int64())))
+            names = ["doc_id", "n_shingles", "set_hash", "left_keys", "right_keys", "sketch"]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, SIGNATURES)
 
 
 def bucket_members(sets: DataFrame) -> DataFrame:
-    """``bucket, doc_id`` for every table and document, from documents with short keys."""
-    left = sets.select("doc_id", "right_keys", F.posexplode("left_keys").alias("i", "left_key"))
-    both = left.select("doc_id", "i", "left_key", F.posexplode("right_keys").alias("j", "right_key"))
-    return both.select(F.xxhash64("i", "left_key", "j", "right_key").alias("bucket"), "doc_id")
+    """``bucket`` for every table and row of ``sets``, with its other columns."""
+    others = [c for c in sets.columns if c not in ("left_keys", "right_keys")]
+    # A row becomes many, so small partitions must not be joined before.
+    spread = sets.repartition(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id")
+    left = spread.select(*others, "right_keys", F.posexplode("left_keys").alias("i", "left_key"))
+    both = left.select(*others, "i", "left_key", F.posexplode("right_keys").alias("j", "right_key"))
+    return both.select(F.xxhash64("i", "left_key", "j", "right_key").alias("bucket"), *others)
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, width: int, similarity: int) -> DataFrame:
@@ -112,7 +135,7 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, similarity: int =
     ``similarity`` is a percentage.  ``component_id`` is the smallest id reachable over links,
     and ``kept`` marks the documents that have it.
     """
-    signed = stored(signatures(docs, width), "signatures")
+    signed = stored(signatures(docs, width, SHORT), "signatures")
     filled = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = filled.groupBy("set_hash").agg(F.min("doc_id").alias("member"))
     of_class = stored(filled.select("doc_id", "set_hash").join(classes, "set_hash").select("doc_id", "member"), "classes")
@@ -131,10 +154,22 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, similarity: int =
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = placed.join(mixed.select("bucket"), "bucket")
+    unsettled = stored(placed.join(mixed.select("bucket"), "bucket").select("doc_id", "component").distinct(), "unsettled")
+    again = stored(signatures(docs.join(unsettled, "doc_id", "left_semi"), width, LONG).drop("set_hash"), "long_signatures")
+    apart = stored(bucket_members(again.join(unsettled, "doc_id")), "long_buckets")
     one, two = apart.alias("one"), apart.alias("two")
+    small, large = F.least("one.n_shingles", "two.n_shingles"), F.greatest("one.n_shingles", "two.n_shingles")
+    different = sum(
+        F.bit_count(F.col("one.sketch")[i].bitwiseXOR(F.col("two.sketch")[i])) for i in range(LONG.sketch_longs)
+    )
     across = (
-        one.join(two, (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.component") < F.col("two.component")))
+        one.join(
+            two,
+            (F.col("one.bucket") == F.col("two.bucket"))
+            & (F.col("one.component") < F.col("two.component"))
+            & (100 * small >= similarity * large)
+            & (different <= most_different_bits(64 * LONG.sketch_longs, similarity)),
+        )
         .select(F.least("one.doc_id", "two.doc_id").alias("a"), F.greatest("one.doc_id", "two.doc_id").alias("b"))
         .distinct()
         .join(by_leader, ["a", "b"], "left_anti")
