@@ -13,6 +13,7 @@ rows that repeat an id are reported once.
 
 from __future__ import annotations
 
+import json
 import math
 import re
 
@@ -84,11 +85,13 @@ def bigrams_of(words: Column) -> Column:
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """``doc_id, line, license, similarity``: one row per line that is a licence; line 0 stands
     for the whole text."""
+    rows = template_rows()
+    fields = "array<struct<n_words:int,license:string,template:array<string>>>"
+    named = [{"n_words": count, "license": licence, "template": bigrams} for count, licence, bigrams in rows]
+    listed = F.from_json(F.lit(json.dumps(named)), fields)
     # A fixed list of a few hundred rows.
-    templates = F.broadcast(
-        docs.sparkSession.createDataFrame(template_rows(), "n_words int, license string, template array<string>")
-    )
-    most_words = max(count for count, _, _ in template_rows())
+    templates = F.broadcast(docs.sparkSession.range(1).select(F.inline(listed)))
+    most_words = max(count for count, _, _ in rows)
     lines = F.split("text", "\n")
     parts = F.when(F.size(lines) > 1, F.concat(F.array("text"), lines)).otherwise(F.concat(F.array(F.lit("")), lines))
     plain = F.trim(F.regexp_replace(F.lower("part"), r"[^\p{L}\p{N}]+", " "))

@@ -42,8 +42,9 @@ def minimisers(runs: np.ndarray, window: int) -> np.ndarray:
     places = np.lib.stride_tricks.sliding_window_view(runs, window).argmin(axis=1)
     places = np.unique(places + np.arange(len(places)))
     values = runs[places]
-    # In a stretch of one repeated word every place is a minimiser: its ends are enough.
-    inner = (values == np.roll(values, 1)) & (values == np.roll(values, -1))
+    # In a stretch of one repeated word every place is a minimiser: its ends and one place per
+    # run are enough to cover it.
+    inner = (values == np.roll(values, 1)) & (values == np.roll(values, -1)) & (places % RUN_WORDS != 0)
     inner[[0, -1]] = False
     return places[~inner]
 
