@@ -77,7 +77,7 @@ def shingles(words: np.ndarray, width: int) -> np.ndarray:
     return np.unique(run_hashes(words, width))
 
 
-def text_bytes(column: pa.Array) -> list[bytes | None]:
-    """The values of an Arrow text column as UTF-8 bytes."""
+def text_bytes(column: pa.Array) -> Iterator[bytes | None]:
+    """The values of an Arrow text column as UTF-8 bytes, one at a time."""
     kind = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()
-    return column.cast(kind).to_pylist()
+    return (value.as_py() for value in column.cast(kind))
