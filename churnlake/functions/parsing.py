@@ -12,7 +12,8 @@ from churnlake.tables import MONEY
 from churnlake.functions._cols import as_col
 
 # A raw date must be exactly four digits, dash, two digits, dash, two digits.
-ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# "$" would also match before a final line break.
+ISO_DATE_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Everything that is not a digit, a dot or a minus sign is removed from an amount.
 MONEY_NOISE = r"[^0-9.\-]"
 

@@ -14,7 +14,7 @@ from churnlake.functions import is_blank, parse_date, parse_money, text_date
 
 # Amount text that parses without surprises: optional currency, optional space, optional
 # minus, digits with optional thousands commas, optional decimals.
-PLAIN_AMOUNT = r"^(S/|\$)? ?-?(([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_AMOUNT = r"\A(S/|\$)? ?-?(([0-9]{1,3}(,[0-9]{3})+|[0-9]+)(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Reason codes, in the order they are reported.
 MISSING_ID = "missing_id"

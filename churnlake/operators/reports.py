@@ -114,6 +114,9 @@ def reactivation_by_segment(fact: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+AMOUNT_LABEL = "Monto Total Transaccionado (Dic 2024)"
+
+
 def dashboard_amount_label(run_date: str) -> str:
     """Label of the batch-amount metric, e.g. ``Monto Total Transaccionado (Dic 2024)``."""
     year, month = int(run_date[:4]), int(run_date[5:7])
@@ -128,11 +131,13 @@ def executive_dashboard(
     run_date: str,
     min_days: int = ABANDONED_DAYS,
     distinct_active: bool = False,
+    dated_label: bool = False,
 ) -> DataFrame:
     """Five (metrica, valor) rows for one batch.
 
     ``Clientes Activos`` counts the batch's fact rows (movements), as the established
-    report does; ``distinct_active=True`` counts distinct customers instead.
+    report does; ``distinct_active=True`` counts distinct customers instead.  The label of
+    the amount is the established one, too; ``dated_label=True`` names the batch's month.
     """
     batch = fact_tx.where(F.col(BATCH) == run_date)
     active = F.count_distinct("id_cliente") if distinct_active else F.count(F.lit(1))
@@ -151,7 +156,7 @@ def executive_dashboard(
             F.count_distinct("id_cliente"),
         ),
         metric("Clientes Reactivados", fact_reactivacion, F.count_distinct("id_cliente")),
-        metric(dashboard_amount_label(run_date), batch, F.round(F.sum("monto"), 2)),
+        metric(dashboard_amount_label(run_date) if dated_label else AMOUNT_LABEL, batch, F.round(F.sum("monto"), 2)),
     ]
     out = parts[0]
     for p in parts[1:]:

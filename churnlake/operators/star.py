@@ -13,20 +13,6 @@ from pyspark.sql import functions as F
 from churnlake.tables import BATCH, OTHER_CATEGORY, SPANISH_MONTHS
 from churnlake.functions import yyyymmdd
 
-# Largest dimension (in rows) shipped to every task as a broadcast; bigger ones are joined
-# by shuffle.  A calendar of a century is ~37k rows.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` marked for broadcast only after checking it has at most ``max_rows`` rows.
-
-    Call it on materialised dimensions, where the count is cheap.
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
 def dim_time(movements: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Calendar rows for every day from the earliest to the latest movement date.
 
@@ -83,7 +69,7 @@ def code_dimension(
     )
     null_member = distinct.where(F.col(value_col).isNull()).select(value_col, F.lit(0).alias(key_col))
     ranked = ranked.unionByName(null_member)
-    categories = bounded_broadcast(lookup.select(F.col(lookup.columns[0]).alias(value_col), F.col("categoria")))
+    categories = lookup.select(F.col(lookup.columns[0]).alias(value_col), F.col("categoria"))
     return ranked.join(categories, value_col, "left").select(
         key_col, value_col, F.coalesce("categoria", F.lit(OTHER_CATEGORY)).alias("categoria")
     )
@@ -97,8 +83,8 @@ def fact_transactions(typed: DataFrame, channels: DataFrame, types: DataFrame) -
     """
     ch = channels.select("canal", "canal_id").where(F.col("canal").isNotNull())
     ty = types.select("tipo_transaccion", "tipo_id").where(F.col("tipo_transaccion").isNotNull())
-    joined = typed.join(bounded_broadcast(ch), "canal", "left").join(
-        bounded_broadcast(ty), "tipo_transaccion", "left"
+    joined = typed.join(ch, "canal", "left").join(
+        ty, "tipo_transaccion", "left"
     )
     return joined.select(
         "id_cliente",
@@ -125,9 +111,9 @@ def star_view(
     ty = types.select("tipo_id", "tipo_transaccion", F.col("categoria").alias("categoria_tipo"))
     joined = (
         fact.join(cust, "id_cliente", "left")
-        .join(bounded_broadcast(cal), "fecha_id", "left")
-        .join(bounded_broadcast(ch), "canal_id", "left")
-        .join(bounded_broadcast(ty), "tipo_id", "left")
+        .join(cal, "fecha_id", "left")
+        .join(ch, "canal_id", "left")
+        .join(ty, "tipo_id", "left")
     )
     return joined.select(
         "id_cliente",

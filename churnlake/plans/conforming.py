@@ -35,12 +35,12 @@ def raw_to_typed(
     table = table or typed_table_name(dataset)
     total = raw.count()
     selected = select_batch(raw, run_date) if run_date is not None else rename_legacy_batch(raw)
-    if total == 0:
+    if total == 0 or selected.isEmpty():
         # Nothing to type: Spark may skip the scan entirely, so no metrics would arrive.
         typed = conform(selected, dataset)
         write_lake_batches(lake, table, typed)
         name = register_table(spark, lake, table, typed, (BATCH,))
-        return spark.table(name), {"filas_tabla": 0, "filas_lote": 0, "filas_tipadas": 0}
+        return spark.table(name), {"filas_tabla": total, "filas_lote": 0, "filas_tipadas": 0}
     obs_in, obs_out = Observation("selected"), Observation("typed")
     typed = conform(selected.observe(obs_in, F.count(F.lit(1)).alias("rows")), dataset)
     typed = typed.observe(obs_out, F.count(F.lit(1)).alias("rows"))

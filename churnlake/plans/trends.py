@@ -3,35 +3,32 @@ the month x channel x type cube and approximate distinct counts for dashboards."
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlake import DEFAULT_AS_OF
 from churnlake.tables import MONEY_TOTAL
 from churnlake.functions import day, month_label
 from churnlake.operators import reports
-from churnlake.operators.star import bounded_broadcast
 from churnlake.plans.inputs import SourceTables
 
 # Buckets (log2) of the HyperLogLog distinct-count sketch: 2^14 buckets give about 0.8%
 # standard error, so a 5% bound is over six standard errors away, and the sketch counts
 # exactly while a group holds few distinct ids.
 HLL_LG_K = 14
-# Accuracy of the quantile sketch: rank error at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
 # Quantiles reported, by output column.
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# Groups smaller than this get exact nearest-rank quantiles (1% of them is under one rank).
-SMALL_GROUP = 100
 
 
 def approx_distinct(column: str) -> F.Column:
     """Estimated distinct non-NULL values of ``column`` from a mergeable HyperLogLog sketch.
 
+    The sketch leaves out empty text, so it gets hashes of the values.
+
     Sketches merge across tasks (and could be stored per day and unioned into months), so
     no group's values are ever gathered in one place.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_LG_K))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), HLL_LG_K))
 
 
 def monthly_activity_trend(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -90,37 +87,31 @@ def approx_daily_active_customers(spark: SparkSession, folder: str, as_of: str =
 
 
 def approx_amount_quantiles_by_segment(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Per segment: exact movement count and approximate median, p90 and p99 of amounts.
-
-    ``percentile_approx`` keeps a bounded sketch per segment and merges sketches across
-    tasks, so a segment holding most rows never needs its values in one place.  The sketch
-    answers with the value at rank ceil(q*n); in a segment of fewer than
-    :data:`SMALL_GROUP` amounts one rank is more than 1% of the group, so there the value
-    at the nearest rank is taken from the segment's sorted amounts (at most
-    ``SMALL_GROUP - 1`` values).
+    """Per segment: movement count and the median, p90 and p99 of amounts.
+
+    A quantile is the amount at the rank nearest to q*n.  Movements are first counted per
+    (customer, amount) and then per (segment, amount), so that only distinct amounts are
+    sorted, however many movements an account or a segment has.
     """
     src = SourceTables(spark, folder, as_of)
-    rows = src.used.where(F.col("monto").isNotNull()).join(
-        src.customers.select("id_cliente", "segmento_cliente"), "id_cliente"
-    ).select("segmento_cliente", "monto")
-    sketch = rows.groupBy("segmento_cliente").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("monto", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("q"),
+    per_customer = src.used.where(F.col("monto").isNotNull()).groupBy("id_cliente", "monto").agg(F.count(F.lit(1)).alias("n"))
+    amounts = (
+        per_customer.join(src.customers.select("id_cliente", "segmento_cliente"), "id_cliente")
+        .groupBy("segmento_cliente", "monto")
+        .agg(F.sum("n").alias("n"))
     )
-    small = sketch.where(F.col("n") < SMALL_GROUP).select(F.col("segmento_cliente").alias("small_segment"))
-    exact = (
-        rows.join(bounded_broadcast(small), F.col("segmento_cliente").eqNullSafe(F.col("small_segment")))
-        .groupBy(F.col("small_segment"))
-        .agg(F.array_sort(F.collect_list("monto")).alias("sorted_amounts"))
+    segment = Window.partitionBy("segmento_cliente")
+    ranked = amounts.select(
+        "segmento_cliente",
+        "monto",
+        F.sum("n").over(segment.orderBy("monto")).alias("last_rank"),
+        F.sum("n").over(segment).alias("total"),
     )
-    joined = sketch.join(exact, F.col("segmento_cliente").eqNullSafe(F.col("small_segment")), "left")
 
-    def quantile(i: int, q: float) -> F.Column:
-        nearest = F.greatest(F.lit(1), F.least(F.col("n"), F.round(F.col("n") * F.lit(q)))).cast("int")
-        return F.coalesce(F.element_at("sorted_amounts", nearest), F.col("q")[i])
+    def quantile(q: float) -> F.Column:
+        nearest = F.greatest(F.lit(1), F.round(F.col("total") * F.lit(q)))
+        return F.min(F.when(F.col("last_rank") >= nearest, F.col("monto")))
 
-    return joined.select(
-        "segmento_cliente",
-        "n",
-        *[quantile(i, q).alias(name) for i, (name, q) in enumerate(QUANTILES.items())],
+    return ranked.groupBy("segmento_cliente").agg(
+        F.max("total").alias("n"), *[quantile(q).alias(name) for name, q in QUANTILES.items()]
     )

@@ -15,6 +15,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from churnlake.tables import BATCH
 
@@ -24,11 +25,13 @@ PARQUET_CODEC = "snappy"
 def shared_scratch_base(spark: SparkSession) -> str:
     """Folder for this library's own intermediate and run output.
 
-    It is the cluster's shared checkpoint folder (``spark.checkpoint.dir``) when set, else
-    the SQL warehouse, so that every executor can reach it.
+    It is the cluster's shared checkpoint folder (``spark.checkpoint.dir``).  Only a local
+    session, where all tasks share one disk, may do without and uses the SQL warehouse.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    return base.rstrip("/")
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base and not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return (base or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def fresh_run_root(spark: SparkSession, label: str = "run") -> str:
@@ -122,6 +125,17 @@ def write_batches(df: DataFrame, path: str, partition_col: str = BATCH, new_tabl
     return path
 
 
+def clear_batches(spark: SparkSession, path: str, schema: StructType, batches: list[str], partition_col: str = BATCH) -> None:
+    """Leave the given batches of the table at ``path`` without rows.
+
+    A dynamic overwrite touches only batches that have rows, so a batch whose new delivery
+    is empty is overwritten by itself.
+    """
+    columns = StructType([f for f in schema if f.name != partition_col])
+    for batch in batches:
+        spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{path}/{partition_col}={batch}")
+
+
 def replace_whole(df: DataFrame, path: str, partition_col: str | None = None) -> str:
     """Replace the whole table at ``path`` (an empty ``df`` leaves an empty table)."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").option(
@@ -172,6 +186,17 @@ def read_or_empty(
     return spark.read.schema(schema).parquet(path)
 
 
+# Keeps outer spaces, doubles embedded quotes, and tells NULL (\N) from empty text ("").
+REPORT_CSV = {
+    "header": True,
+    "dateFormat": "yyyy-MM-dd",
+    "escape": '"',
+    "nullValue": r"\N",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def export_report(df: DataFrame, path: str, single_file: bool = True) -> str:
     """Save a (small) query result as CSV with a header, replacing earlier results at ``path``.
 
@@ -179,5 +204,5 @@ def export_report(df: DataFrame, path: str, single_file: bool = True) -> str:
     outside the lake.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    out.write.mode("overwrite").options(**REPORT_CSV).csv(path)
     return path

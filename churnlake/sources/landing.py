@@ -80,6 +80,12 @@ def parse_landing_bodies(files: DataFrame, dataset: str) -> DataFrame:
     return parsed.select(*[F.col(f"r.{n}").alias(n) for n in names], BATCH)
 
 
+def emptied_batches(latest: DataFrame, raw: DataFrame) -> list[str]:
+    """Days whose latest upload has no record; at most one per uploaded file."""
+    days = latest.select(BATCH).distinct().join(raw.select(BATCH).distinct(), BATCH, "left_anti")
+    return [r[0] for r in days.collect()]
+
+
 def land_uploads(files: DataFrame, dataset: str) -> DataFrame:
     """Raw rows of the latest upload of ``dataset`` per arrival day."""
     return parse_landing_bodies(latest_upload_per_batch(files, dataset), dataset)

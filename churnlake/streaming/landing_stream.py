@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from churnlake.tables import BATCH, LANDING_FILES, TRANSACTIONS
 from churnlake.operators.conform import conform
-from churnlake.sources.lake import Lake, register_table, write_batches
-from churnlake.sources.landing import latest_upload_per_batch, parse_landing_bodies
+from churnlake.sources.lake import Lake, clear_batches, register_table, write_batches
+from churnlake.sources.landing import emptied_batches, latest_upload_per_batch, parse_landing_bodies
 from churnlake.streaming.common import read_epochs, run_to_completion, table_stream, write_epoch
 
 RAW_PREFIX = "rdv_"
@@ -46,10 +46,13 @@ def landing_handler(spark: SparkSession, lake: Lake, dataset: str):
             .drop("prev")
         )
         raw = parse_landing_bodies(latest, dataset)
+        emptied = emptied_batches(latest, raw)
         write_batches(raw, lake.path(raw_table))
+        clear_batches(spark, lake.path(raw_table), raw.schema, emptied)
         register_table(spark, lake, raw_table, raw, (BATCH,))
         typed = conform(spark.table(lake.table_name(raw_table)).join(latest.select(BATCH), BATCH, "left_semi"), dataset)
         write_batches(typed, lake.path(typed_table))
+        clear_batches(spark, lake.path(typed_table), typed.schema, emptied)
         register_table(spark, lake, typed_table, typed, (BATCH,))
         write_epoch(latest.select(BATCH, "arrived_at", "file_id", "object_key"), registry_path, epoch_id)
 

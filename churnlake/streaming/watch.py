@@ -6,13 +6,14 @@ trigger the job:
 
 1. aggregates the new movements per (customer, day) - a hot account becomes a few
    hundred day rows before anything is shuffled;
-2. merges those days with the stored last-activity state and raises ``reactivacion`` for
-   every new active day 60+ days after the customer's previous one;
-   Movements dated after the clock are not counted;
-3. raises ``abandono`` for customers whose last activity plus 60 days falls after the
-   previous clock and on or before the new one;
+2. puts those days behind the customer's last known active day.  Days after the clock are
+   kept in the state and count once the clock reaches them;
+3. raises ``abandono`` for every active day that no other follows within 60 days, once the
+   clock is 60 days past it, and ``reactivacion`` for every active day that ends such a gap;
 4. writes the new state and the alerts under the micro-batch id.
 
+For movements that arrive in date order, how they are split into triggers changes no alert.
+
 The state is a written table, so lineage never grows across triggers, and a replayed
 micro-batch reads the state of the epoch before it and rewrites the same output.
 """
@@ -56,46 +57,48 @@ def watch_step(
     clock_prev = state.agg(F.max("reloj")).first()[0]
     clock_new = typed.agg(F.max(batch_day)).first()[0]
     clock = max(d for d in (clock_prev, clock_new) if d is not None) if (clock_prev or clock_new) else None
-    days = (
-        typed.where(
-            F.col("id_cliente").isNotNull()
-            & F.col("fecha_transaccion").isNotNull()
-            & (F.col("fecha_transaccion") <= F.lit(clock).cast("date"))
-        )
+    now, then = F.lit(clock).cast("date"), F.lit(clock_prev).cast("date")
+    arrived = (
+        typed.where(F.col("id_cliente").isNotNull() & F.col("fecha_transaccion").isNotNull())
         .groupBy("id_cliente", F.col("fecha_transaccion").alias("fecha"))
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.lit(False).alias("known"))
         .join(customers.select("id_cliente"), "id_cliente", "left_semi")
     )
-    known = state.select("id_cliente", F.col("ultima").alias("previa"))
-    fresh = days.join(known, "id_cliente", "left").where(F.col("previa").isNull() | (F.col("fecha") > F.col("previa")))
-    timeline = fresh.select("id_cliente", "fecha", "previa")
-    w = Window.partitionBy("id_cliente").orderBy("fecha")
-    before = F.coalesce(F.lag("fecha").over(w), F.col("previa"))
-    gaps = timeline.select("id_cliente", "fecha", F.datediff("fecha", before).alias("gap"))
-    returns = gaps.where(F.col("gap") >= abandoned).select(
+    # State rows after the previous clock are days that were still to come then.
+    kept = state.select("id_cliente", F.col("ultima").alias("fecha"), (F.col("ultima") <= then).alias("known"))
+    days = kept.unionByName(arrived).groupBy("id_cliente", "fecha").agg(F.max("known").alias("known"))
+    customer = Window.partitionBy("id_cliente")
+    last_known = F.max(F.when(F.col("known"), F.col("fecha"))).over(customer)
+    current = days.where(F.col("fecha") <= now).withColumn("from", last_known)
+    current = current.where(F.col("from").isNull() | (F.col("fecha") >= F.col("from")))
+    by_day = customer.orderBy("fecha")
+    timeline = current.select(
+        "id_cliente",
+        "fecha",
+        "known",
+        F.datediff("fecha", F.lag("fecha").over(by_day)).alias("gap"),
+        F.lead("fecha").over(by_day).alias("next"),
+        F.date_add("fecha", abandoned).alias("crossing"),
+    )
+    returns = timeline.where(F.col("gap") >= abandoned).select(
         "id_cliente",
         F.lit(RETURN_ALERT).alias("alerta"),
         F.col("fecha").alias("fecha_alerta"),
         F.col("gap").cast("int").alias("dias_inactivo"),
     )
-    merged = (
-        state.select("id_cliente", "ultima")
-        .unionByName(days.select("id_cliente", F.col("fecha").alias("ultima")))
-        .groupBy("id_cliente")
-        .agg(F.max("ultima").alias("ultima"))
-    )
-    new_state = merged.select("id_cliente", "ultima", F.lit(clock).cast("date").alias("reloj"))
-    crossing = F.date_add("ultima", abandoned)
-    reached = crossing <= F.lit(clock).cast("date")
-    if clock_prev is not None:
-        reached = reached & (crossing > F.lit(clock_prev).cast("date"))
-    abandons = new_state.where(reached).select(
+    raised_before = F.col("known") & (F.col("crossing") <= then)
+    abandons = timeline.where(
+        (F.col("crossing") <= F.coalesce("next", now)) & ~F.coalesce(raised_before, F.lit(False))
+    ).select(
         "id_cliente",
         F.lit(ABANDONMENT_ALERT).alias("alerta"),
-        crossing.alias("fecha_alerta"),
+        F.col("crossing").alias("fecha_alerta"),
         F.lit(abandoned).cast("int").alias("dias_inactivo"),
     )
-    alerts = returns.unionByName(abandons).withColumn("reloj", F.lit(clock).cast("date"))
+    latest = timeline.where("next IS NULL").select("id_cliente", F.col("fecha").alias("ultima"))
+    to_come = days.where(F.col("fecha") > now).select("id_cliente", F.col("fecha").alias("ultima"))
+    new_state = latest.unionByName(to_come).withColumn("reloj", now)
+    alerts = returns.unionByName(abandons).withColumn("reloj", now)
     return new_state, alerts, clock
 
 

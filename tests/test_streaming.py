@@ -98,8 +98,10 @@ def test_watch_in_one_trigger_matches_batch_facts(spark, sf001):
     returns = alerts.where("alerta = 'reactivacion'").select("id_cliente", "fecha_alerta", "dias_inactivo")
     want_returns = src.fact_reactivation.select("id_cliente", "fecha_reactivacion", "dias_abandono")
     assert as_set(returns) == as_set(want_returns)
+    # Whoever is away now, and whoever came back, reached 60 idle days at some time.
     abandoned = alerts.where("alerta = 'abandono'").select("id_cliente")
-    assert as_set(abandoned) == as_set(src.fact_abandonment.select("id_cliente"))
+    want = src.fact_abandonment.select("id_cliente").unionAll(src.fact_reactivation.select("id_cliente"))
+    assert as_set(abandoned) == as_set(want)
 
 
 def test_watch_over_several_triggers_raises_each_alert_once(spark, sf001):
