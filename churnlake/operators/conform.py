@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, StructType
 
-from churnlake.tables import BATCH, CUSTOMERS, LEGACY_BATCH, columns_of
+from churnlake.tables import BATCH, CUSTOMERS, LEGACY_BATCH, TYPED_CUSTOMERS, TYPED_TRANSACTIONS, columns_of
 from churnlake.functions import parse_date, parse_money
 
 
@@ -18,52 +19,35 @@ def stamp_batch(df: DataFrame, run_date: str) -> DataFrame:
     return df.withColumn(BATCH, F.lit(run_date))
 
 
-def select_batch(raw: DataFrame, run_date: str) -> DataFrame:
-    """Rows of one batch, whatever the batch column is called.
+def select_batch(raw: DataFrame, run_date: str | None = None) -> DataFrame:
+    """Rows of batch ``run_date``, or of every batch, with the batch column ``fecha_rutina``.
 
-    * ``fecha_rutina`` present: keep rows equal to ``run_date`` (a partition filter).
-    * else ``fecha`` present (legacy loads): filter on it and rename it ``fecha_rutina``.
-    * else: keep every row and stamp it with ``run_date``.
+    Legacy loads call it ``fecha``.  Rows without a batch column all belong to ``run_date``.
     """
-    if BATCH in raw.columns:
-        return raw.where(F.col(BATCH) == run_date)
-    if LEGACY_BATCH in raw.columns:
-        return raw.where(F.col(LEGACY_BATCH) == run_date).withColumnRenamed(LEGACY_BATCH, BATCH)
-    return stamp_batch(raw, run_date)
+    found = [name for name in (BATCH, LEGACY_BATCH) if name in raw.columns]
+    if not found:
+        return raw if run_date is None else stamp_batch(raw, run_date)
+    rows = raw if run_date is None else raw.where(raw[found[0]] == run_date)
+    return rows.withColumnRenamed(found[0], BATCH)
 
 
-def rename_legacy_batch(raw: DataFrame) -> DataFrame:
-    """All legacy batches, with ``fecha`` renamed to ``fecha_rutina`` when needed."""
-    if BATCH not in raw.columns and LEGACY_BATCH in raw.columns:
-        return raw.withColumnRenamed(LEGACY_BATCH, BATCH)
-    return raw
+# How raw text becomes a column of a typed layout; other types pass the text through.
+TYPING = {DateType: parse_date, DecimalType: parse_money}
+
+
+def typed_columns(raw: DataFrame, layout: StructType) -> DataFrame:
+    """The columns of ``layout`` in its order, each typed by the rule for its type."""
+    return raw.select(*[TYPING.get(type(f.dataType), F.col)(f.name).alias(f.name) for f in layout])
 
 
 def conform_transactions(raw: DataFrame) -> DataFrame:
     """Typed movements: real dates, decimal(18,2) amounts, text passed through unchanged."""
-    return raw.select(
-        F.col("id_cliente").cast("string").alias("id_cliente"),
-        parse_date("fecha_transaccion").alias("fecha_transaccion"),
-        F.col("tipo_transaccion").cast("string").alias("tipo_transaccion"),
-        parse_money("monto").alias("monto"),
-        parse_money("saldo_cuenta").alias("saldo_cuenta"),
-        F.col("canal").cast("string").alias("canal"),
-        F.col(BATCH).cast("string").alias(BATCH),
-    )
+    return typed_columns(raw, TYPED_TRANSACTIONS)
 
 
 def conform_customers(raw: DataFrame) -> DataFrame:
     """Typed master rows: real birth and sign-up dates, text passed through unchanged."""
-    return raw.select(
-        F.col("id_cliente").cast("string").alias("id_cliente"),
-        F.col("nombre_completo").cast("string").alias("nombre_completo"),
-        parse_date("fecha_nacimiento").alias("fecha_nacimiento"),
-        F.col("genero").cast("string").alias("genero"),
-        F.col("ciudad").cast("string").alias("ciudad"),
-        F.col("segmento_cliente").cast("string").alias("segmento_cliente"),
-        parse_date("fecha_alta_cliente").alias("fecha_alta_cliente"),
-        F.col(BATCH).cast("string").alias(BATCH),
-    )
+    return typed_columns(raw, TYPED_CUSTOMERS)
 
 
 def conform(raw: DataFrame, dataset: str) -> DataFrame:
@@ -73,17 +57,3 @@ def conform(raw: DataFrame, dataset: str) -> DataFrame:
     if key == CUSTOMERS:
         return conform_customers(raw)
     return conform_transactions(raw)
-
-
-def stage_counts(raw: DataFrame, batch_rows: DataFrame) -> DataFrame:
-    """Per batch: rows of the whole raw table, of the batch, and typed rows of the batch.
-
-    ``batch_rows`` are the typed rows of the selected batches.  Typing drops nothing, so
-    ``filas_tipadas`` equals ``filas_lote``; it is counted, not assumed.
-    """
-    total = raw.count()
-    return batch_rows.groupBy(BATCH).agg(
-        F.lit(total).cast("long").alias("filas_tabla"),
-        F.count(F.lit(1)).alias("filas_lote"),
-        F.count(F.lit(1)).alias("filas_tipadas"),
-    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.tables import BATCH, CUSTOMERS, LEGACY_TRANSACTIONS, TRANSACTIONS
-from churnlake.operators.conform import conform, conform_transactions, rename_legacy_batch, select_batch
+from churnlake.operators.conform import conform, conform_transactions, select_batch
 from churnlake.sources.lake import Lake, register_table, write_lake_batches
 from churnlake.sources.raw import read_source
 
@@ -34,7 +34,7 @@ def raw_to_typed(
     """
     table = table or typed_table_name(dataset)
     total = raw.count()
-    selected = select_batch(raw, run_date) if run_date is not None else rename_legacy_batch(raw)
+    selected = select_batch(raw, run_date)
     if total == 0 or selected.isEmpty():
         # Nothing to type: Spark may skip the scan entirely, so no metrics would arrive.
         typed = conform(selected, dataset)

@@ -2,18 +2,6 @@
 
 from churnlake.plans.sql_base import with_lifecycle
 
-ABANDONMENT_BY_SEGMENT_SQL = with_lifecycle(
-    """SELECT d.segmento_cliente, count(DISTINCT f.id_cliente) AS clientes_abandonados,
-       avg(f.dias_sin_transaccion) AS promedio_dias_abandono,
-       avg(CAST(f.monto_total_historico AS DOUBLE)) AS promedio_monto_historico,
-       min(f.ultima_transaccion) AS abandono_mas_antiguo
-FROM aband f JOIN dim d USING (id_cliente)
-GROUP BY d.segmento_cliente
-ORDER BY clientes_abandonados DESC, d.segmento_cliente NULLS LAST"""
-)
-
-EXPORT_ABANDONMENT_REPORT_SQL = ABANDONMENT_BY_SEGMENT_SQL
-
 PREVIEW_CUSTOMERS_SQL = with_lifecycle("SELECT * FROM dim ORDER BY id_cliente LIMIT 10")
 
 SEGMENT_DISTRIBUTION_SQL = with_lifecycle(
@@ -21,20 +9,6 @@ SEGMENT_DISTRIBUTION_SQL = with_lifecycle(
 GROUP BY segmento_cliente ORDER BY total_clientes DESC, segmento_cliente NULLS LAST"""
 )
 
-TOP_ABANDONED_SQL = with_lifecycle(
-    """SELECT f.id_cliente, d.nombre_completo, d.segmento_cliente, f.dias_sin_transaccion, f.ultima_transaccion,
-       f.transacciones_historicas, f.monto_total_historico
-FROM aband f JOIN dim d USING (id_cliente) WHERE f.dias_sin_transaccion >= 60
-ORDER BY f.dias_sin_transaccion DESC, f.id_cliente LIMIT 20"""
-)
-
-TOP_REACTIVATIONS_SQL = with_lifecycle(
-    """SELECT r.id_cliente, d.nombre_completo, d.segmento_cliente, r.dias_abandono, r.fecha_reactivacion,
-       r.transacciones_post_reactivacion, r.monto_post_reactivacion
-FROM react r JOIN dim d USING (id_cliente) WHERE r.transacciones_post_reactivacion >= 2
-ORDER BY r.fecha_reactivacion DESC, r.id_cliente LIMIT 20"""
-)
-
 LIFECYCLE_SUMMARY_SQL = with_lifecycle(
     """, seg AS (
   SELECT d.segmento_cliente FROM aband f JOIN dim d USING (id_cliente)

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) of the star tables and the reports read from them (first build,
 default as-of date)."""
 
-from churnlake.plans.sql_base import lifecycle_ctes, typed_ctes, with_lifecycle, with_typed
+from churnlake.plans.sql_base import lifecycle_ctes, typed_ctes, with_typed
 
 _MOVES = "(SELECT * FROM typed_tx WHERE fecha_rutina <= '2024-12-15')"
 
@@ -76,13 +76,3 @@ LEFT JOIN categorias_canal lc ON lc.canal = ch.canal
 LEFT JOIN (SELECT tipo_transaccion, tipo_id FROM ty UNION ALL SELECT NULL, 0) ty ON ty.tipo_id = f.tipo_id
 LEFT JOIN categorias_tipo lt ON lt.tipo_transaccion = ty.tipo_transaccion"""
 )
-
-EXECUTIVE_DASHBOARD_SQL = with_lifecycle(
-    """SELECT 'Total Clientes' AS metrica, CAST(count(*) AS DECIMAL(29,2)) AS valor FROM dim
-UNION ALL SELECT 'Clientes Activos', CAST(count(*) AS DECIMAL(29,2)) FROM typed_tx WHERE fecha_rutina = '2024-12-15'
-UNION ALL SELECT 'Clientes Abandonados (60+ dias)', CAST(count(DISTINCT id_cliente) AS DECIMAL(29,2)) FROM aband
-  WHERE dias_sin_transaccion >= 60
-UNION ALL SELECT 'Clientes Reactivados', CAST(count(DISTINCT id_cliente) AS DECIMAL(29,2)) FROM react
-UNION ALL SELECT 'Monto Total Transaccionado (Dic 2024)', CAST(round(sum(monto), 2) AS DECIMAL(29,2)) FROM typed_tx
-  WHERE fecha_rutina = '2024-12-15'"""
-)
