@@ -124,8 +124,12 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, similarity: int) ->
             yield batch.select(["a", "b"]).filter(pa.array(links, pa.bool_()))
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    with_b = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    with_both = with_b.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+    # Renamed after the joins only, so that both can read one exchange of the texts.
+    with_both = (
+        pairs.join(texts.alias("second"), F.col("b") == F.col("second.id"))
+        .join(texts.alias("first"), F.col("a") == F.col("first.id"))
+        .select("a", "b", F.col("first.text").alias("text_a"), F.col("second.text").alias("text_b"))
+    )
     return with_both.mapInArrow(compare, "a long, b long").distinct()
 
 

@@ -187,10 +187,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id", "other_id")
         .agg(F.collect_set("shift").alias("shifts"))
     )
+    # Renamed after the joins only, so that both can read one exchange of the texts.
     beside = (
         stored(pairs, "matched_documents")
-        .join(texts.select(F.col("id").alias("doc_id"), F.col("text").alias("own_text")), "doc_id")
-        .join(texts.select(F.col("id").alias("other_id"), F.col("text").alias("other_text")), "other_id")
+        .join(texts.alias("own"), F.col("doc_id") == F.col("own.id"))
+        .join(texts.alias("other"), F.col("other_id") == F.col("other.id"))
+        .select("doc_id", "other_id", "shifts", F.col("own.text").alias("own_text"), F.col("other.text").alias("other_text"))
     )
     spans = beside.mapInArrow(_extend, "doc_id long, start_word int, end_word int").distinct()
     by_start = Window.partitionBy("doc_id").orderBy("start_word", "end_word")
