@@ -3,7 +3,8 @@
 The toxic and the ordinary model each discount their word counts and hand the discounted
 mass to one backoff distribution, which both share and which is proportional to what was
 discounted, so that rare expressions weigh alike in both.  The discount is scaled to the
-size of each class, since ordinary text is far more plentiful.
+size of each class, since ordinary text is far more plentiful.  Labels are learned from a
+sample of bounded size, which is sent to the texts, so that no text has to move.
 
 A document's two log-likelihoods are compared word by word, relative to the document's own
 median: a language or topic that is merely more common among toxic documents shifts all of
@@ -38,6 +39,8 @@ LETTERS = re.compile(r"[^\W\d_]+")
 BUCKET_BITS = 21
 DISCOUNT = 1.0
 LEAST_EVIDENCE = 1.0
+# The word counts come from about this many labelled rows, those of lowest id hash.
+LEARNING_ROWS = 1_000_000
 # The logistic curve is fitted on at most this many labelled rows, those of lowest id hash.
 CALIBRATION_ROWS = 4096
 TOXIC_FROM = 0.5
@@ -113,7 +116,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     )
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
 
-    counted = texts.where(part.isin(1, 2, 3)).join(known.where(part.isin(1, 2, 3)), "doc_id")
+    learned = known.where(part.isin(1, 2, 3))
+    share = min(1.0, LEARNING_ROWS / max(1, learned.count()))
+    learned = learned.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) < int(share * (1 << 32)))
+    counted = texts.where(part.isin(1, 2, 3)).join(F.broadcast(learned), "doc_id")
     sums = (
         counted.select("text", "toxic")
         .mapInArrow(_count_words, "bucket int, ordinary long, toxic long")
