@@ -13,7 +13,6 @@ from churnlake.tables import (
     ABANDONED_DAYS,
     BATCH,
     MONEY_TOTAL,
-    NEW,
     SPANISH_MONTH_ABBREVIATIONS,
 )
 from churnlake.functions import month_label
@@ -142,26 +141,25 @@ def executive_dashboard(
     batch = fact_tx.where(F.col(BATCH) == run_date)
     active = F.count_distinct("id_cliente") if distinct_active else F.count(F.lit(1))
 
-    def metric(label: str, df: DataFrame, value: F.Column) -> DataFrame:
-        return df.agg(value.cast(DASHBOARD_VALUE).alias("valor")).select(
-            F.lit(label).alias("metrica"), "valor"
-        )
+    amount_label = dashboard_amount_label(run_date) if dated_label else AMOUNT_LABEL
 
-    parts = [
-        metric("Total Clientes", dim, F.count(F.lit(1))),
-        metric("Clientes Activos", batch, active),
-        metric(
-            f"Clientes Abandonados ({min_days}+ dias)",
-            fact_abandono.where(F.col("dias_sin_transaccion") >= min_days),
-            F.count_distinct("id_cliente"),
-        ),
-        metric("Clientes Reactivados", fact_reactivacion, F.count_distinct("id_cliente")),
-        metric(dashboard_amount_label(run_date) if dated_label else AMOUNT_LABEL, batch, F.round(F.sum("monto"), 2)),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    def metrics(df: DataFrame, *rows: tuple[int, str, F.Column]) -> DataFrame:
+        """The given (position, label, value) rows from one aggregate of ``df``."""
+        values = [
+            F.struct(F.lit(i).alias("i"), F.lit(label).alias("metrica"), value.cast(DASHBOARD_VALUE).alias("valor"))
+            for i, label, value in rows
+        ]
+        return df.agg(F.array(*values).alias("rows")).select(F.inline("rows"))
+
+    away = fact_abandono.where(F.col("dias_sin_transaccion") >= min_days)
+    return (
+        metrics(dim, (1, "Total Clientes", F.count(F.lit(1))))
+        .union(metrics(batch, (2, "Clientes Activos", active), (5, amount_label, F.round(F.sum("monto"), 2))))
+        .union(metrics(away, (3, f"Clientes Abandonados ({min_days}+ dias)", F.count_distinct("id_cliente"))))
+        .union(metrics(fact_reactivacion, (4, "Clientes Reactivados", F.count_distinct("id_cliente"))))
+        .orderBy("i")
+        .select("metrica", "valor")
+    )
 
 
 def batch_slice(fact_tx: DataFrame, run_date: str, columns: tuple[str, ...] = ("id_cliente", "fecha_id", "monto")) -> DataFrame:
@@ -239,16 +237,6 @@ def age_band(age: F.Column, width: int = 10) -> F.Column:
     return (F.floor(age / F.lit(width)) * width).cast("int")
 
 
-def status_transitions(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Customers per (status before, status after); ids absent before are ``nuevo``."""
-    joined = after.select("id_cliente", F.col("estado_cliente").alias("estado_despues")).join(
-        before.select("id_cliente", F.col("estado_cliente").alias("estado_antes")), "id_cliente", "left"
-    )
-    return joined.groupBy(
-        F.coalesce("estado_antes", F.lit(NEW)).alias("estado_antes"), "estado_despues"
-    ).agg(F.count(F.lit(1)).alias("clientes"))
-
-
 def gap_histogram(fact_reactivacion: DataFrame, bin_days: int = 30) -> DataFrame:
     """Returns binned by days away (``bin_days`` wide): returns, customers, mean movements after."""
     return (

@@ -35,13 +35,16 @@ class SourceTables:
         folder: str,
         as_of: str,
         typed: dict[str, DataFrame] | None = None,
+        current: DataFrame | None = None,
     ):
         """``typed`` optionally supplies already-typed movement or master tables (for
-        example the lake's typed layer) in place of typing the raw sources."""
+        example the lake's typed layer) in place of typing the raw sources, and
+        ``current`` a stored current master as of ``as_of``."""
         self.spark = spark
         self.folder = folder
         self.as_of = as_of
         self.typed = dict(typed or {})
+        self.current = current
 
     def raw(self, name: str) -> DataFrame:
         return read_source(self.spark, self.folder, name)
@@ -92,7 +95,7 @@ class SourceTables:
     @cached_property
     def customers(self) -> DataFrame:
         """Current master as of ``as_of``: one row per customer id."""
-        return current_master(self.typed_customers, self.as_of)
+        return current_master(self.typed_customers, self.as_of) if self.current is None else self.current
 
     @cached_property
     def c360(self) -> DataFrame:

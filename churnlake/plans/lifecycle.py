@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake import DEFAULT_AS_OF
-from churnlake.tables import ABANDONED_DAYS, BATCH, MONEY_TOTAL
+from churnlake.tables import ABANDONED_DAYS, BATCH, MONEY_TOTAL, NEW
 from churnlake.functions import customer_status, day, month_label, month_number
 from churnlake.operators import reports
 from churnlake.operators.activity import active_days, latest_day_balances, of_customers
@@ -111,20 +111,14 @@ def status_transition_matrix(
     last = moves.groupBy("id_cliente").agg(
         last_before.alias("ultima_desde"), F.max("fecha_transaccion").alias("ultima_hasta")
     )
-    first_delivery = src.typed_customers.where(F.col("id_cliente").isNotNull()).groupBy("id_cliente").agg(
-        F.min(BATCH).alias("primera_entrega")
-    )
-    after = src.customers.select("id_cliente").join(last, "id_cliente", "left").join(
-        first_delivery, "id_cliente", "left"
-    )
-    estado_despues = customer_status(F.datediff(day(hasta), F.col("ultima_hasta")))
-    estado_antes = F.when(
+    customers = src.customers.select("id_cliente", "primera_entrega").join(last, "id_cliente", "left")
+    before = F.when(
         F.col("primera_entrega") <= desde, customer_status(F.datediff(day(desde), F.col("ultima_desde")))
-    )
-    return reports.status_transitions(
-        after.where(F.col("primera_entrega") <= desde).select("id_cliente", estado_antes.alias("estado_cliente")),
-        after.select("id_cliente", estado_despues.alias("estado_cliente")),
-    )
+    ).otherwise(NEW)
+    return customers.groupBy(
+        before.alias("estado_antes"),
+        customer_status(F.datediff(day(hasta), F.col("ultima_hasta"))).alias("estado_despues"),
+    ).agg(F.count(F.lit(1)).alias("clientes"))
 
 
 def channel_mix_by_status(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

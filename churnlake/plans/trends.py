@@ -58,13 +58,14 @@ def channel_type_cube(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_
     moves = SourceTables(spark, folder, as_of).movements.where(
         F.col("fecha_transaccion").isNotNull() & (F.col("fecha_transaccion") <= day(as_of))
     )
-    cube = moves.select(month_label("fecha_transaccion").alias("mes"), "canal", "tipo_transaccion", "monto").cube(
-        "mes", "canal", "tipo_transaccion"
+    # Summed first, so that the cube multiplies sums and not movements.
+    sums = moves.groupBy(month_label("fecha_transaccion").alias("mes"), "canal", "tipo_transaccion").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("monto").alias("amount")
     )
-    return cube.agg(
+    return sums.cube("mes", "canal", "tipo_transaccion").agg(
         F.grouping_id().cast("int").alias("nivel"),
-        F.count(F.lit(1)).alias("movimientos"),
-        F.sum("monto").cast(MONEY_TOTAL).alias("monto_total"),
+        F.sum("n").alias("movimientos"),
+        F.sum("amount").cast(MONEY_TOTAL).alias("monto_total"),
     ).select("mes", "canal", "tipo_transaccion", "nivel", "movimientos", "monto_total")
 
 
