@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlake.plans import conforming, data_quality, ingest, lifecycle, master_data, reporting, star, trends
+from churnlake.plans import conforming, daily, data_quality, ingest, lifecycle, master_data, reporting, star, survival, trends
 from churnlake.streaming import arrivals_stream, batch_totals, landing_stream, watch
 
 Query = Callable[..., DataFrame]
@@ -19,6 +19,11 @@ JOBS: dict[str, Query] = {
     "top_reactivations": reporting.top_reactivations,
     "lifecycle_summary": reporting.lifecycle_summary,
     "export_abandonment_report": reporting.export_abandonment_report,
+    "daily_refresh": daily.daily_refresh,
+    "published_reports": reporting.published_reports,
+    "time_to_abandonment": survival.time_to_abandonment,
+    "balance_decline_before_abandonment": survival.balance_decline_before_abandonment,
+    "backfill_customer_snapshots": survival.backfill_customer_snapshots,
     "customer_360": lifecycle.customer_360,
     "dim_customer": lifecycle.dim_customer,
     "fact_abandonment": lifecycle.fact_abandonment,

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlake.tables import ABANDONED_DAYS, BATCH, INACTIVE_DAYS, MONEY_TOTAL
 from churnlake.functions import age_years, customer_status, day, months_inclusive
 from churnlake.operators.activity import customer_activity
+from churnlake.operators.master import WINNER_ORDER
 
 C360_COLUMNS = (
     "id_cliente",
@@ -43,9 +44,58 @@ def customer_360(
     count (see ``used_movements``).  Movements are aggregated per id first, then joined,
     so every customer appears once whether or not it ever moved money.
     """
-    ref = day(as_of)
-    activity = customer_activity(used)
-    joined = customers.join(activity, "id_cliente", "left")
+    joined = customers.join(customer_activity(used), "id_cliente", "left")
+    return lifecycle_metrics(joined, day(as_of), F.lit(as_of), inactive, abandoned)
+
+
+def customer_snapshots(
+    typed_customers: DataFrame, movements: DataFrame, first: str, last: str
+) -> DataFrame:
+    """:func:`customer_360` of every month end from ``first`` to ``last``, in one pass.
+
+    A movement or delivery enters at the first month end on or after its date and batch, and
+    running totals per customer carry it on.  The window holds one row per customer and month.
+    """
+
+    def month_end(known: Column) -> Column:
+        return F.greatest(F.last_day(known), F.last_day(day(first)))
+
+    movement_known = F.greatest(F.to_date(BATCH), F.col("fecha_transaccion"))
+    counted = movements.where("id_cliente IS NOT NULL AND fecha_transaccion IS NOT NULL")
+    activity = counted.groupBy("id_cliente", month_end(movement_known).alias("day")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("monto").alias("amount"),
+        F.min("fecha_transaccion").alias("oldest"),
+        F.max("fecha_transaccion").alias("newest"),
+    )
+    named = typed_customers.where("id_cliente IS NOT NULL")
+    masters = named.groupBy("id_cliente", month_end(F.to_date(BATCH)).alias("day")).agg(
+        F.max(F.struct(BATCH, *WINNER_ORDER)).alias("master")
+    )
+    days = F.transform(
+        F.sequence(F.trunc(day(first), "month"), F.trunc(day(last), "month"), F.expr("INTERVAL 1 MONTH")), F.last_day
+    )
+    grid = masters.select("id_cliente").distinct().select("id_cliente", F.explode(days).alias("day"))
+    events = grid.where(F.col("day").between(day(first), day(last)))
+    events = events.join(activity, ["id_cliente", "day"], "left").join(masters, ["id_cliente", "day"], "left")
+    so_far = Window.partitionBy("id_cliente").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    known = events.select(
+        "id_cliente",
+        "day",
+        F.last("master", ignorenulls=True).over(so_far).alias("master"),
+        F.sum("n").over(so_far).alias("total_transacciones"),
+        F.sum("amount").over(so_far).alias("monto_total"),
+        F.min("oldest").over(so_far).alias("primera_transaccion"),
+        F.max("newest").over(so_far).alias("ultima_transaccion"),
+    ).where("master IS NOT NULL")
+    flat = known.select("*", *[F.col(f"master.{c}").alias(c) for c in WINNER_ORDER])
+    return lifecycle_metrics(flat, F.col("day"), F.date_format("day", "yyyy-MM-dd"))
+
+
+def lifecycle_metrics(
+    joined: DataFrame, ref: Column, batch: Column, inactive: int = INACTIVE_DAYS, abandoned: int = ABANDONED_DAYS
+) -> DataFrame:
+    """Customer-360 columns from master values and activity totals, as of the date ``ref``."""
     idle = F.datediff(ref, F.col("ultima_transaccion"))
     count = F.coalesce(F.col("total_transacciones"), F.lit(0)).cast("long")
     return joined.select(
@@ -67,7 +117,7 @@ def customer_360(
             count / months_inclusive(F.col("primera_transaccion"), ref).cast("double"), F.lit(0.0)
         ).alias("frecuencia_mensual"),
         customer_status(idle, inactive, abandoned).alias("estado_cliente"),
-        F.lit(as_of).alias(BATCH),
+        batch.alias(BATCH),
     )
 
 

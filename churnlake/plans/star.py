@@ -138,6 +138,13 @@ def build_star(spark: SparkSession, src: SourceTables, lake: Lake, movements: Da
     return Star(c360, dim, calendar, channels, types, fact, abandonment, reactivation)
 
 
+def stored_star(spark: SparkSession, lake: Lake, as_of: str) -> Star:
+    """The star that an earlier run built for ``as_of`` in ``lake``; nothing is computed."""
+    names = (CUSTOMER_VIEW, CUSTOMER_DIM, CALENDAR, CHANNELS, TYPES, MOVEMENT_FACT, ABANDONMENT_FACT, REACTIVATION_FACT)
+    view, *others = (spark.table(lake.table_name(name)) for name in names)
+    return Star(view.where(F.col(BATCH) == as_of), *others)
+
+
 def typed_to_star(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, lake: Lake | None = None) -> DataFrame:
     """Build and register the customer view and the seven star tables for ``as_of``.
 
@@ -186,10 +193,13 @@ def fact_transactions(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_
     return build_fact(spark, lake, src.movements, channels, types)
 
 
-def star_view(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, lake: Lake | None = None) -> DataFrame:
-    """Denormalised movement view for BI over the star built for ``as_of``."""
+def star_view(
+    spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, lake: Lake | None = None, stored: bool = False
+) -> DataFrame:
+    """Denormalised movement view for BI over the star built for ``as_of``; with ``stored``
+    the star that ``lake`` already holds is read."""
     lake = lake or Lake.for_session(spark)
-    s = build_star(spark, SourceTables(spark, folder, as_of), lake)
+    s = stored_star(spark, lake, as_of) if stored else build_star(spark, SourceTables(spark, folder, as_of), lake)
     return star.star_view(s.fact, s.dim_customer, s.calendar, s.channels, s.types)
 
 
@@ -210,12 +220,15 @@ def batch_slice(
     as_of: str = DEFAULT_AS_OF,
     run_date: str = DEFAULT_AS_OF,
     lake: Lake | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """``id_cliente``, ``fecha_id`` and ``monto`` of one batch of the movement fact.
 
-    The fact is partitioned by batch, so the filter prunes to one partition folder.
+    The fact is partitioned by batch, so the filter prunes to one partition folder.  With
+    ``stored`` the fact that ``lake`` already holds is read and nothing is written.
     """
-    fact = fact_transactions(spark, folder, as_of, lake)
+    lake = lake or Lake.for_session(spark)
+    fact = stored_star(spark, lake, as_of).fact if stored else fact_transactions(spark, folder, as_of, lake)
     return reports.batch_slice(fact, run_date)
 
 
