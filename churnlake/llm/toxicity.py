@@ -3,8 +3,10 @@
 The toxic and the ordinary model each discount their word counts and hand the discounted
 mass to one backoff distribution, which both share and which is proportional to what was
 discounted, so that rare expressions weigh alike in both.  The discount is scaled to the
-size of each class, since ordinary text is far more plentiful.  Labels are learned from a
-sample of bounded size, which is sent to the texts, so that no text has to move.
+size of each class, since ordinary text is far more plentiful.  Every labelled row counts:
+the labels are sent to the texts in blocks of bounded size, so that no text has to move.
+Words are told apart by their full hash.  A word whose count is discounted entirely in both
+classes has the same ratio as an unseen one, so the model only holds the others.
 
 A document's two log-likelihoods are compared word by word, relative to the document's own
 median: a language or topic that is merely more common among toxic documents shifts all of
@@ -19,9 +21,11 @@ Without labels of both classes every document gets the same low-information scor
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,60 +34,77 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.llm.fitting import fit_logistic, sigmoid
-from churnlake.llm.tables import learning_row, read_documents
+from churnlake.llm.tables import learning_row, read_documents, stored
 from churnlake.llm.words import matched_hashes, text_bytes
 from churnlake.sources.raw import read_source
 
 LETTERS = re.compile(r"[^\W\d_]+")
-# Words are counted in 2**21 hash buckets, which bounds the model to 8 MB for any corpus.
-BUCKET_BITS = 21
 DISCOUNT = 1.0
 LEAST_EVIDENCE = 1.0
-# The word counts come from about this many labelled rows, those of lowest id hash.
-LEARNING_ROWS = 1_000_000
+# About this many labels are sent to the texts at a time.
+BLOCK_LABELS = 1_000_000
 # The logistic curve is fitted on at most this many labelled rows, those of lowest id hash.
 CALIBRATION_ROWS = 4096
 TOXIC_FROM = 0.5
 
 
-def word_buckets(text: bytes | None) -> np.ndarray:
-    """Hash bucket of each lower-cased run of letters in ``text``."""
-    return (matched_hashes(text, LETTERS) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+@dataclass(frozen=True)
+class WordRatios:
+    """log P(word | toxic) - log P(word | ordinary), by sorted word hash."""
+
+    words: np.ndarray
+    ratios: np.ndarray
+    unseen: float
 
+    def of(self, words: np.ndarray) -> np.ndarray:
+        if not len(self.words):
+            return np.full(len(words), self.unseen)
+        places = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[places] == words, self.ratios[places], self.unseen)
 
-def evidence(text: bytes | None, ratios: np.ndarray) -> float:
+
+def evidence(text: bytes | None, ratios: WordRatios) -> float:
     """Mean log-likelihood ratio per word above the document's own baseline."""
-    found = ratios[word_buckets(text)]
+    found = ratios.of(matched_hashes(text, LETTERS).view(np.int64))
     if not len(found):
         return 0.0
     return float(np.maximum(found - np.median(found) - LEAST_EVIDENCE, 0).mean())
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word counts per bucket and class of one partition, as one sparse table."""
-    counts = np.zeros((2, 1 << BUCKET_BITS), np.int64)
+    """Word counts per class of each batch."""
     for batch in batches:
-        labels = batch.column("toxic").to_pylist()
-        for text, toxic in zip(text_bytes(batch.column("text")), labels, strict=True):
-            np.add.at(counts[toxic], word_buckets(text), 1)
-    used = np.flatnonzero(counts.any(axis=0))
-    for start in range(0, len(used), 1 << 17):
-        part = used[start : start + (1 << 17)]
-        columns = [pa.array(part.astype(np.int32)), pa.array(counts[0, part]), pa.array(counts[1, part])]
-        yield pa.RecordBatch.from_arrays(columns, names=["bucket", "ordinary", "toxic"])
-
-
-def log_ratios(counts: np.ndarray) -> np.ndarray:
-    """log P(word | toxic) - log P(word | ordinary) per bucket; ``counts``: ordinary, toxic."""
-    totals = counts.sum(axis=1)
+        found = [matched_hashes(text, LETTERS) for text in text_bytes(batch.column("text"))]
+        toxic = np.repeat(batch.column("toxic").to_numpy(), [len(words) for words in found])
+        words, places = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_inverse=True)
+        counts = [np.bincount(places[toxic == label], minlength=len(words)) for label in (0, 1)]
+        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), *map(pa.array, counts)], names=["word", "ordinary", "toxic"])
+
+
+def labelled_texts(texts: DataFrame, labels: DataFrame, block_labels: int = BLOCK_LABELS) -> DataFrame:
+    """``text, toxic`` of every row of ``texts`` that has a label."""
+    blocks = max(1, math.ceil(labels.count() / block_labels))
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks))
+    parts = [texts.join(F.broadcast(labels.where(block == i)), "doc_id").select("text", "toxic") for i in range(blocks)]
+    return reduce(DataFrame.union, parts)
+
+
+def word_ratios(labelled: DataFrame) -> WordRatios:
+    """Ratios of all words of ``labelled`` (``text, toxic``)."""
+    counts = labelled.mapInArrow(_count_words, "word long, ordinary long, toxic long").groupBy("word")
+    counts = stored(counts.agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")), "word_counts")
+    classes = ["ordinary", "toxic"]
+    totals = np.array(counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in classes)).first(), float)
     if not totals.all():
-        return np.zeros(counts.shape[1], np.float32)
-    discounts = np.minimum(counts, (DISCOUNT * totals / totals.min())[:, None])
-    backoff = discounts.sum(axis=0) + 1e-3
-    backoff /= backoff.sum()
-    weights = discounts.sum(axis=1) / totals
-    chance = (counts - discounts) / totals[:, None] + weights[:, None] * backoff
-    return np.log(chance[1] / chance[0]).astype(np.float32)
+        return WordRatios(np.empty(0, np.int64), np.empty(0), 0.0)
+    most = DISCOUNT * totals / totals.min()
+    discounted = np.array(counts.agg(*(F.sum(F.least(F.col(c), F.lit(m))) for c, m in zip(classes, most.tolist(), strict=True))).first())
+    held = counts.where((F.col("ordinary") > float(most[0])) | (F.col("toxic") > float(most[1]))).orderBy("word").toArrow()
+    found = np.array([held[c].to_numpy() for c in classes], float)
+    discounts = np.minimum(found, most[:, None])
+    weights = discounted / totals
+    chance = (found - discounts) / totals[:, None] + weights[:, None] * discounts.sum(axis=0) / discounted.sum()
+    return WordRatios(held["word"].to_numpy(), np.log(chance[1] / chance[0]), float(np.log(weights[1] / weights[0])))
 
 
 @dataclass(frozen=True)
@@ -116,20 +137,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     )
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
 
-    learned = known.where(part.isin(1, 2, 3))
-    share = min(1.0, LEARNING_ROWS / max(1, learned.count()))
-    learned = learned.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) < int(share * (1 << 32)))
-    counted = texts.where(part.isin(1, 2, 3)).join(F.broadcast(learned), "doc_id")
-    sums = (
-        counted.select("text", "toxic")
-        .mapInArrow(_count_words, "bucket int, ordinary long, toxic long")
-        .groupBy("bucket")
-        .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-        .toArrow()
-    )
-    counts = np.zeros((2, 1 << BUCKET_BITS))
-    counts[:, sums["bucket"].to_numpy()] = sums["ordinary"].to_numpy(), sums["toxic"].to_numpy()
-    ratios = spark.sparkContext.broadcast(log_ratios(counts))
+    labelled = labelled_texts(texts.where(part.isin(1, 2, 3)), known.where(part.isin(1, 2, 3)))
+    ratios = spark.sparkContext.broadcast(word_ratios(labelled))
 
     sample = known.where(part == 4).orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_ROWS)
 

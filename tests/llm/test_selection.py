@@ -10,7 +10,7 @@ from churnlake.llm.language import compressors, document_languages, identify, la
 from churnlake.llm.licenses import TEMPLATES, scan_licenses
 from churnlake.llm.mixing import find_cuts, mixed_documents, sized, take_words
 from churnlake.llm.quality import document_quality, quality_scores
-from churnlake.llm.toxicity import fit_toxicity, toxicity_scores
+from churnlake.llm.toxicity import fit_toxicity, labelled_texts, toxicity_scores, word_ratios
 from tests.conftest import data_folder, plan_text
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, words
 
@@ -101,6 +101,14 @@ def test_toxicity_on_held_out_documents(spark):
     assert sum(s >= 0.5 for s in toxic) / len(toxic) > 0.85
 
 
+def test_toxicity_counts_every_labelled_row(spark):
+    docs = documents(spark, [f"shared only{'abcdefghij'[i % 10]} w" for i in range(60)])
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS toxic")
+    found = labelled_texts(docs.select("doc_id", "text"), labels, block_labels=7)
+    assert found.count() == 60 and found.where("toxic = 1").count() == 30
+    assert len(word_ratios(found).words) == 12
+
+
 def test_toxicity_without_labels_or_text(spark):
     docs = documents(spark, ODD_TEXTS)
     model = fit_toxicity(docs, spark.createDataFrame([(4, None), (None, 1)], "doc_id long, toxic int"))
