@@ -10,7 +10,7 @@ from churnlake.llm.language import compressors, document_languages, identify, la
 from churnlake.llm.licenses import TEMPLATES, scan_licenses
 from churnlake.llm.mixing import find_cuts, mixed_documents, sized, take_words
 from churnlake.llm.quality import document_quality, quality_scores
-from churnlake.llm.toxicity import fit_toxicity, labelled_texts, toxicity_scores, word_ratios
+from churnlake.llm.toxicity import bigram_ratios, fit_toxicity, labelled_texts, toxicity_scores
 from tests.conftest import data_folder, plan_text
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, words
 
@@ -106,7 +106,18 @@ def test_toxicity_counts_every_labelled_row(spark):
     labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS toxic")
     found = labelled_texts(docs.select("doc_id", "text"), labels, block_labels=7)
     assert found.count() == 60 and found.where("toxic = 1").count() == 30
-    assert len(word_ratios(found).words) == 12
+    assert len(bigram_ratios(found).pairs.hashes) == 21
+
+
+def test_toxicity_of_short_insults_and_phrases(spark):
+    # Made up for the test: "vile" and "rat" are insults, "kick" and "them" only as a phrase.
+    plain = [" ".join(words(i, 12)) for i in range(610)]
+    texts = [f"{t} kick the ball to them" for t in plain[:400]] + [f"{t} vile rat" for t in plain[400:500]] + [f"{t} kick them" for t in plain[500:600]]
+    docs = documents(spark, texts)
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id >= 400) AS toxic"))
+    asked = documents(spark, ["vile", "Vile rat!", "so vile rat", f"{plain[601]} kick them", f"{plain[602]} kick the ball to them", plain[603]])
+    scores = dict(asked.select("doc_id", model.score(F.col("text"), F.col("lang"))).collect())
+    assert [scores[i] >= 0.5 for i in range(6)] == [True, True, True, True, False, False]
 
 
 def test_toxicity_without_labels_or_text(spark):
