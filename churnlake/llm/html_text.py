@@ -4,8 +4,9 @@ The standard library's streaming parser turns a page into lines, one for each bl
 with the number of tags in it.  Content has much text per tag, and comes in clusters: the
 text-to-tag ratios are smoothed with a Gaussian and the lines above a threshold are selected.
 Short paragraphs and headings of an article have low ratios of their own, so the selection
-only decides which region of the page is the content: the innermost element that holds most
-of the selected text.  All of its lines are returned, in page order.
+only decides which region of the page is the content: the innermost element that holds all of
+the selected text and the page's title, or all that lies in ``article`` and ``main`` where these hold most of it.
+All of its lines are returned, in page order.
 
 Lines of menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and
 styles never count, whether marked by their element, their role or their class.  Null and
@@ -15,7 +16,6 @@ empty pages, and pages without text, have the empty text.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -29,8 +29,8 @@ from churnlake.sources.raw import read_source
 
 PIECE = 1 << 16
 SMOOTHING = 1.0
-# The content region holds at least this share of the selected text.
-REGION_SHARE = 0.7
+# Articles are the content when they hold at least this share of the selected text.
+ARTICLE_SHARE = 0.5
 
 # Elements without content of their own.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -40,7 +40,9 @@ REGIONS = frozenset("html body main article section div td".split())
 ASIDE = frozenset(
     "head title script style noscript template nav header footer aside form button select textarea menu dialog iframe svg".split()
 )
-# Words in a class, id or role that mark an element as no content.
+# Elements that may be content whatever their class.
+CONTENT = frozenset("html body main article".split())
+# A class, id or role made of these words only marks an element as no content.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising sponsored promo banner cookie cookies consent notice sidebar comment comments"
     " nav navbar navigation menu header footer breadcrumb breadcrumbs newsletter subscribe share social related popup modal"
@@ -58,6 +60,8 @@ class Line:
     text: str
     tags: int
     regions: tuple[int, ...]
+    in_article: bool
+    is_title: bool
 
 
 @dataclass
@@ -67,6 +71,11 @@ class Open:
     region: int | None = field(default=None)
 
 
+def is_aside_name(name: str) -> bool:
+    words = re.findall(r"[a-z]+", name)
+    return bool(words) and ASIDE_WORDS.issuperset(words)
+
+
 class Lines(HTMLParser):
     """Collects the lines of a page that may be content."""
 
@@ -79,10 +88,12 @@ class Lines(HTMLParser):
         self.tags = 0
         self.regions = 0
 
-    def end_line(self) -> None:
+    def end_line(self, is_title: bool = False) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append(Line(text, self.tags, tuple(o.region for o in self.open if o.region is not None)))
+            regions = tuple(o.region for o in self.open if o.region is not None)
+            in_article = any(o.name in ("article", "main") for o in self.open)
+            self.lines.append(Line(text, self.tags, regions, in_article, is_title))
         self.parts, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -95,20 +106,23 @@ class Lines(HTMLParser):
         if tag in EMPTY or (tag in INLINE and not attrs):
             return
         marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        aside = tag in ASIDE or not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", marks)) or ("hidden", None) in attrs
+        marked = tag not in CONTENT and any(map(is_aside_name, marks.split()))
+        aside = tag in ASIDE or marked or ("hidden", None) in attrs
         if aside or tag in REGIONS:
             self.regions += 1
             self.hidden += aside
             self.open.append(Open(tag, aside, None if aside else self.regions))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.tags += 1
+        self.handle_starttag(tag, attrs)
+        if tag not in EMPTY:
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
             self.tags += 1
         else:
-            self.end_line()
+            self.end_line(is_title=tag == "h1")
         for place in range(len(self.open) - 1, -1, -1):
             if self.open[place].name == tag:
                 self.hidden -= sum(o.aside for o in self.open[place:])
@@ -134,12 +148,12 @@ def content_lines(lines: list[Line]) -> list[str]:
         return []
     ratios = smoothed(np.array([len(line.text) / (1 + line.tags) for line in lines]))
     selected = ratios >= min(ratios.std(), ratios.max())
-    weight: Counter[int] = Counter()
-    for line, chosen in zip(lines, selected, strict=True):
-        weight.update(dict.fromkeys(line.regions, len(line.text) * bool(chosen)))
-    total = sum(len(line.text) for line, chosen in zip(lines, selected, strict=True) if chosen)
+    chosen = [line for line, is_selected in zip(lines, selected, strict=True) if is_selected or line.is_title]
+    articles = [line for line in chosen if line.in_article]
+    if sum(len(line.text) for line in articles) >= ARTICLE_SHARE * sum(len(line.text) for line in chosen):
+        chosen = articles
     # Regions are numbered as they open, so the innermost of nested ones has the highest number.
-    region = max((r for r, size in weight.items() if size >= REGION_SHARE * total), default=None)
+    region = max(set.intersection(*(set(line.regions) for line in chosen)), default=None)
     return [line.text for line in lines if region is None or region in line.regions]
 
 

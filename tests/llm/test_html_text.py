@@ -30,6 +30,14 @@ def test_only_the_article_stays():
     assert main_text(page).split("\n") == ["Title", LONG.strip(), "Short.", "item", LONG.strip()]
 
 
+def test_all_sections_and_the_title_stay():
+    sections = f"<section><h2>One</h2>{f'<p>{LONG}</p>' * 8}</section><section><h2>Two</h2><p>{LONG}</p></section>"
+    want = ["Title", "One", *[LONG.strip()] * 8, "Two", LONG.strip()]
+    assert main_text(f"<body class='has-sidebar'><article><h1>Title</h1>{sections}</article></body>").split("\n") == want
+    assert main_text(f"<body><h1>Title</h1><div class='content'>{sections}</div></body>").split("\n") == want
+    assert main_text("<p>one<br/>two</p>") == "one two"
+
+
 def test_every_page_has_a_row(spark):
     rows = [(1, "u", "<p>été</p>"), (1, "u", "<p>été</p>"), (None, None, None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
