@@ -7,7 +7,8 @@ counts as leaked when the marked tiles cover at least ``LEAST_COVERAGE`` of its
 whatever order the document has them.
 
 Words are runs of letters and digits in lower case.  Items with fewer than ``LEAST_RUN`` words
-cannot be told from chance and are never reported, and null texts match nothing.
+count as leaked when a document has their whole word sequence.  Items without words and null
+texts match nothing.
 
 Items are broadcast in blocks of bounded size, each compared with all documents, so that a
 benchmark of any size fits.
@@ -41,16 +42,23 @@ class ItemBlock:
 
     def __init__(self, ids: list[int], words: list[np.ndarray]):
         self.ids, self.words = ids, words
-        runs = [np.unique(run_hashes(item, LEAST_RUN)) for item in words]
+        # Every place counts, also where an item repeats itself.
+        runs = [run_hashes(item, LEAST_RUN) for item in words]
         hashes = np.concatenate([np.empty(0, np.uint64), *runs])
         order = np.argsort(hashes, kind="stable")
         self.runs = hashes[order]
         self.items = np.repeat(np.arange(len(words)), [len(r) for r in runs])[order]
-        # A tile of n words has n - 4 runs, at least n / 5, so a leak shares this many.
+        # A tile of n words has n - 4 runs, at least n / 5, so a leak shares this many places.
         self.least_shared = np.array([LEAST_COVERAGE * len(item) / LEAST_RUN for item in words])
         # Most runs of a document are in no item; one bit each tells.
         self.seen = np.zeros(1 << FILTER_BITS, bool)
         self.seen[self.runs >> np.uint64(64 - FILTER_BITS)] = True
+        # Items shorter than a run, by their length: indexes and hashes of the whole sequences.
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for length in range(1, LEAST_RUN):
+            places = np.array([i for i, item in enumerate(words) if len(item) == length], np.int64)
+            if len(places):
+                self.short[length] = places, np.concatenate([run_hashes(words[i], length) for i in places])
 
     def candidates(self, text: np.ndarray) -> np.ndarray:
         """Indexes of the items that share enough runs with a document."""
@@ -61,6 +69,11 @@ class ItemBlock:
         shared = np.bincount(found.astype(np.int64), minlength=len(self.ids))
         return np.flatnonzero((shared > 0) & (shared >= self.least_shared))
 
+    def short_items(self, text: np.ndarray) -> Iterator[int]:
+        """Indexes of the items shorter than a run that a document has as a whole."""
+        for length, (places, hashes) in self.short.items():
+            yield from places[np.isin(hashes, run_hashes(text, length))]
+
 
 def free_runs(words: np.ndarray, marked: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and places of the runs of ``length`` words that touch no mark."""
@@ -104,7 +117,8 @@ def tile_coverage(item: np.ndarray, text: np.ndarray) -> float:
 
 def leaked_items(text: np.ndarray, block: ItemBlock) -> list[tuple[int, float]]:
     covered = ((i, tile_coverage(block.words[i], text)) for i in block.candidates(text))
-    return [(block.ids[i], share) for i, share in covered if share >= LEAST_COVERAGE]
+    whole = [(block.ids[i], 1.0) for i in block.short_items(text)]
+    return whole + [(block.ids[i], share) for i, share in covered if share >= LEAST_COVERAGE]
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
@@ -113,7 +127,7 @@ def item_blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
     ids, words, size = [], [], 0
     for row in benchmark.select(F.col("item_id").cast("long"), "text").orderBy("item_id", "text").toLocalIterator():
         found = matched_hashes((row["text"] or "").encode(), WORDS)
-        if len(found) < LEAST_RUN:
+        if not len(found):
             continue
         ids, words, size = [*ids, row["item_id"]], [*words, found], size + len(found)
         if size >= BLOCK_WORDS:

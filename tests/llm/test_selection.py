@@ -87,6 +87,14 @@ def test_leaks(spark):
     assert find_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_of_repeating_and_short_items(spark):
+    line = " ".join(words(1, 10))
+    texts = [f"before {' '.join([line] * 10)} after", "so Blue, whale! sings", "whale blue"]
+    benchmark = spark.createDataFrame([(0, " ".join([line] * 10)), (1, "blue whale"), (2, "...")], "item_id long, text string")
+    found = find_leaks(documents(spark, texts), benchmark)
+    assert {tuple(r) for r in found.collect()} == {(0, 0, 1.0), (1, 1, 1.0)}
+
+
 def accuracy(found, truth):
     known = [(r, truth[r["doc_id"]]) for r in found if r["held_out"] and truth.get(r["doc_id"]) is not None]
     return known, lambda column: sum(r[column] == want for r, want in known) / len(known)
