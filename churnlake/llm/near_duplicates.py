@@ -4,7 +4,8 @@ Two documents are linked when their sets of word shingles have a Jaccard similar
 least ``similarity``.  Candidates come from hash tables, each keyed by several minhashes.
 Instead of drawing new minhashes for each table, two collections of short keys are drawn, and
 every pair of a key from the one and a key from the other is a table: 81 tables from 18 short
-keys.  A pair at similarity 0.8 is missed with probability 0.003, one at 0.9 practically never.
+keys.  A pair at similarity 0.8 shares no table with probability 0.003, one at 0.9 practically
+never.  Where longer keys are needed too, both steps together miss at most 0.006 at 0.8.
 
 * Documents with the same shingle set are linked at once and represented by the smallest id.
 * In each bucket the members are compared with one leader, not with each other.  So a bucket
@@ -69,9 +70,9 @@ def most_different_bits(bits: int, similarity: int) -> int:
     return math.ceil(bits * share + 3.5 * math.sqrt(bits * share * (1 - share)))
 
 
-# Chance to share a table at similarity 0.8 and 0.5: 0.997 and 0.49; for the long keys 0.99
-# and 0.05.
-SHORT, LONG = Keys(9, 3), Keys(17, 6)
+# Chance to share a table at similarity 0.8 and 0.5: 0.997 and 0.49; for the long keys 0.998
+# and 0.09.
+SHORT, LONG = Keys(9, 3), Keys(22, 6)
 
 
 def signatures(docs: DataFrame, width: int, family: Keys) -> DataFrame:

@@ -3,7 +3,7 @@ from collections import defaultdict
 
 from churnlake.llm.components import connected_components
 from churnlake.llm.exact import equal_texts, without_copies
-from churnlake.llm.near_duplicates import near_duplicate_components, without_near_copies
+from churnlake.llm.near_duplicates import LONG, SHORT, near_duplicate_components, without_near_copies
 from churnlake.llm.repeated_passages import repeated_passages
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, words
 
@@ -41,6 +41,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == {i: (len(shingle_set(t, 2)), want[i]) for i, t in enumerate(texts)}
 
 
+def test_long_keys_miss_no_more_than_short_ones():
+    def missed(keys, similarity):
+        none = (1 - similarity**keys.length) ** keys.collection
+        return 1 - (1 - none) ** 2
+
+    for similarity in (0.8, 0.82, 0.9):
+        assert missed(LONG, similarity) <= missed(SHORT, similarity)
+    assert missed(LONG, 0.8) + missed(SHORT, 0.8) < 0.006
+
+
 def test_near_duplicates_of_a_large_group_stay_together(spark):
     base = " ".join(words(1, 200))
     texts = [edited(base, 50 + i % 60, f"w{i}") for i in range(150)] + [" ".join(words(9, 200))]
