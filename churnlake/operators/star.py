@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from churnlake.tables import BATCH, OTHER_CATEGORY, SPANISH_MONTHS
 from churnlake.functions import yyyymmdd
+from churnlake.operators.heavy_keys import heavy_keys, join_heavy_apart
+
 
 def dim_time(movements: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Calendar rows for every day from the earliest to the latest movement date.
@@ -104,13 +106,17 @@ def star_view(
     channels: DataFrame,
     types: DataFrame,
 ) -> DataFrame:
-    """Each fact row with customer, calendar, channel and type attributes (left joins)."""
+    """Each fact row with customer, calendar, channel and type attributes (left joins).
+
+    The movements of heavy accounts, and those without an id, are joined apart, so that no task
+    gets all rows of one account.
+    """
     cust = customers.select("id_cliente", "nombre_completo", "segmento_cliente")
     cal = calendar.select("fecha_id", "fecha", "anio", "mes", "nombre_mes")
     ch = channels.select("canal_id", "canal", F.col("categoria").alias("categoria_canal"))
     ty = types.select("tipo_id", "tipo_transaccion", F.col("categoria").alias("categoria_tipo"))
     joined = (
-        fact.join(cust, "id_cliente", "left")
+        join_heavy_apart(fact, cust, "id_cliente", heavy_keys(fact, "id_cliente"))
         .join(cal, "fecha_id", "left")
         .join(ch, "canal_id", "left")
         .join(ty, "tipo_id", "left")
