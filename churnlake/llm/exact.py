@@ -17,32 +17,29 @@ and all empty texts are equal.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
 
 from churnlake.llm.tables import read_documents, stored
-from churnlake.llm.words import text_bytes
+from churnlake.operators.heavy_keys import HEAVY_SHARE, join_heavy_apart
 
 # Slots of a filter.  With 10 billion documents a slot holds 2.4 million remainders.
 QUOTIENT_BITS = 12
 FILTER_ROWS = "quotient int, remainders binary, counts binary"
 
 
-@F.arrow_udf(BinaryType())
-def normalized(texts: pa.Array) -> pa.Array:
-    """UTF-8 bytes with A-Z lower-cased; null is empty."""
-    return pa.array([(text or b"").lower() for text in text_bytes(texts)], pa.binary())
+def normalized(text: Column | str) -> Column:
+    """``text`` with A-Z lower-cased; null is empty."""
+    return F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
 
 
-@F.arrow_udf(StringType())
-def text_hash(texts: pa.Array) -> pa.Array:
+def text_hash(text: Column | str) -> Column:
     """SHA-256 of the normalized text in lower-case hexadecimal."""
-    return pa.array([sha256((text or b"").lower()).hexdigest() for text in text_bytes(texts)], pa.string())
+    return F.sha2(normalized(text), 256)
 
 
 def fingerprint(digest: Column) -> Column:
@@ -77,12 +74,9 @@ def _merge(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _build_filter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The quotient filter of one partition's fingerprints."""
-    values, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-    for batch in batches:
-        added = batch.column(0).to_numpy(zero_copy_only=False)
-        values, counts = _merge(np.concatenate([values, added]), np.concatenate([counts, np.ones(len(added), np.int64)]))
+    values = np.concatenate([np.empty(0, np.int64), *(batch.column(0).to_numpy(zero_copy_only=False) for batch in batches)])
     if len(values):
-        yield from _slots(values, counts)
+        yield from _slots(*np.unique(values, return_counts=True))
 
 
 def _merge_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,28 +113,28 @@ def repeated_fingerprints(fingerprints: DataFrame) -> DataFrame:
 def equal_texts(docs: DataFrame) -> DataFrame:
     """For every row of ``docs`` (``doc_id, text``): ``doc_id, keep_id, group_size, kept,
     text_sha256``."""
-    rows = stored(docs.select("doc_id", text_hash("text").alias("text_sha256")), "text_hashes")
-    rows = rows.withColumn("fingerprint", fingerprint(F.col("text_sha256")))
-    repeated = stored(repeated_fingerprints(rows.select("fingerprint")), "repeated_fingerprints")
+    rows = docs.select("doc_id", text_hash("text").alias("text_sha256"), F.monotonically_increasing_id().alias("row"))
+    rows = stored(rows, "text_hashes")
+    repeated = stored(repeated_fingerprints(rows.select(fingerprint(F.col("text_sha256")))), "repeated_fingerprints")
 
-    hashed = docs.select("doc_id", "text", text_hash("text").alias("text_sha256"))
+    hashed = docs.select("text", text_hash("text").alias("text_sha256"))
     suspects = hashed.withColumn("fingerprint", fingerprint(F.col("text_sha256"))).join(
         repeated.select("fingerprint"), "fingerprint", "left_semi"
     )
-    groups = (
-        suspects.groupBy("text_sha256", normalized("text").alias("bytes"))
-        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .where(F.col("group_size") > 1)
-        .drop("bytes")
-    )
-    grouped = rows.drop("fingerprint").join(stored(groups, "equal_texts"), "text_sha256", "left")
+    verified = suspects.groupBy("text_sha256", normalized("text").alias("bytes")).agg(F.count("*").alias("group_size"))
+    verified = stored(verified.where(F.col("group_size") > 1).select("text_sha256", "group_size"), "equal_texts")
+
+    last = rows.groupBy("text_sha256").agg(F.max(F.struct("doc_id", "row")).alias("last"))
+    groups = stored(verified.join(last, "text_sha256"), "kept_rows")
+
+    # Texts with more copies than a share of all rows are few; their rows stay where they are.
+    heavy = groups.where(F.col("group_size") > HEAVY_SHARE * rows.count()).select("text_sha256")
     alone = F.col("group_size").isNull()
-    repeats = Window.partitionBy("text_sha256", "doc_id").orderBy("doc_id")
-    return grouped.select(
+    return join_heavy_apart(rows, groups, "text_sha256", heavy).select(
         "doc_id",
-        F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+        F.when(alone, F.col("doc_id")).otherwise(F.col("last.doc_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        (alone | (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.row_number().over(repeats) == 1))).alias("kept"),
+        (alone | (F.col("row") == F.col("last.row"))).alias("kept"),
         "text_sha256",
     )
 
