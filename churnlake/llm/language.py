@@ -11,11 +11,11 @@ or have no letter get ``und``.  Between equal outputs the language with most lea
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
@@ -25,11 +25,12 @@ from churnlake.llm.tables import learning_row, read_documents
 from churnlake.llm.words import pieces, text_bytes
 
 UNDETERMINED = "und"
-NO_LETTERS = re.compile(r"[\W\d_]+")
-# Each dictionary is filled from at most this many sample documents, with so much of each.
+NO_LETTERS = regex.compile(r"\P{L}+")
+# Each dictionary is filled from at most this many sample documents, with excerpts from so many
+# evenly spaced places of each.
 SAMPLE_DOCUMENTS = 400
-SAMPLE_CHARACTERS = 1500
-DICTIONARY_BYTES = 112 * 1024
+EXCERPTS = 4
+EXCERPT_CHARACTERS = 70
 # Levels under 5 look for too few and too long matches to tell short texts apart.
 BLOCK_BYTES = 2048
 LEVEL = 5
@@ -42,28 +43,44 @@ def plain(text: str) -> str:
     return NO_LETTERS.sub(" ", text.lower()).strip()
 
 
+def excerpts(text: str) -> Column:
+    """Parts from the whole length of a text; a short text as it is."""
+    length = F.length(text)
+    starts = [(length * i / EXCERPTS).cast("int") + 1 for i in range(EXCERPTS)]
+    parts = F.concat_ws(" ", *(F.substring(text, start, F.lit(EXCERPT_CHARACTERS)) for start in starts))
+    return F.when(length <= EXCERPTS * EXCERPT_CHARACTERS, F.col(text)).otherwise(parts)
+
+
 def learn_dictionaries(docs: DataFrame) -> dict[str, bytes]:
     """Sample text per language, most frequent language first, from the learning rows of
     ``docs`` with the lowest id hash."""
     labelled = docs.where(learning_row(F.col("doc_id")) & F.col("lang").isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").toArrow()
+    languages = frequent["lang"].to_pylist()
+    # Of a frequent language only some rows, four times as many as needed, are ranked.
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    limits = [min(1 << 30, (4 * SAMPLE_DOCUMENTS << 30) // count) for count in frequent["count"].to_pylist()]
+    limit = F.lit(0)
+    for lang, most in zip(languages, limits, strict=True):
+        limit = F.when(F.col("lang") == lang, most).otherwise(limit)
+    order = Window.partitionBy("lang").orderBy(drawn, "doc_id")
     chosen = (
-        labelled.select("doc_id", "lang", F.row_number().over(order).alias("rank"))
+        labelled.where(drawn < limit)
+        .select("doc_id", "lang", F.row_number().over(order).alias("rank"))
         .where(F.col("rank") <= SAMPLE_DOCUMENTS)
         .select("doc_id", "rank")
     )
     rows = (
         labelled.join(F.broadcast(chosen), "doc_id")
-        .select("lang", "rank", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
+        .select("lang", "rank", excerpts("text").alias("text"))
         .orderBy("lang", "rank", "text")
         .toArrow()
         .to_pylist()
     )
-    frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").toArrow()
-    samples = dict.fromkeys(frequent["lang"].to_pylist(), "")
+    samples = dict.fromkeys(languages, "")
     for row in rows:
         samples[row["lang"]] += " " + plain(row["text"] or "")
-    return {lang: text.encode()[-DICTIONARY_BYTES:] for lang, text in samples.items() if text.strip()}
+    return {lang: text.encode() for lang, text in samples.items() if text.strip()}
 
 
 def compressors(dictionaries: dict[str, bytes]) -> dict[str, zstandard.ZstdCompressor]:

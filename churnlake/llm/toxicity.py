@@ -11,8 +11,7 @@ no text has to move.  Pairs, contexts and words whose counts are discounted enti
 classes need no entry of their own, so the model only holds the others, by full hash.
 
 A document's two log-likelihoods are compared word by word, relative to the usual ratio of
-ordinary texts in its language: a language that is merely more common among toxic documents
-shifts all of its words alike and must not count.  Three figures describe a document, all
+ordinary texts.  Nothing but the text enters its score.  Three figures describe a document, all
 divided by its number of words: the difference of its log-likelihoods, and the evidence beyond
 one nat of words by themselves and of words in their context.  Pairs are rare and repeat in
 copies, so how far they can be trusted is learned: a logistic curve, fitted on labelled rows
@@ -51,8 +50,6 @@ COUNTED_WORDS = 1 << 19
 DISCOUNT = 1.0
 LEAST_EVIDENCE = 1.0
 FEATURES = 3
-# A language has its own baseline from this many texts on.
-LEAST_TEXTS = 20
 # About this many labels are sent to the texts at a time.
 BLOCK_LABELS = 1_000_000
 # The logistic curve is fitted on at most this many labelled rows, those of lowest id hash.
@@ -221,46 +218,35 @@ def bigram_ratios(labelled: DataFrame) -> BigramRatios:
 @dataclass(frozen=True)
 class ToxicityModel:
     ratios: Broadcast
-    baselines: dict[str | None, np.ndarray]
+    baseline: np.ndarray
     weights: np.ndarray
 
-    def features(self, text: bytes | None, lang: str | None) -> list[float]:
-        return features(self.ratios.value.of(text), self.baselines.get(lang, self.baselines[None]))
+    def features(self, text: bytes | None) -> list[float]:
+        return features(self.ratios.value.of(text), self.baseline)
 
-    def score(self, text: Column, lang: Column | None = None) -> Column:
-        """Probability from 0 to 1 that a text, in a language if that is known, is toxic."""
+    def score(self, text: Column) -> Column:
+        """Probability from 0 to 1 that a text is toxic."""
         model = self
 
         @F.arrow_udf("double")
-        def toxicity(texts: pa.Array, langs: pa.Array) -> pa.Array:
-            rows = zip(text_bytes(texts), langs.to_pylist(), strict=True)
-            found = np.array([model.features(*row) for row in rows], float).reshape(-1, FEATURES)
+        def toxicity(texts: pa.Array) -> pa.Array:
+            found = np.array([model.features(text) for text in text_bytes(texts)], float).reshape(-1, FEATURES)
             return pa.array(sigmoid(found @ model.weights[:-1] + model.weights[-1]))
 
-        return toxicity(text, F.lit(None).cast("string") if lang is None else lang)
+        return toxicity(text)
 
 
-def usual_ratios(sample: DataFrame, ratios: Broadcast) -> dict[str | None, np.ndarray]:
-    """Medians over the ordinary texts of ``sample`` of their median ratios, for each language
-    with enough texts and, as None, for all."""
+def usual_ratios(sample: DataFrame, ratios: Broadcast) -> np.ndarray:
+    """Median over the ordinary texts of ``sample`` of their median ratios."""
 
     @F.arrow_udf("array<double>")
     def middle(texts: pa.Array) -> pa.Array:
         found = (ratios.value.of(text) for text in text_bytes(texts))
         return pa.array([np.median(r, axis=1).tolist() if r.shape[1] else None for r in found], pa.list_(pa.float64()))
 
-    rows = sample.where("toxic = 0").select("lang", middle("text").alias("middle")).collect()
-    by_language: dict[str | None, list[list[float]]] = {None: []}
-    for lang, found in rows:
-        if found is not None:
-            by_language[None].append(found)
-            if lang is not None:
-                by_language.setdefault(lang, []).append(found)
-    return {
-        lang: np.median(found, axis=0) if found else np.zeros(2)
-        for lang, found in by_language.items()
-        if lang is None or len(found) >= LEAST_TEXTS
-    }
+    rows = sample.where("toxic = 0").select(middle("text").alias("middle")).collect()
+    found = [row["middle"] for row in rows if row["middle"] is not None]
+    return np.median(found, axis=0) if found else np.zeros(2)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -273,7 +259,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         .groupBy("doc_id")
         .agg(F.max("toxic").cast("int").alias("toxic"))
     )
-    texts = docs.select("doc_id", "text", "lang").where(F.col("text").isNotNull())
+    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
 
     labelled = labelled_texts(texts.where(part.isin(1, 2, 3)), known.where(part.isin(1, 2, 3)))
     ratios = spark.sparkContext.broadcast(bigram_ratios(labelled))
@@ -281,15 +267,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     sample = known.where(part == 4).orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_ROWS)
 
     # Read twice: for the usual ratios, then for the curve.
-    sample = stored(texts.where(part == 4).join(F.broadcast(sample), "doc_id").select("text", "lang", "toxic"), "calibration")
+    sample = stored(texts.where(part == 4).join(F.broadcast(sample), "doc_id").select("text", "toxic"), "calibration")
     model = ToxicityModel(ratios, usual_ratios(sample, ratios), np.zeros(FEATURES + 1))
 
     @F.arrow_udf("array<double>")
-    def described(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        rows = zip(text_bytes(texts), langs.to_pylist(), strict=True)
-        return pa.array([model.features(*row) for row in rows], pa.list_(pa.float64()))
+    def described(texts: pa.Array) -> pa.Array:
+        return pa.array([model.features(text) for text in text_bytes(texts)], pa.list_(pa.float64()))
 
-    rows = sorted((*x, toxic) for x, toxic in sample.select(described("text", "lang").alias("x"), "toxic").collect())
+    rows = sorted((*x, toxic) for x, toxic in sample.select(described("text").alias("x"), "toxic").collect())
     table = np.array(rows, float).reshape(-1, FEATURES + 1)
     spread = table[:, :-1].std(axis=0) if len(table) else np.zeros(FEATURES)
     scale = np.where(spread > 0, spread, 1.0)
@@ -305,11 +290,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select(
         "doc_id",
         (~learning_row(F.col("doc_id"))).alias("held_out"),
-        model.score(F.col("text"), F.col("lang")).alias("score"),
+        model.score(F.col("text")).alias("score"),
     ).withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that are not predicted toxic, unchanged."""
     model = fit_toxicity(docs, read_source(spark, folder, "labels"))
-    return docs.where(model.score(F.col("text"), F.col("lang")) < TOXIC_FROM)
+    return docs.where(model.score(F.col("text")) < TOXIC_FROM)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlake.llm.contamination import find_leaks, tile_coverage
-from churnlake.llm.language import compressors, document_languages, identify, language_of
+from churnlake.llm.language import compressors, document_languages, identify, language_of, learn_dictionaries
 from churnlake.llm.licenses import TEMPLATES, scan_licenses
 from churnlake.llm.mixing import find_cuts, mixed_documents, sized, take_words
 from churnlake.llm.quality import document_quality, quality_scores
@@ -109,6 +109,16 @@ def test_toxicity_on_held_out_documents(spark):
     assert sum(s >= 0.5 for s in toxic) / len(toxic) > 0.85
 
 
+def test_toxicity_depends_on_the_text_alone(spark):
+    docs = spark.read.parquet(f"{data_folder('sf0.01')}/documents.parquet")
+    labels = spark.read.parquet(f"{data_folder('sf0.01')}/labels.parquet")
+    swapped = docs.withColumn("source", F.lit("s")).withColumn("lang", F.when(F.col("doc_id") % 3 > 0, F.reverse("lang")))
+    scores = [
+        sorted(d.select("doc_id", fit_toxicity(d, labels).score(F.col("text"))).collect()) for d in (docs, swapped)
+    ]
+    assert scores[0] == scores[1]
+
+
 def test_toxicity_counts_every_labelled_row(spark):
     docs = documents(spark, [f"shared only{'abcdefghij'[i % 10]} w" for i in range(60)])
     labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS toxic")
@@ -124,7 +134,7 @@ def test_toxicity_of_short_insults_and_phrases(spark):
     docs = documents(spark, texts)
     model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id >= 400) AS toxic"))
     asked = documents(spark, ["vile", "Vile rat!", "so vile rat", f"{plain[601]} kick them", f"{plain[602]} kick the ball to them", plain[603]])
-    scores = dict(asked.select("doc_id", model.score(F.col("text"), F.col("lang"))).collect())
+    scores = dict(asked.select("doc_id", model.score(F.col("text"))).collect())
     assert [scores[i] >= 0.5 for i in range(6)] == [True, True, True, True, False, False]
 
 
@@ -145,12 +155,21 @@ def test_language_on_held_out_documents(spark):
 def test_language_of_odd_texts(spark):
     samples = {"xx": b"kalo minu resota", "yy": b"brim drob glim"}
     assert identify(b"KALO, minu! resota", compressors(samples))[0] == "xx"
-    docs = documents(spark, [*ODD_TEXTS, (9, "123 !?")])
+    docs = documents(spark, [*ODD_TEXTS, (9, "123 !?"), (10, "½ ² Ⅷ")])
     found = {(r["doc_id"], r["found"]["lang_pred"]) for r in docs.select("doc_id", language_of(F.col("text"), samples).alias("found")).collect()}
-    assert {(1, "und"), (2, "und"), (3, "und"), (9, "und")} <= found
+    assert {(1, "und"), (2, "und"), (3, "und"), (9, "und"), (10, "und")} <= found
     assert {r[0]["lang_pred"] for r in docs.select(language_of(F.col("text"), {})).collect()} == {"und"}
 
 
+def test_language_learns_from_all_parts_of_a_text(spark):
+    notice = " ".join(["standard notice"] * 100)
+    texts = {"xx": "kalo minu resota tavu", "yy": "brim drob glim snaf"}
+    rows = [(i, f"{notice} {texts[lang] * 50}", lang, "s", 0) for i in range(40) for lang in texts]
+    samples = learn_dictionaries(spark.createDataFrame([(i, *row[1:]) for i, row in enumerate(rows)], DOCUMENT))
+    assert set(samples) == set(texts)
+    assert all(texts[lang].split()[1] in sample.decode() for lang, sample in samples.items())
+
+
 def test_quality_on_held_out_documents(spark):
     folder = data_folder("sf0.01")
     truth = {r["doc_id"]: r["quality"] for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
