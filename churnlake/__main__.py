@@ -23,6 +23,8 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--run-date", dest="run_date", help="batch date for batch-scoped jobs")
     parser.add_argument("--lake-root", dest="lake_root", help="where built tables are written")
     parser.add_argument("--database", default="default", help="catalog database for built tables")
+    parser.add_argument("--path", help="land only the CSV file at this path")
+    parser.add_argument("--file-name", dest="file_name", help="name that gives the dataset of --path, if its own doesn't")
     parser.add_argument("--stored", action="store_true", help="read the star that the lake holds instead of building it")
     parser.add_argument("--output", help="write the result here as Parquet instead of printing it")
     parser.add_argument("--show", type=int, default=20, help="rows to print when there is no --output")
@@ -33,7 +35,7 @@ def job_parameters(job: str, args: argparse.Namespace, spark: SparkSession) -> d
     """Keyword parameters the job accepts, from the command line."""
     accepted = inspect.signature(JOBS[job]).parameters
     params = {}
-    for name in ("as_of", "run_date", "stored"):
+    for name in ("as_of", "run_date", "path", "file_name", "stored"):
         if getattr(args, name) and name in accepted:
             params[name] = getattr(args, name)
     if "lake" in accepted and (args.lake_root or args.database != "default"):

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlake.plans import conforming, daily, data_quality, ingest, lifecycle, master_data, reporting, star, survival, trends
+from churnlake.plans import conforming, daily, data_quality, ingest, landing, lifecycle, master_data, reporting, star, survival, trends
 from churnlake.streaming import arrivals_stream, batch_totals, landing_stream, watch
 
 Query = Callable[..., DataFrame]
@@ -75,6 +75,8 @@ JOBS: dict[str, Query] = {
     "partition_stats": data_quality.partition_stats,
     "land_transaction_files": ingest.land_transaction_files,
     "land_customer_files": ingest.land_customer_files,
+    "landing_to_raw": landing.landing_to_raw,
+    "malformed_rows": landing.malformed_rows,
     "arrival_manifest": ingest.arrival_manifest,
     "upload_to_refreshed_star": ingest.upload_to_refreshed_star,
     "stream_landing": landing_stream.stream_landing,

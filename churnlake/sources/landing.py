@@ -15,7 +15,7 @@ quoted field is one quote; values are kept verbatim.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.tables import BATCH, DATASETS, columns_of, raw_schema
@@ -66,8 +66,36 @@ def latest_upload_per_batch(files: DataFrame, dataset: str) -> DataFrame:
     mine = files.where(dataset_of_key("object_key") == dataset.strip().lower()).withColumn(
         BATCH, F.date_format("arrived_at", "yyyy-MM-dd")
     )
-    newest = Window.partitionBy(BATCH).orderBy(F.col("arrived_at").desc(), F.col("file_id").desc())
-    return mine.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank")
+    # The files themselves aren't shuffled: one id for each day is sent to them.
+    newest = mine.groupBy(BATCH).agg(F.max(F.struct("arrived_at", "file_id")).alias("newest"))
+    chosen = F.broadcast(newest.select(BATCH, "newest.*"))
+    return mine.join(chosen, [BATCH, "arrived_at", "file_id"], "left_semi").select(mine.columns)
+
+
+def is_record(line: Column) -> Column:
+    """True for a line that isn't blank."""
+    return ~line.rlike(r"^\s*$")
+
+
+def malformed_lines(files: DataFrame) -> DataFrame:
+    """The lines of ``files`` that don't fit their dataset's columns, with the reason.
+
+    Each line is judged by itself: an odd number of double quotes is an ``open_quote``; else
+    its commas outside quotes tell ``missing_fields`` or ``extra_fields``.  The first line and
+    blank ones have no fault.  Returns ``file_id, linea, dataset, motivo, texto, fecha_rutina``.
+    """
+    lines = files.select(
+        "file_id", BATCH, dataset_of_key("object_key").alias("dataset"), F.posexplode(F.split("body", r"\r?\n")).alias("place", "texto")
+    ).where(F.col("dataset").isNotNull() & (F.col("place") > 0) & is_record(F.col("texto")))
+    quotes = F.length("texto") - F.length(F.replace("texto", F.lit('"')))
+    unquoted = F.regexp_replace("texto", '"[^"]*"', "")
+    fields = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","))) + 1
+    wanted = F.lit(None).cast("int")
+    for name in DATASETS:
+        wanted = F.when(F.col("dataset") == name, len(columns_of(name))).otherwise(wanted)
+    reason = F.when(quotes % 2 == 1, "open_quote").when(fields < wanted, "missing_fields").when(fields > wanted, "extra_fields")
+    found = lines.select("file_id", (F.col("place") + 1).cast("long").alias("linea"), "dataset", reason.alias("motivo"), "texto", BATCH)
+    return found.where("motivo IS NOT NULL")
 
 
 def parse_landing_bodies(files: DataFrame, dataset: str) -> DataFrame:
@@ -75,7 +103,7 @@ def parse_landing_bodies(files: DataFrame, dataset: str) -> DataFrame:
     names = columns_of(dataset)
     schema = ", ".join(f"`{n}` string" for n in names)
     lines = files.select(BATCH, F.posexplode(F.split("body", r"\r?\n")).alias("line_no", "line"))
-    records = lines.where((F.col("line_no") > 0) & ~F.col("line").rlike(r"^\s*$"))
+    records = lines.where((F.col("line_no") > 0) & is_record(F.col("line")))
     parsed = records.select(F.from_csv("line", schema, CSV_OPTIONS).alias("r"), BATCH)
     return parsed.select(*[F.col(f"r.{n}").alias(n) for n in names], BATCH)
 

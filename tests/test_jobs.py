@@ -5,7 +5,7 @@ import tempfile
 
 from churnlake.tables import TRANSACTIONS
 from churnlake.plans import star
-from churnlake.plans.ingest import landing_to_raw
+from churnlake.plans.ingest import land_path
 from churnlake.plans.conforming import raw_to_typed
 from churnlake.sources.landing import resolve_dataset
 from churnlake.sources.lake import Lake
@@ -40,11 +40,11 @@ def test_resolve_dataset_is_lenient_but_exact_on_names():
 
 def test_landing_then_typing_replaces_only_its_batch(spark):
     lake = Lake.for_session(spark)
-    first = landing_to_raw(spark, write_csv(CSV), None, "2024-12-01", lake)
-    landing_to_raw(spark, write_csv(CSV.replace("C1,", "C9,")), TRANSACTIONS, "2024-12-02", lake)
+    first = land_path(spark, write_csv(CSV), None, "2024-12-01", lake)
+    land_path(spark, write_csv(CSV.replace("C1,", "C9,")), TRANSACTIONS, "2024-12-02", lake)
     raw = spark.table(lake.table_name("rdv_clientes_transacciones"))
     assert sorted(r[0] for r in raw.select("fecha_rutina").distinct().collect()) == ["2024-12-01", "2024-12-02"]
-    rerun = landing_to_raw(spark, write_csv(CSV), None, "2024-12-01", lake)
+    rerun = land_path(spark, write_csv(CSV), None, "2024-12-01", lake)
     assert rerun.count() == 4 and first.columns[-1] == "fecha_rutina"
     raw = spark.table(lake.table_name("rdv_clientes_transacciones"))
     typed, counts = raw_to_typed(spark, raw, TRANSACTIONS, lake, run_date="2024-12-02")
