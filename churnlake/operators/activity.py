@@ -122,6 +122,57 @@ def reactivations(episodes: DataFrame) -> DataFrame:
     )
 
 
+def activity_intervals(parts: DataFrame, as_of: str, abandoned: int = ABANDONED_DAYS) -> DataFrame:
+    """Summaries of activity that can be merged: ``id_cliente, inicio, fin, movimientos, monto``.
+
+    ``parts`` has the same columns: intervals of earlier runs and single days of new movements.
+    Intervals less than ``abandoned`` days apart become one, so a late movement may join two
+    episodes.  Days after ``as_of`` don't count yet; each stays by itself until its day comes.
+    """
+    counts = F.col("inicio") <= day(as_of)
+    order = Window.partitionBy("id_cliente").orderBy("inicio", "fin")
+    reach = F.max("fin").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.datediff("inicio", reach) >= F.when(counts, abandoned).otherwise(1)
+    starts = parts.withColumn("starts", F.coalesce(apart, F.lit(True)).cast("int"))
+    numbered = starts.withColumn("interval", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("id_cliente", "interval").agg(
+        F.min("inicio").alias("inicio"),
+        F.max("fin").alias("fin"),
+        F.sum("movimientos").alias("movimientos"),
+        F.sum("monto").cast(MONEY_TOTAL).alias("monto"),
+    ).drop("interval")
+
+
+def activity_days(typed: DataFrame) -> DataFrame:
+    """Movements with an id and a date as single-day intervals (see :func:`activity_intervals`)."""
+    days = daily_activity(typed.where("id_cliente IS NOT NULL AND fecha_transaccion IS NOT NULL"))
+    amount = F.coalesce("monto", F.lit(0)).cast(MONEY_TOTAL).alias("monto")
+    return days.select("id_cliente", F.col("fecha").alias("inicio"), F.col("fecha").alias("fin"), "movimientos", amount)
+
+
+def interval_totals(intervals: DataFrame, as_of: str) -> DataFrame:
+    """:func:`customer_activity` from intervals."""
+    return intervals.where(F.col("inicio") <= day(as_of)).groupBy("id_cliente").agg(
+        F.sum("movimientos").alias("total_transacciones"),
+        F.sum("monto").cast(MONEY_TOTAL).alias("monto_total"),
+        F.min("inicio").alias("primera_transaccion"),
+        F.max("fin").alias("ultima_transaccion"),
+    )
+
+
+def interval_returns(intervals: DataFrame, as_of: str) -> DataFrame:
+    """:func:`reactivations` from intervals: every one after a customer's first."""
+    before = F.lag("fin").over(Window.partitionBy("id_cliente").orderBy("inicio"))
+    counted = intervals.where(F.col("inicio") <= day(as_of))
+    return counted.withColumn("dias_abandono", F.datediff("inicio", before)).where("dias_abandono IS NOT NULL").select(
+        "id_cliente",
+        "dias_abandono",
+        F.col("inicio").alias("fecha_reactivacion"),
+        F.col("movimientos").alias("transacciones_post_reactivacion"),
+        F.col("monto").alias("monto_post_reactivacion"),
+    )
+
+
 def latest_day_balances(used: DataFrame) -> DataFrame:
     """Per id: last active day, movements that day and the day's balance range."""
     per_day = used.groupBy("id_cliente", "fecha_transaccion").agg(

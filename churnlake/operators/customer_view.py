@@ -44,7 +44,18 @@ def customer_360(
     count (see ``used_movements``).  Movements are aggregated per id first, then joined,
     so every customer appears once whether or not it ever moved money.
     """
-    joined = customers.join(customer_activity(used), "id_cliente", "left")
+    return customer_view(customers, customer_activity(used), as_of, inactive, abandoned)
+
+
+def customer_view(
+    customers: DataFrame,
+    activity: DataFrame,
+    as_of: str,
+    inactive: int = INACTIVE_DAYS,
+    abandoned: int = ABANDONED_DAYS,
+) -> DataFrame:
+    """:func:`customer_360` from activity totals per id."""
+    joined = customers.join(activity, "id_cliente", "left")
     return lifecycle_metrics(joined, day(as_of), F.lit(as_of), inactive, abandoned)
 
 

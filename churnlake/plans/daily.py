@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from churnlake import DEFAULT_AS_OF
 from churnlake.tables import BATCH, CUSTOMERS, MONEY_TOTAL, TRANSACTIONS
 from churnlake.operators.conform import conform
-from churnlake.operators.customer_view import dim_customer, fact_abandonment
+from churnlake.operators.activity import activity_days, activity_intervals, interval_returns, interval_totals, of_customers
+from churnlake.operators.customer_view import customer_view, dim_customer, fact_abandonment
 from churnlake.operators.master import current_master, merge_master_delta
 from churnlake.plans.conforming import typed_table_name
 from churnlake.plans.inputs import SourceTables
@@ -28,6 +29,8 @@ from churnlake.plans.star import (
 from churnlake.sources.lake import Lake, clear_batches, fresh_run_root, save_batches, save_whole
 from churnlake.sources.raw import read_source
 
+INTERVALS = "udv_intervalos_actividad"
+
 
 def replace_batch(spark: SparkSession, lake: Lake, table: str, rows: DataFrame, run_date: str) -> DataFrame:
     """Replace batch ``run_date`` of ``table`` with ``rows``, also when there are none."""
@@ -56,14 +59,45 @@ def refresh_master(spark: SparkSession, lake: Lake, deliveries: DataFrame, run_d
     return save_whole(spark, lake, CURRENT_MASTER, spark.read.schema(merged.schema).parquet(staged))
 
 
+def stored_batches(spark: SparkSession, lake: Lake, table: str) -> list[str]:
+    """The batch dates of a registered table in order, from the catalog alone."""
+    name = lake.table_name(table)
+    if not spark.catalog.tableExists(name):
+        return []
+    return sorted(row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {name}").collect())
+
+
+def refresh_intervals(spark: SparkSession, lake: Lake, movements: DataFrame, run_date: str) -> DataFrame:
+    """Activity intervals of all ids as of ``run_date``: those of the batch before with the
+    movements of this one merged in.
+
+    Each batch keeps its own intervals, so a repeated run starts from the same ones.  Where
+    they don't continue the movements before ``run_date``, they are built from all of them.
+    """
+    merged = [batch for batch in stored_batches(spark, lake, INTERVALS) if batch < run_date]
+    landed = [batch for batch in stored_batches(spark, lake, typed_table_name(TRANSACTIONS)) if batch < run_date]
+    parts = activity_days(movements.where(F.col(BATCH) <= run_date))
+    if merged and not any(batch > merged[-1] for batch in landed):
+        earlier = spark.table(lake.table_name(INTERVALS)).where(F.col(BATCH) == merged[-1]).drop(BATCH)
+        parts = activity_days(movements.where(F.col(BATCH) == run_date)).unionByName(earlier)
+    rows = activity_intervals(parts, run_date).withColumn(BATCH, F.lit(run_date))
+    # A table cannot be replaced while it is read.
+    staged = fresh_run_root(spark, "intervals")
+    rows.write.parquet(staged)
+    kept = replace_batch(spark, lake, INTERVALS, spark.read.schema(rows.schema).parquet(staged), run_date)
+    return kept.where(F.col(BATCH) == run_date)
+
+
 def store_history(spark: SparkSession, folder: str, before: str, lake: Lake) -> None:
     """Fill a new lake with every batch earlier than ``before``: typed tables, current master,
-    small dimensions and movement fact."""
+    activity intervals, small dimensions and movement fact."""
     typed = {}
     for dataset in (TRANSACTIONS, CUSTOMERS):
         raw = read_source(spark, folder, dataset).where(F.col(BATCH) < before)
         typed[dataset] = save_batches(spark, lake, typed_table_name(dataset), conform(raw, dataset))
     save_whole(spark, lake, CURRENT_MASTER, current_master(typed[CUSTOMERS]))
+    if batches := stored_batches(spark, lake, typed_table_name(TRANSACTIONS)):
+        refresh_intervals(spark, lake, typed[TRANSACTIONS], batches[-1])
     store_movements(spark, SourceTables(spark, folder, before, typed=typed), typed[TRANSACTIONS], lake)
 
 
@@ -78,8 +112,9 @@ def store_movements(spark: SparkSession, src: SourceTables, moves: DataFrame, la
 def refresh_day(spark: SparkSession, folder: str, run_date: str, lake: Lake) -> Star:
     """Carry the batch of ``run_date`` through the lake.
 
-    Only that batch is read from the deliveries, and only its partitions are written; the
-    customer view, customer dimension and lifecycle facts are computed from the typed tables.
+    Only that batch is read, from the deliveries and from the typed movements, and only its
+    partitions are written.  The customer view, customer dimension and lifecycle facts come from
+    the stored master and the activity intervals, with the batch merged in.
     """
     typed = {}
     for dataset in (TRANSACTIONS, CUSTOMERS):
@@ -88,10 +123,12 @@ def refresh_day(spark: SparkSession, folder: str, run_date: str, lake: Lake) ->
     current = refresh_master(spark, lake, typed[CUSTOMERS], run_date)
     src = SourceTables(spark, folder, run_date, typed=typed, current=current)
 
-    view = replace_batch(spark, lake, CUSTOMER_VIEW, src.c360, run_date).where(F.col(BATCH) == run_date)
+    intervals = refresh_intervals(spark, lake, typed[TRANSACTIONS], run_date)
+    view = customer_view(current, interval_totals(intervals, run_date), run_date)
+    view = replace_batch(spark, lake, CUSTOMER_VIEW, view, run_date).where(F.col(BATCH) == run_date)
     customers = save_whole(spark, lake, CUSTOMER_DIM, dim_customer(view))
     abandonment = save_whole(spark, lake, ABANDONMENT_FACT, fact_abandonment(view))
-    reactivation = save_whole(spark, lake, REACTIVATION_FACT, src.fact_reactivation)
+    reactivation = save_whole(spark, lake, REACTIVATION_FACT, interval_returns(of_customers(intervals, current), run_date))
 
     moves = typed[TRANSACTIONS].where(F.col(BATCH) == run_date)
     calendar, channels, types, fact = store_movements(spark, src, moves, lake)
