@@ -50,6 +50,7 @@ JOBS: dict[str, Query] = {
     "approx_monthly_active_customers": trends.approx_monthly_active_customers,
     "approx_daily_active_customers": trends.approx_daily_active_customers,
     "approx_amount_quantiles_by_segment": trends.approx_amount_quantiles_by_segment,
+    "raw_to_typed": conforming.raw_tables_to_typed,
     "raw_to_typed_transactions": conforming.raw_to_typed_transactions,
     "raw_to_typed_customers": conforming.raw_to_typed_customers,
     "conform_legacy_batches": conforming.conform_legacy_batches,

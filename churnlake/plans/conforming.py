@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
-from churnlake.tables import BATCH, CUSTOMERS, LEGACY_TRANSACTIONS, TRANSACTIONS
+from churnlake.tables import BATCH, CUSTOMERS, LEGACY_TRANSACTIONS, MONEY_TOTAL, TRANSACTIONS
 from churnlake.operators.conform import conform, conform_transactions, select_batch
-from churnlake.sources.lake import Lake, register_table, write_lake_batches
-from churnlake.sources.raw import read_source
+from churnlake.sources.lake import Lake, clear_batches, register_source, register_table, write_lake_batches
+from churnlake.sources.raw import read_source, read_table
 
 TYPED_PREFIX = "udv_"
+# The layout that each raw table is typed to.
+TYPED_LAYOUTS = {TRANSACTIONS: TRANSACTIONS, LEGACY_TRANSACTIONS: TRANSACTIONS, CUSTOMERS: CUSTOMERS}
 
 
 def typed_table_name(dataset: str) -> str:
@@ -38,6 +44,8 @@ def raw_to_typed(
     if total == 0 or selected.isEmpty():
         # Nothing to type: Spark may skip the scan entirely, so no metrics would arrive.
         typed = conform(selected, dataset)
+        if run_date is not None and not lake.is_new(table):
+            clear_batches(spark, lake.path(table), typed.schema, [run_date])
         write_lake_batches(lake, table, typed)
         name = register_table(spark, lake, table, typed, (BATCH,))
         return spark.table(name), {"filas_tabla": total, "filas_lote": 0, "filas_tipadas": 0}
@@ -54,6 +62,43 @@ def raw_to_typed(
     return spark.table(name), counts
 
 
+def type_run_date(spark: SparkSession, table: str, run_date: str, lake: Lake) -> DataFrame:
+    """Type the batch ``run_date`` of a raw table in the lake's catalog, and report on it.
+
+    One row: ``tabla, filas_tabla, filas_lote, filas_tipadas, sin_fecha, monto``.  The batch
+    column may be called ``fecha_rutina`` or ``fecha``; a table with neither is one batch.  A
+    table without typed layout is a ``ValueError``.
+    """
+    name = table.strip().lower()
+    if name not in TYPED_LAYOUTS:
+        raise ValueError(f"table {table!r} has no typed layout; expected one of {sorted(TYPED_LAYOUTS)}")
+    raw = read_table(spark, lake.database, name)
+    typed, counts = raw_to_typed(spark, raw, TYPED_LAYOUTS[name], lake, run_date, typed_table_name(name))
+    dates = [f.name for f in typed.schema if f.dataType == DateType()]
+    amount = F.coalesce(F.sum("monto"), F.lit(0)) if "monto" in typed.columns else F.lit(None)
+    return typed.where(F.col(BATCH) == run_date).agg(
+        F.lit(name).alias("tabla"),
+        *(F.lit(count).cast("long").alias(stage) for stage, count in counts.items()),
+        F.count_if(reduce(or_, (F.col(c).isNull() for c in dates))).alias("sin_fecha"),
+        amount.cast(MONEY_TOTAL).alias("monto"),
+    )
+
+
+def raw_tables_to_typed(
+    spark: SparkSession,
+    folder: str,
+    run_date: str = "2023-07-01",
+    tables: tuple[str, ...] = (TRANSACTIONS, LEGACY_TRANSACTIONS, CUSTOMERS),
+    lake: Lake | None = None,
+) -> DataFrame:
+    """Type one run date of each of ``tables``; see :func:`type_run_date`.  The tables in
+    ``folder`` are registered in the lake's catalog first."""
+    lake = lake or Lake.for_session(spark)
+    for table in tables:
+        register_source(spark, lake, folder, table.strip().lower())
+    return reduce(DataFrame.unionByName, [type_run_date(spark, table, run_date, lake) for table in tables])
+
+
 def raw_to_typed_transactions(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Type every movement batch into the typed movement table (one partition per batch)."""
     lake = lake or Lake.for_session(spark)

@@ -48,9 +48,9 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 def partition_stats(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Rows, data files and bytes per batch of the raw movement table.
 
-    The raw table is written partitioned by batch and registered; table statistics are
-    computed into the catalog, and per-batch figures come from the files themselves
-    through the ``_metadata`` column.
+    The raw table is written partitioned by batch and registered.  The catalog gets statistics
+    of the table and of each batch (``DESCRIBE EXTENDED ... PARTITION``); the figures returned
+    come from the files themselves through the ``_metadata`` column.
     """
     lake = lake or Lake.for_session(spark)
     table = f"{RAW_PREFIX}{TRANSACTIONS}"
@@ -58,6 +58,7 @@ def partition_stats(spark: SparkSession, folder: str, lake: Lake | None = None)
     write_lake_batches(lake, table, raw)
     name = register_table(spark, lake, table, raw, (BATCH,))
     spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
+    spark.sql(f"ANALYZE TABLE {name} PARTITION ({BATCH}) COMPUTE STATISTICS")
     files = (
         spark.table(name)
         .select(BATCH, F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s"))

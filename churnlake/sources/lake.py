@@ -78,6 +78,15 @@ def _ddl(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
+def _drop_external(spark: SparkSession, name: str) -> None:
+    """Forget a registered external table; one with managed data is refused."""
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind not in ("EXTERNAL", "VIEW", "TEMPORARY"):
+            raise ValueError(f"{name} exists as a {kind} table; refusing to replace it")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def register_table(
     spark: SparkSession,
     lake: Lake,
@@ -92,11 +101,7 @@ def register_table(
     the table are refreshed so replaced batches are read from their new files.
     """
     name = lake.table_name(table)
-    if spark.catalog.tableExists(name):
-        kind = spark.catalog.getTable(name).tableType
-        if kind not in ("EXTERNAL", "VIEW", "TEMPORARY"):
-            raise ValueError(f"{name} exists as a {kind} table; refusing to replace it")
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _drop_external(spark, name)
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_cols)})" if partition_cols else ""
     spark.sql(f"CREATE TABLE {name} ({_ddl(schema_of)}) USING parquet{parts} LOCATION '{lake.path(table)}'")
     if partition_cols:
@@ -106,6 +111,15 @@ def register_table(
     return name
 
 
+def register_source(spark: SparkSession, lake: Lake, folder: str, table: str) -> str:
+    """Register the delivered table ``<folder>/<table>.parquet`` as it is, under its own name."""
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    name = lake.table_name(table)
+    _drop_external(spark, name)
+    spark.sql(f"CREATE TABLE {name} ({_ddl(spark.read.parquet(path))}) USING parquet LOCATION '{path}'")
+    return name
+
+
 def write_batches(df: DataFrame, path: str, partition_col: str = BATCH, new_table: bool = False) -> str:
     """Write ``df`` partitioned by batch, replacing only the batches present in ``df``.
 
