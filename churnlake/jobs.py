@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlake.plans import conforming, daily, data_quality, ingest, landing, lifecycle, master_data, reporting, star, survival, trends
+from churnlake.plans import conforming, daily, data_quality, forecast, ingest, landing, lifecycle, master_data, reporting, star, survival, trends
 from churnlake.streaming import arrivals_stream, batch_totals, landing_stream, watch
 
 Query = Callable[..., DataFrame]
@@ -23,6 +23,7 @@ JOBS: dict[str, Query] = {
     "published_reports": reporting.published_reports,
     "time_to_abandonment": survival.time_to_abandonment,
     "balance_decline_before_abandonment": survival.balance_decline_before_abandonment,
+    "abandonment_forecast": forecast.abandonment_forecast,
     "backfill_customer_snapshots": survival.backfill_customer_snapshots,
     "customer_360": lifecycle.customer_360,
     "dim_customer": lifecycle.dim_customer,
