@@ -9,8 +9,9 @@ the selected text and the page's title, or all that lies in ``article`` and ``ma
 All of its lines are returned, in page order.
 
 Lines of menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and
-styles never count, whether marked by their element, their role or their class.  Null and
-empty pages, and pages without text, have the empty text.
+styles never count, whether marked by their element, their role or their class.  A class such
+as ``post-header`` only makes an element suspect; its place and its share of the text decide.
+Null and empty pages, and pages without text, have the empty text.
 """
 
 from __future__ import annotations
@@ -42,7 +43,8 @@ ASIDE = frozenset(
 )
 # Elements that may be content whatever their class.
 CONTENT = frozenset("html body main article".split())
-# A class, id or role made of these words only marks an element as no content.
+# A class, id or role made of these words only marks an element as no content.  One that has
+# some of them makes it suspect.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising sponsored promo banner cookie cookies consent notice sidebar comment comments"
     " nav navbar navigation menu header footer breadcrumb breadcrumbs newsletter subscribe share social related popup modal"
@@ -54,6 +56,19 @@ INLINE = frozenset(
     " time tt u var wbr".split()
 )
 
+# Elements whose end tag may be left out: which open ones a new one closes, and within what.
+ITEMS = {
+    "li": ("li", "ul ol menu"),
+    "dt": ("dt dd", "dl"),
+    "dd": ("dt dd", "dl"),
+    "td": ("td th", "tr table"),
+    "th": ("td th", "tr table"),
+    "tr": ("tr", "table"),
+}
+# A suspect region is content when it holds more than the first share of the text, with less
+# than the second before it.
+MAIN_SHARE, BEFORE_SHARE = 0.5, 0.1
+
 
 @dataclass
 class Line:
@@ -71,9 +86,10 @@ class Open:
     region: int | None = field(default=None)
 
 
-def is_aside_name(name: str) -> bool:
+def aside_words(name: str) -> tuple[bool, bool]:
+    """Whether a class name has words of asides, and whether it has no others."""
     words = re.findall(r"[a-z]+", name)
-    return bool(words) and ASIDE_WORDS.issuperset(words)
+    return not ASIDE_WORDS.isdisjoint(words), bool(words) and ASIDE_WORDS.issuperset(words)
 
 
 class Lines(HTMLParser):
@@ -87,6 +103,23 @@ class Lines(HTMLParser):
         self.parts: list[str] = []
         self.tags = 0
         self.regions = 0
+        self.suspects: set[int] = set()
+
+    def close_from(self, place: int) -> None:
+        self.hidden -= sum(o.aside for o in self.open[place:])
+        del self.open[place:]
+
+    def close_unended(self, tag: str) -> None:
+        """Close the paragraph or item that a new block ends without an end tag."""
+        if self.open and self.open[-1].name == "p":
+            self.close_from(len(self.open) - 1)
+        closes, within = (names.split() for names in ITEMS.get(tag, ("", "")))
+        for place in range(len(self.open) - 1 if closes else -1, -1, -1):
+            if self.open[place].name in within:
+                break
+            if self.open[place].name in closes:
+                self.close_from(place)
+                break
 
     def end_line(self, is_title: bool = False) -> None:
         text = " ".join("".join(self.parts).split())
@@ -103,15 +136,23 @@ class Lines(HTMLParser):
                 self.parts.append(" ")
         else:
             self.end_line()
+            self.close_unended(tag)
         if tag in EMPTY or (tag in INLINE and not attrs):
             return
         marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        marked = tag not in CONTENT and any(map(is_aside_name, marks.split()))
-        aside = tag in ASIDE or marked or ("hidden", None) in attrs
-        if aside or tag in REGIONS:
+        some, only = zip((False, False), *map(aside_words, marks.split()), strict=True)
+        in_content = any(o.name in ("article", "main") for o in self.open)
+        aside = (tag in ASIDE and not (tag == "header" and in_content)) or ("hidden", None) in attrs
+        suspect = any(some) and tag not in CONTENT
+        aside = aside or (suspect and any(only))
+        region = None
+        if not aside and (suspect or tag in REGIONS):
             self.regions += 1
-            self.hidden += aside
-            self.open.append(Open(tag, aside, None if aside else self.regions))
+            region = self.regions
+            if suspect:
+                self.suspects.add(region)
+        self.hidden += aside
+        self.open.append(Open(tag, aside, region))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -125,8 +166,7 @@ class Lines(HTMLParser):
             self.end_line(is_title=tag == "h1")
         for place in range(len(self.open) - 1, -1, -1):
             if self.open[place].name == tag:
-                self.hidden -= sum(o.aside for o in self.open[place:])
-                del self.open[place:]
+                self.close_from(place)
                 break
 
     def handle_data(self, data: str) -> None:
@@ -142,6 +182,21 @@ def smoothed(values: np.ndarray) -> np.ndarray:
     return spread / np.convolve(np.ones(len(values)), kernel)[3:-3]
 
 
+def without_suspects(lines: list[Line], suspects: set[int]) -> list[Line]:
+    """The lines outside suspect regions, and in those that are content after all: regions that
+    hold all titles of the page, or most of its text and hardly any before it."""
+    size = sum(len(line.text) for line in lines)
+    titles = {i for i, line in enumerate(lines) if line.is_title}
+    dropped = set()
+    for region in suspects & {region for line in lines for region in line.regions}:
+        inside = [i for i, line in enumerate(lines) if region in line.regions]
+        before = sum(len(line.text) for line in lines[: inside[0]])
+        is_main = sum(len(lines[i].text) for i in inside) > MAIN_SHARE * size and before < BEFORE_SHARE * size
+        if not is_main and not (titles and titles.issubset(inside)):
+            dropped.add(region)
+    return [line for line in lines if dropped.isdisjoint(line.regions)]
+
+
 def content_lines(lines: list[Line]) -> list[str]:
     """The lines of the content region."""
     if not lines:
@@ -165,7 +220,7 @@ def main_text(html: str | None) -> str:
         parser.feed(html[start : start + PIECE])
     parser.close()
     parser.end_line()
-    return "\n".join(content_lines(parser.lines))
+    return "\n".join(content_lines(without_suspects(parser.lines, parser.suspects)))
 
 
 @F.arrow_udf(StringType())

@@ -38,6 +38,30 @@ def test_all_sections_and_the_title_stay():
     assert main_text("<p>one<br/>two</p>") == "one two"
 
 
+@pytest.mark.parametrize(
+    ("start", "end"), [("<p class='notice'>", "<p>"), ("<ul><li class='ad'>", "<li>"), ("<dl><dd class='ad'>", "<dd>"),
+                       ("<table><tr><td class='ad'>", "<td>")]
+)
+def test_an_aside_without_end_tag_hides_only_itself(start, end):
+    assert main_text(f"<article>{start}Note{end}{LONG}{end}more</article>") == f"{LONG.strip()}\nmore"
+
+
+@pytest.mark.parametrize("name", ["comment-list", "comment-body", "ad-slot", "site-header", "cookie-bar", "related-posts"])
+def test_asides_with_other_words_in_their_class(name):
+    if name in ("related-posts", "comment-list", "comment-body"):
+        page = f"<h1>Title</h1><div><p>{LONG}</p><p>{LONG}</p></div><div class='{name}'><p>{LONG * 3}</p></div>"
+    else:
+        page = f"<div class='{name}'><p>Some words</p></div><h1>Title</h1><div><p>{LONG}</p><p>{LONG}</p></div>"
+    assert main_text(page).split("\n") == ["Title", LONG.strip(), LONG.strip()]
+
+
+def test_headers_and_wrappers_that_hold_content():
+    article = f"<header><h1>Title</h1></header><p>{LONG}</p>"
+    assert main_text(f"<header>Site</header><article>{article}</article>").split("\n") == ["Title", LONG.strip()]
+    page = f"<div class='with-sidebar'><div class='post-header'><h1>Title</h1></div><p>{LONG}</p></div>"
+    assert main_text(page).split("\n") == ["Title", LONG.strip()]
+
+
 def test_every_page_has_a_row(spark):
     rows = [(1, "u", "<p>été</p>"), (1, "u", "<p>été</p>"), (None, None, None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
