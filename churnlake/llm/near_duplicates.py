@@ -10,9 +10,10 @@ never.  Where longer keys are needed too, both steps together miss at most 0.006
 * Documents with the same shingle set are linked at once and represented by the smallest id.
 * In each bucket the members are compared with one leader, not with each other.  So a bucket
   of any size costs as many comparisons as it has members.
-* Documents in buckets that still hold several components get longer keys and a sketch of one
-  bit per minhash.  Both keep texts apart that merely share a common passage, so that only
-  documents of different components that are most likely linked are compared in pairs.
+* Documents in buckets that still hold several components get longer keys, a sketch of one bit
+  per minhash and a bitmap of their shingles.  These keep texts apart that merely share a common
+  passage, so that only documents of different components that are most likely linked are
+  compared in pairs.
 * Every link is confirmed on the full shingle sets.
 
 Lower-casing touches A-Z only and white space separates words.  A text with fewer words than
@@ -23,20 +24,21 @@ without an id are linked with nothing and kept.  Rows that repeat an id share it
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.llm.components import connected_components
 from churnlake.llm.tables import read_documents, stored
 from churnlake.llm.words import mix, shingles, text_bytes, word_hashes
+from churnlake.operators.heavy_keys import HEAVY_SHARE, join_heavy_apart
 
 CHUNK = 2048
-SIGNATURES = "doc_id long, n_shingles long, set_hash binary, left_keys array<long>, right_keys array<long>, sketch array<long>"
+SIGNATURES = "doc_id long, n_shingles long, set_hash binary, left_keys array<long>, right_keys array<long>, sketch array<long>, bitmap array<long>"
 
 
 class Keys:
@@ -73,6 +75,8 @@ def most_different_bits(bits: int, similarity: int) -> int:
 # Chance to share a table at similarity 0.8 and 0.5: 0.997 and 0.49; for the long keys 0.998
 # and 0.09.
 SHORT, LONG = Keys(9, 3), Keys(22, 6)
+# Bits that the shingles of a document set, a bound for what two documents can share.
+BITMAP_LONGS = 32
 
 
 def signatures(docs: DataFrame, width: int, family: Keys) -> DataFrame:
@@ -80,7 +84,7 @@ def signatures(docs: DataFrame, width: int, family: Keys) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, hashes, keys, sketches = [], [], [], []
+            sizes, hashes, keys, sketches, bitmaps = [], [], [], [], []
             for text in text_bytes(batch.column("text")):
                 found = shingles(word_hashes(text), width)
                 sizes.append(len(found))
@@ -88,12 +92,16 @@ def signatures(docs: DataFrame, width: int, family: Keys) -> DataFrame:
                 short_keys, sketch = family.of(found)
                 keys.append(short_keys)
                 sketches.append(sketch)
+                bitmap = np.zeros(64 * BITMAP_LONGS, bool)
+                bitmap[found % np.uint64(len(bitmap))] = True
+                bitmaps.append(np.packbits(bitmap).view(np.int64))
             both = np.array(keys, np.int64).reshape(-1, 2, family.collection)
             offsets = np.arange(len(sizes) + 1, dtype=np.int32) * family.collection
             lists = [pa.ListArray.from_arrays(offsets, both[:, side].ravel()) for side in (0, 1)]
             columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(hashes, pa.binary()), *lists]
             columns.append(pa.array(sketches, pa.list_(pa.int64())))
-            names = ["doc_id", "n_shingles", "set_hash", "left_keys", "right_keys", "sketch"]
+            columns.append(pa.array(bitmaps, pa.list_(pa.int64())))
+            names = ["doc_id", "n_shingles", "set_hash", "left_keys", "right_keys", "sketch", "bitmap"]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, SIGNATURES)
@@ -134,16 +142,57 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, similarity: int) ->
     return with_both.mapInArrow(compare, "a long, b long").distinct()
 
 
+def links_across(docs: DataFrame, components: DataFrame, width: int, similarity: int) -> DataFrame:
+    """Links (``a, b``) between documents of different ``components`` (``doc_id, component``).
+
+    Two documents share a table when a key of each collection agrees; they meet at their first
+    equal left key only.  Their sizes, sketches and bitmaps tell most pairs apart that aren't
+    similar enough.
+    """
+    bits = F.aggregate("bitmap", F.lit(0), lambda total, part: total + F.bit_count(part)).alias("bits")
+    signed = signatures(docs, width, LONG).drop("set_hash").select("*", bits).join(components, "doc_id")
+    keyed = stored(signed.select("*", F.posexplode("left_keys").alias("place", "key")), "long_keys")
+    one, two = keyed.alias("one"), keyed.alias("two")
+
+    def bits_of(column: str, longs: int, compare: Callable[[Column, Column], Column]) -> Column:
+        return sum(F.bit_count(compare(F.col(f"one.{column}")[i], F.col(f"two.{column}")[i])) for i in range(longs))
+
+    small, large = F.least("one.n_shingles", "two.n_shingles"), F.greatest("one.n_shingles", "two.n_shingles")
+    different = bits_of("sketch", LONG.sketch_longs, Column.bitwiseXOR)
+    # Each bit that only one has stands for a shingle that only this one has.
+    both = bits_of("bitmap", BITMAP_LONGS, Column.bitwiseAND)
+    most_shared = F.least(*(F.col(f"{side}.n_shingles") - F.col(f"{side}.bits") + both for side in ("one", "two")))
+    # Keys of different places come from different hash functions and don't meet by chance.
+    before = [F.slice(f"{side}.left_keys", F.lit(1), F.col("one.place")) for side in ("one", "two")]
+    pairs = one.join(
+        two,
+        (F.col("one.place") == F.col("two.place"))
+        & (F.col("one.key") == F.col("two.key"))
+        & (F.col("one.component") < F.col("two.component"))
+        & (100 * small >= similarity * large)
+        & (different <= most_different_bits(64 * LONG.sketch_longs, similarity))
+        & (100 * most_shared >= similarity * (small + large - most_shared))
+        & F.arrays_overlap("one.right_keys", "two.right_keys")
+        & ~F.arrays_overlap(*before),
+    )
+    pairs = pairs.select(F.least("one.doc_id", "two.doc_id").alias("a"), F.greatest("one.doc_id", "two.doc_id").alias("b"))
+    return confirmed(stored(pairs.distinct(), "pairs_across"), docs, width, similarity)
+
+
 def near_duplicate_components(docs: DataFrame, width: int = 5, similarity: int = 80) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, n_shingles, component_id, kept``.
 
     ``similarity`` is a percentage.  ``component_id`` is the smallest id reachable over links,
     and ``kept`` marks the documents that have it.
     """
-    signed = stored(signatures(docs, width, SHORT), "signatures")
+    signed = stored(signatures(docs, width, SHORT).drop("sketch", "bitmap"), "signatures")
     filled = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = filled.groupBy("set_hash").agg(F.min("doc_id").alias("member"))
-    of_class = stored(filled.select("doc_id", "set_hash").join(classes, "set_hash").select("doc_id", "member"), "classes")
+    classes = filled.groupBy("set_hash").agg(F.min("doc_id").alias("member"), F.count("*").alias("copies"))
+    classes = stored(classes, "classes")
+    heavy = classes.where(F.col("copies") > HEAVY_SHARE * signed.count()).select("set_hash")
+    classes = classes.drop("copies")
+    of_class = join_heavy_apart(filled.select("set_hash", "doc_id"), classes, "set_hash", heavy)
+    of_class = stored(of_class.select("doc_id", "member"), "class_members")
     same_id = of_class.groupBy("doc_id").agg(F.min("member").alias("a"), F.max("member").alias("b")).where("a < b")
     sets = filled.join(classes, (filled["doc_id"] == classes["member"]) & (filled["set_hash"] == classes["set_hash"]))
     members = bucket_members(sets.select("doc_id", "left_keys", "right_keys"))
@@ -160,26 +209,8 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, similarity: int =
     )
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     unsettled = stored(placed.join(mixed.select("bucket"), "bucket").select("doc_id", "component").distinct(), "unsettled")
-    again = stored(signatures(docs.join(unsettled, "doc_id", "left_semi"), width, LONG).drop("set_hash"), "long_signatures")
-    apart = stored(bucket_members(again.join(unsettled, "doc_id")), "long_buckets")
-    one, two = apart.alias("one"), apart.alias("two")
-    small, large = F.least("one.n_shingles", "two.n_shingles"), F.greatest("one.n_shingles", "two.n_shingles")
-    different = sum(
-        F.bit_count(F.col("one.sketch")[i].bitwiseXOR(F.col("two.sketch")[i])) for i in range(LONG.sketch_longs)
-    )
-    across = (
-        one.join(
-            two,
-            (F.col("one.bucket") == F.col("two.bucket"))
-            & (F.col("one.component") < F.col("two.component"))
-            & (100 * small >= similarity * large)
-            & (different <= most_different_bits(64 * LONG.sketch_longs, similarity)),
-        )
-        .select(F.least("one.doc_id", "two.doc_id").alias("a"), F.greatest("one.doc_id", "two.doc_id").alias("b"))
-        .distinct()
-        .join(by_leader, ["a", "b"], "left_anti")
-    )
-    more = confirmed(stored(across, "pairs_across"), docs, width, similarity)
+    texts = stored(docs.select("doc_id", "text").join(unsettled, "doc_id", "left_semi"), "unsettled_texts")
+    more = links_across(texts, unsettled, width, similarity)
     names = connected_components(links.union(more))
 
     component = of_class.join(names, of_class["member"] == names["node"], "left").select(
