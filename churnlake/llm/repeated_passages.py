@@ -11,6 +11,12 @@ left and the right as far as the words agree.
 The sort key ends with the document, so that a passage of any frequency spreads over many
 partitions, and each of its documents meets one neighbour, not all others.
 
+One neighbour is not enough where a passage holds a stretch that is more frequent than the
+passage itself: there the neighbour may share the stretch only.  So the windows of
+``LEAST_WORDS`` words that no match has covered, and whose minimiser another document has too,
+are compared once more by the hash of the whole window.  Together both steps find every
+passage.
+
 Words are separated by white space and compared with A-Z lower-cased.  Null and short texts
 have no passages, and repeats inside one document do not count.  Rows that repeat an id are
 one document.  Rows without an id are left out.
@@ -122,7 +128,7 @@ def _compare_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def matched_suffixes(suffixes: DataFrame) -> DataFrame:
-    """``doc_id, place, other_id, other_place`` of neighbouring suffixes with the same run."""
+    """``doc_id, place, other_id, other_place, run`` of neighbouring suffixes with the same run."""
     order = ["run", "following", "doc_id", "place"]
     ranged = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
     found = stored(ranged.mapInArrow(_compare_sorted, NEIGHBOURS), "suffix_neighbours")
@@ -133,9 +139,10 @@ def matched_suffixes(suffixes: DataFrame) -> DataFrame:
         "place",
         F.lag("doc_id").over(across).alias("other_id"),
         F.lag("place").over(across).alias("other_place"),
+        "run",
         (F.col("run") == F.lag("run").over(across)).alias("same"),
     )
-    columns = ["doc_id", "place", "other_id", "other_place"]
+    columns = ["doc_id", "place", "other_id", "other_place", "run"]
     return found.where("edge = 0").select(columns).union(edges.where("same AND doc_id != other_id").select(columns))
 
 
@@ -172,14 +179,73 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash and first word of the windows whose minimiser is a shared run and that lie in no
+    known passage."""
+    for batch in batches:
+        found = [(np.empty(0, np.int64),) * 3]
+        columns = zip(*(batch.column(c) for c in ("doc_id", "runs", "spans")), strict=True)
+        for (doc_id, runs, spans), text in zip(columns, text_bytes(batch.column("text")), strict=True):
+            words = word_hashes(text)
+            if len(words) < LEAST_WORDS:
+                continue
+            values = run_hashes(words, RUN_WORDS)
+            smallest = np.lib.stride_tricks.sliding_window_view(values, LEAST_WORDS - RUN_WORDS + 1).min(axis=1)
+            is_open = np.isin(smallest, runs.values.to_numpy().view(np.uint64))
+            for span in spans.as_py():
+                is_open[span["start_word"] : max(span["end_word"] - LEAST_WORDS + 1, 0)] = False
+            starts = np.flatnonzero(is_open)
+            hashes = run_hashes(words, LEAST_WORDS)[starts]
+            found.append((hashes.view(np.int64), np.full(len(starts), doc_id.as_py()), starts))
+        window, doc, start = (np.concatenate(column) for column in zip(*found, strict=True))
+        columns = [pa.array(window), pa.array(doc), pa.array(start.astype(np.int32))]
+        yield pa.RecordBatch.from_arrays(columns, names=["window", "doc_id", "start_word"])
+
+
+def _spans_of_shared_windows(texts: DataFrame, matches: DataFrame, spans: DataFrame) -> DataFrame:
+    """The windows outside ``spans`` that several documents have, as spans."""
+    nothing = F.lit(None)
+    shared_runs = matches.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id"), "run")
+    known = (
+        shared_runs.select("doc_id", "run", nothing.cast("struct<start_word:int,end_word:int>").alias("span"))
+        .union(spans.select("doc_id", nothing.cast("long"), F.struct("start_word", "end_word")))
+        .groupBy("doc_id")
+        .agg(F.collect_set("run").alias("runs"), F.collect_set("span").alias("spans"))
+    )
+    windows = stored(
+        known.join(texts, F.col("doc_id") == F.col("id"))
+        .select("doc_id", "runs", "spans", "text")
+        .mapInArrow(_open_windows, "window long, doc_id long, start_word int"),
+        "open_windows",
+    )
+    shared = windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    return windows.join(shared, "window", "left_semi").select(
+        "doc_id", "start_word", (F.col("start_word") + LEAST_WORDS).alias("end_word")
+    )
+
+
+def _joined_spans(spans: DataFrame) -> DataFrame:
+    """Spans of a document that overlap or touch become one."""
+    by_start = Window.partitionBy("doc_id").orderBy("start_word", "end_word")
+    reach = F.max("end_word").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    begins = (reach.isNull() | (F.col("start_word") > reach)).cast("int")
+    return (
+        spans.withColumn("begins", begins)
+        .withColumn("passage", F.sum("begins").over(by_start))
+        .groupBy("doc_id", "passage")
+        .agg(F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"))
+        .select("doc_id", "start_word", "end_word")
+    )
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id, start_word, end_word, n_words`` of every passage that another document has
     too.  Passages of a document that overlap or touch are joined; ``end_word`` is exclusive."""
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     a, b = F.col("doc_id"), F.col("other_id")
+    matches = stored(matched_suffixes(stored(sparse_suffixes(docs), "suffixes")), "matched_suffixes")
     pairs = (
-        matched_suffixes(stored(sparse_suffixes(docs), "suffixes"))
-        .select(
+        matches.select(
             F.greatest(a, b).alias("doc_id"),
             F.least(a, b).alias("other_id"),
             F.when(a > b, F.col("place") - F.col("other_place")).otherwise(F.col("other_place") - F.col("place")).alias("shift"),
@@ -194,17 +260,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         .join(texts.alias("other"), F.col("other_id") == F.col("other.id"))
         .select("doc_id", "other_id", "shifts", F.col("own.text").alias("own_text"), F.col("other.text").alias("other_text"))
     )
-    spans = beside.mapInArrow(_extend, "doc_id long, start_word int, end_word int").distinct()
-    by_start = Window.partitionBy("doc_id").orderBy("start_word", "end_word")
-    reach = F.max("end_word").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    begins = (reach.isNull() | (F.col("start_word") > reach)).cast("int")
-    return (
-        spans.withColumn("begins", begins)
-        .withColumn("passage", F.sum("begins").over(by_start))
-        .groupBy("doc_id", "passage")
-        .agg(F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"))
-        .select("doc_id", "start_word", "end_word", (F.col("end_word") - F.col("start_word")).alias("n_words"))
-    )
+    extended = beside.mapInArrow(_extend, "doc_id long, start_word int, end_word int").distinct()
+    passages = stored(_joined_spans(extended), "extended_matches")
+    both = passages.union(_spans_of_shared_windows(texts, matches, passages))
+    return _joined_spans(both).withColumn("n_words", F.col("end_word") - F.col("start_word"))
 
 
 def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -124,7 +124,28 @@ def test_a_passage_in_every_document_is_found_in_each(spark):
     passage = " ".join(words(5, 60))
     texts = [" ".join([*words(100 + i, 15), passage, *words(900 + i, 15)]) for i in range(300)]
     found = repeated_passages(documents(spark, texts)).collect()
-    assert {(r["doc_id"], r["start_word"], r["n_words"]) for r in found} == {(i, 15, 60) for i in range(300)}
+    # Two of the texts go on with the same word by chance.
+    assert {(r["doc_id"], p) for r in found for p in range(r["start_word"], r["end_word"])} == passages_by_brute_force(texts)
+    assert {(r["doc_id"], r["start_word"]) for r in found} == {(i, 15) for i in range(300)}
+
+
+def test_passages_around_a_more_frequent_stretch_are_all_found(spark):
+    texts = []
+    core = words(7, 40)
+    for i in range(30):
+        passage = [*words(2000 + i, 8), *core, *words(3000 + i, 7)]
+        texts += [" ".join([*words(10 * i + k, 20), *passage, *words(10 * i + k + 5, 20)]) for k in range(2)]
+    texts += [" ".join([*words(5000 + i, 20), *core, *words(6000 + i, 20)]) for i in range(100)]
+    found = repeated_passages(documents(spark, texts)).collect()
+    assert {(r["doc_id"], r["start_word"], r["n_words"]) for r in found} == {(i, 20, 55) for i in range(60)}
+
+
+def test_overlapping_passages_of_different_partners_are_joined(spark):
+    long = words(8, 90)
+    parts = [long, long[:60], long[35:]]
+    texts = [" ".join([*words(40 + i, 10), *part, *words(60 + i, 10)]) for i, part in enumerate(parts)]
+    found = repeated_passages(documents(spark, texts)).collect()
+    assert {(r["doc_id"], r["start_word"], r["n_words"]) for r in found} == {(0, 10, 90), (1, 10, 60), (2, 10, 55)}
 
 
 def test_repeated_passages_of_odd_rows(spark):
