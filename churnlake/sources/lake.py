@@ -10,6 +10,7 @@ with partition pruning.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from dataclasses import dataclass, field
@@ -20,6 +21,9 @@ from pyspark.sql.types import StructType
 from churnlake.tables import BATCH
 
 PARQUET_CODEC = "snappy"
+# Folders of one version of a table.
+VERSION_ROWS = "filas"
+MERGED_BATCHES = "entregas"
 
 
 def shared_scratch_base(spark: SparkSession) -> str:
@@ -87,6 +91,27 @@ def _drop_external(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """Folder of a registered table, None if there is none."""
+    if not spark.catalog.tableExists(name):
+        return None
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    return described and described["data_type"]
+
+
+def _same_folder(a: str, b: str) -> bool:
+    """Whether two paths name one folder; ``file:/x``, ``file:///x`` and ``/x`` do."""
+    return re.sub("^file:/+", "/", a) == re.sub("^file:/+", "/", b)
+
+
+def _registered_as(spark: SparkSession, name: str, schema_of: DataFrame, partition_cols: tuple[str, ...], path: str) -> bool:
+    location = table_location(spark, name)
+    if not location or not _same_folder(location, path):
+        return False
+    known = {c.name: (c.dataType, c.isPartition) for c in spark.catalog.listColumns(name)}
+    return known == {f.name: (f.dataType.simpleString(), f.name in partition_cols) for f in schema_of.schema}
+
+
 def register_table(
     spark: SparkSession,
     lake: Lake,
@@ -94,18 +119,20 @@ def register_table(
     schema_of: DataFrame,
     partition_cols: tuple[str, ...] = (),
 ) -> str:
-    """Register (or re-point) an external Parquet table over ``lake.path(table)``.
+    """Register an external Parquet table over ``lake.path(table)``.
 
-    Only external tables are replaced, so no managed data is ever dropped.  New partitions
-    on storage become visible through ``RECOVER PARTITIONS``, and cached file listings of
-    the table are refreshed so replaced batches are read from their new files.
+    A table that is registered so already stays, and readers find it at all times.  Another one
+    of that name is replaced if it is external, so no managed data is ever dropped.  Partitions
+    are brought in line with storage, and cached file listings of the table are refreshed so
+    replaced batches are read from their new files.
     """
     name = lake.table_name(table)
-    _drop_external(spark, name)
-    parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_cols)})" if partition_cols else ""
-    spark.sql(f"CREATE TABLE {name} ({_ddl(schema_of)}) USING parquet{parts} LOCATION '{lake.path(table)}'")
+    if not _registered_as(spark, name, schema_of, partition_cols, lake.path(table)):
+        _drop_external(spark, name)
+        parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_cols)})" if partition_cols else ""
+        spark.sql(f"CREATE TABLE {name} ({_ddl(schema_of)}) USING parquet{parts} LOCATION '{lake.path(table)}'")
     if partition_cols:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
     spark.catalog.refreshTable(name)
     spark.catalog.refreshByPath(lake.path(table))
     return name
@@ -187,6 +214,36 @@ def save_whole(spark: SparkSession, lake: Lake, table: str, df: DataFrame) -> Da
     return spark.table(register_table(spark, lake, table, df))
 
 
+def save_version(spark: SparkSession, lake: Lake, table: str, rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """Replace ``table`` with ``rows``, which may be derived from the table itself.
+
+    They are written beside the version in use, together with ``merged``, the batch dates they
+    hold.  Then the catalog is pointed to them in one step: a reader sees the old or the new
+    version, and a run that fails leaves the old one.  Earlier versions stay on storage.
+    """
+    version = f"{lake.path(table)}/{time.strftime('%Y%m%d-%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    merged.write.parquet(f"{version}/{MERGED_BATCHES}")
+    rows.write.option("compression", PARQUET_CODEC).parquet(f"{version}/{VERSION_ROWS}")
+    lake.written.add(table)
+    name, location = lake.table_name(table), f"{version}/{VERSION_ROWS}"
+    if table_location(spark, name) and spark.table(name).columns == rows.columns:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    else:
+        _drop_external(spark, name)
+        spark.sql(f"CREATE TABLE {name} ({_ddl(rows)}) USING parquet LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def merged_batches(spark: SparkSession, lake: Lake, table: str) -> list[str]:
+    """The batch dates that the current version of ``table`` holds, in order; none for a table
+    that :func:`save_version` has not written."""
+    version, _, rows = (table_location(spark, lake.table_name(table)) or "").rpartition("/")
+    if rows != VERSION_ROWS:
+        return []
+    return sorted(r[0] for r in spark.read.schema(f"{BATCH} string").parquet(f"{version}/{MERGED_BATCHES}").collect())
+
+
 def read_or_empty(
     spark: SparkSession, path: str, schema, partition_cols: tuple[str, ...] = ()
 ) -> DataFrame:

@@ -4,7 +4,7 @@ Two entry points produce the same rows:
 
 * :func:`read_landing_csv` reads CSV files from storage with Spark's CSV source.
 * :func:`parse_landing_bodies` parses file *contents* held in a column - a table of
-  uploads, or a stream of whole-text files - with ``split`` + ``from_csv``, so each
+  uploads - with ``split`` + ``from_csv``, so each
   file's lines are parsed inside the task that holds the file.
 
 Rules: the first line is the header and is skipped, never matched; every later non-blank
@@ -15,6 +15,8 @@ quoted field is one quote; values are kept verbatim.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +44,9 @@ def resolve_dataset(file_name: str) -> str:
     return name
 
 
-def read_landing_csv(spark: SparkSession, path: str, dataset: str, strict_header: bool = False) -> DataFrame:
+def read_landing_csv(
+    spark: SparkSession, path: str | list[str], dataset: str, strict_header: bool = False
+) -> DataFrame:
     """Read landing CSV files under the all-text schema of ``dataset`` (never inferred).
 
     ``strict_header=True`` checks header names instead of binding by position.
@@ -53,6 +57,7 @@ def read_landing_csv(spark: SparkSession, path: str, dataset: str, strict_header
         header=True,
         encoding="UTF-8",
         enforceSchema=not strict_header,
+        recursiveFileLookup=True,
         **CSV_OPTIONS,
     )
 
@@ -119,19 +124,17 @@ def land_uploads(files: DataFrame, dataset: str) -> DataFrame:
     return parse_landing_bodies(latest_upload_per_batch(files, dataset), dataset)
 
 
-def whole_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files under ``path`` as (object_key, arrived_at, file_id, body) rows, the
-    shape :func:`land_uploads` takes; ``arrived_at`` is the file's modification time."""
-    files = (
-        spark.read.format("text")
-        .option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
-        .load(path)
-    )
-    return files.select(
-        F.col("_metadata.file_path").alias("object_key"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
-        F.col("value").alias("body"),
-    )
+def read_landing_files(files: DataFrame, dataset: str) -> DataFrame:
+    """Raw rows of the CSV files that ``object_key`` names, plus ``fecha_rutina``, the day of
+    their modification time.
+
+    Only the names pass through the driver.  Storage deals the contents out in splits, so that
+    a file may be longer than one task can hold.
+    """
+    spark = files.sparkSession
+    # Characters that have a meaning in path patterns stand for themselves here.
+    paths = [re.sub(r"([\[\]{}*?\\])", r"\\\1", r[0]) for r in files.select("object_key").collect()]
+    if not paths:
+        return spark.createDataFrame([], raw_schema(dataset)).withColumn(BATCH, F.lit(None).cast("string"))
+    day = F.date_format("_metadata.file_modification_time", "yyyy-MM-dd").alias(BATCH)
+    return read_landing_csv(spark, paths, dataset).select(*columns_of(dataset), day)

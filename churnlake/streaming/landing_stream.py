@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from churnlake.tables import BATCH, LANDING_FILES, TRANSACTIONS
 from churnlake.operators.conform import conform
 from churnlake.sources.lake import Lake, clear_batches, register_table, write_batches
-from churnlake.sources.landing import emptied_batches, latest_upload_per_batch, parse_landing_bodies
+from churnlake.sources.landing import emptied_batches, latest_upload_per_batch, parse_landing_bodies, read_landing_files
 from churnlake.streaming.common import read_epochs, run_to_completion, table_stream, write_epoch
 
 RAW_PREFIX = "rdv_"
@@ -45,7 +45,8 @@ def landing_handler(spark: SparkSession, lake: Lake, dataset: str):
             .where(F.col("prev").isNull() | (F.struct("arrived_at", "file_id") > F.col("prev")))
             .drop("prev")
         )
-        raw = parse_landing_bodies(latest, dataset)
+        read_rows = parse_landing_bodies if "body" in latest.columns else read_landing_files
+        raw = read_rows(latest, dataset)
         emptied = emptied_batches(latest, raw)
         write_batches(raw, lake.path(raw_table))
         clear_batches(spark, lake.path(raw_table), raw.schema, emptied)
@@ -60,32 +61,32 @@ def landing_handler(spark: SparkSession, lake: Lake, dataset: str):
 
 
 def landing_file_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
-    """New ``.csv`` files under ``landing`` (any depth) as a stream of whole-text uploads:
-    object_key (the file path), arrived_at (its modification time), file_id and body.
+    """New ``.csv`` files under ``landing`` (any depth) as a stream of uploads: object_key (the
+    file path), arrived_at (its modification time) and file_id.
 
-    Each re-upload should land in a new folder (for example
-    ``fecha_rutina=<date>/<drop>/name.csv``), since a file stream never re-reads a path.
+    The stream carries no contents.  Each trigger reads the files it lands with the CSV source,
+    which splits a long file over many tasks.  Each re-upload should land in a new folder (for
+    example ``fecha_rutina=<date>/<drop>/name.csv``), since a file stream never re-reads a path.
     """
     reader = (
-        spark.readStream.format("text")
-        .option("wholetext", True)
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv")
     )
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    files = reader.load(landing)
-    return files.select(
-        F.col("_metadata.file_path").alias("object_key"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
-        F.col("value").alias("body"),
+    return reader.load(landing).select(
+        F.col("path").alias("object_key"), F.col("modificationTime").alias("arrived_at"), F.xxhash64("path").alias("file_id")
     )
 
 
 def land_stream(spark: SparkSession, uploads: DataFrame, lake: Lake, dataset: str = TRANSACTIONS) -> DataFrame:
-    """Run the landing stream over ``uploads`` (a streaming DataFrame of object_key,
-    arrived_at, file_id, body) until it has caught up; return the typed table."""
+    """Run the landing stream over ``uploads`` until it has caught up; return the typed table.
+
+    ``uploads`` is a streaming DataFrame of object_key, arrived_at and file_id.  Its contents
+    come from the column ``body`` or, without that column, from the file that object_key names.
+    """
     run_to_completion(uploads, landing_handler(spark, lake, dataset), lake.checkpoint(f"landing_{dataset}"))
     return spark.table(lake.table_name(f"{TYPED_PREFIX}{dataset}"))
 

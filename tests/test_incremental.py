@@ -2,9 +2,12 @@
 
 from pyspark.sql import functions as F
 
+from churnlake import DEFAULT_AS_OF
 from churnlake.tables import CUSTOMERS
+from churnlake.operators import master
 from churnlake.operators.conform import conform_customers
 from churnlake.operators.master import apply_history_delta, current_master, customer_versions, merge_master_delta
+from churnlake.plans.master_data import customer_history, customer_master_upsert
 from churnlake.plans.star import build_channels, build_calendar, build_types
 from churnlake.plans.inputs import SourceTables
 from churnlake.sources.lake import Lake
@@ -36,6 +39,41 @@ def test_history_delta_equals_full_history(spark, sf001):
     assert open_versions.count() == 0
 
 
+def deliver(spark, sf001, folder, condition):
+    """Add the master deliveries that meet ``condition`` to the raw table in ``folder``."""
+    read_source(spark, sf001, CUSTOMERS).where(condition).write.mode("append").parquet(f"{folder}/{CUSTOMERS}.parquet")
+
+
+def test_master_and_history_read_only_new_deliveries(spark, sf001, tmp_path, monkeypatch):
+    lake = Lake.for_session(spark)
+    folder = str(tmp_path)
+    deliver(spark, sf001, folder, "fecha_rutina < '2024-01-01' AND fecha_rutina != '2023-02-01'")
+    first = customer_master_upsert(spark, folder, lake=lake)
+    customer_history(spark, folder, lake=lake)
+    before = first.collect()
+    deliver(spark, sf001, folder, "fecha_rutina >= '2024-01-01'")
+    with monkeypatch.context() as patch:
+        # Neither may start again from all deliveries.
+        patch.setattr(master, "current_master", None)
+        patch.setattr(master, "customer_versions", None)
+        grown = customer_master_upsert(spark, folder, lake=lake)
+        versions = customer_history(spark, folder, lake=lake)
+    typed = conform_customers(spark.read.parquet(f"{folder}/{CUSTOMERS}.parquet"))
+    assert rows(grown, grown.columns) == rows(current_master(typed, DEFAULT_AS_OF), grown.columns)
+    assert rows(versions, versions.columns) == rows(customer_versions(typed), versions.columns)
+    # Whoever still reads the version before is not disturbed.
+    assert sorted(first.collect(), key=repr) == sorted(before, key=repr)
+
+    deliver(spark, sf001, folder, "fecha_rutina = '2023-02-01'")
+    typed = conform_customers(read_source(spark, sf001, CUSTOMERS))
+    late = customer_master_upsert(spark, folder, lake=lake)
+    assert rows(late, late.columns) == rows(current_master(typed, DEFAULT_AS_OF), late.columns)
+    versions = customer_history(spark, folder, lake=lake)
+    assert rows(versions, versions.columns) == rows(customer_versions(typed), versions.columns)
+    earlier = customer_master_upsert(spark, folder, "2023-06-30", lake)
+    assert rows(earlier, earlier.columns) == rows(current_master(typed, "2023-06-30"), earlier.columns)
+
+
 def test_dimensions_are_append_only_with_stable_keys(spark, sf001):
     lake = Lake.for_session(spark)
     early = SourceTables(spark, sf001, "2023-06-30")

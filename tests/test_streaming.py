@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
@@ -11,12 +12,12 @@ from churnlake.operators.master import current_master
 from churnlake.plans.inputs import SourceTables
 from churnlake.sources.arrivals import arrival_manifest
 from churnlake.sources.lake import Lake
-from churnlake.sources.landing import land_uploads
+from churnlake.sources.landing import land_uploads, read_landing_files
 from churnlake.sources.raw import read_source
 from churnlake.streaming.arrivals_stream import manifest_stream
 from churnlake.streaming.batch_totals import totals_stream
 from churnlake.streaming.common import folder_stream
-from churnlake.streaming.landing_stream import land_stream
+from churnlake.streaming.landing_stream import land_stream, landing_file_stream
 from churnlake.streaming.watch import watch_stream
 
 
@@ -120,10 +121,6 @@ def test_watch_over_several_triggers_raises_each_alert_once(spark, sf001):
 
 
 def test_landing_stream_from_csv_files_on_storage(spark, sf001):
-    from datetime import datetime, timezone
-
-    from churnlake.streaming.landing_stream import landing_file_stream
-
     files = read_source(spark, sf001, LANDING_FILES).where(F.col("object_key").contains(TRANSACTIONS)).collect()
     landing = tempfile.mkdtemp(prefix="run-landing-files-")
     uploads = []
@@ -144,6 +141,37 @@ def test_landing_stream_from_csv_files_on_storage(spark, sf001):
     assert typed.select("fecha_rutina").distinct().count() == len(files)
 
 
+def test_long_landing_files_are_read_by_several_tasks(spark, tmp_path):
+    # Names as uploads have them: a partition folder, a blank and brackets.
+    folder = tmp_path / "fecha_rutina=2024-12-01" / "drop [1]"
+    folder.mkdir(parents=True)
+    lines = [f"C{i},2024-12-01,DEPOSITO,{i}.50,10,WEB" for i in range(20000)]
+    header = "id_cliente,fecha_transaccion,tipo_transaccion,monto,saldo_cuenta,canal"
+    path = folder / f"{TRANSACTIONS}.csv"
+    path.write_text("\n".join([header, *lines]), encoding="utf-8")
+    files = spark.createDataFrame([(f"file:{path}",)], "object_key string")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "128KB")
+    try:
+        raw = read_landing_files(files, TRANSACTIONS)
+        assert raw.rdd.getNumPartitions() > 4
+        assert raw.select("id_cliente").distinct().count() == raw.count() == len(lines)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_an_upload_with_a_header_only_empties_its_day(spark, tmp_path):
+    landing, lake = tmp_path / "landing", Lake.for_session(spark)
+    header = "id_cliente,fecha_transaccion,tipo_transaccion,monto,saldo_cuenta,canal\n"
+    for drop, (body, hour) in enumerate([(header + "C1,2024-12-01,X,1,2,WEB\n", 9), (header, 10)]):
+        path = landing / f"drop-{drop}" / f"{TRANSACTIONS}.csv"
+        path.parent.mkdir(parents=True)
+        path.write_text(body, encoding="utf-8")
+        arrived = datetime(2024, 12, 1, hour, tzinfo=timezone.utc).timestamp()
+        os.utime(path, (arrived, arrived))
+        typed = land_stream(spark, landing_file_stream(spark, str(landing)), lake)
+        assert typed.count() == 1 - drop
+
+
 def test_watch_resumes_after_a_stop(spark, sf001):
     raw = read_source(spark, sf001, TRANSACTIONS)
     customers = current_master(conform_customers(read_source(spark, sf001, CUSTOMERS)))
