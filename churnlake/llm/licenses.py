@@ -1,12 +1,13 @@
-"""Licence scans: lines and whole texts compared with licence templates.
+"""Licence scans: lines, paragraphs and whole texts compared with licence templates.
 
 Text is lower-cased and every run of other characters than letters and digits becomes one
-space.  Each line, and each text of several lines as a whole, is compared with the templates
-by the Dice coefficient of their sets of word bigrams.  A coefficient of at least
+space, so that comment marks and line ends inside a notice don't count.  Lines without letters
+and digits separate paragraphs.  Each line, each paragraph of several lines, and each text of
+several lines as a whole, is compared with the templates by the Dice coefficient of their sets of word bigrams.  A coefficient of at least
 ``LEAST_SIMILARITY`` needs bigram sets of similar size, so a template only meets texts whose
 word count lies within its bounds, which an equality join on the word count finds.
 
-Each line or text gets its most similar licence; between equals the id that sorts last.
+Each of them gets its most similar licence; between equals the id that sorts last.
 Null texts and lines of fewer than two words match nothing.  Equal lines at the same place of
 rows that repeat an id are reported once.
 """
@@ -24,7 +25,8 @@ from churnlake.llm.tables import read_documents
 
 LEAST_SIMILARITY = 0.8
 
-# Short licence notices and permission texts, by SPDX identifier.
+# Licence notices, and paragraphs that licence texts consist of or can be told by, by SPDX
+# identifier.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
@@ -61,18 +63,75 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    (
+        "MIT",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of"
+        " the Software.",
+    ),
+    (
+        "MIT",
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO"
+        " THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE"
+        " AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF"
+        " CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS"
+        " IN THE SOFTWARE.",
+    ),
+    (
+        "ISC",
+        "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL"
+        " IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,"
+        " INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER"
+        " IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR"
+        " PERFORMANCE OF THIS SOFTWARE.",
+    ),
+    (
+        "BSD-2-Clause",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following"
+        " disclaimer in the documentation and/or other materials provided with the distribution.",
+    ),
+    (
+        "BSD-3-Clause",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
+        " products derived from this software without specific prior written permission.",
+    ),
+    (
+        "Apache-2.0",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on"
+        " an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the"
+        " specific language governing permissions and limitations under the License.",
+    ),
+    (
+        "Apache-2.0",
+        "Grant of Copyright License. Subject to the terms and conditions of this License, each Contributor hereby grants to"
+        " You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce,"
+        " prepare Derivative Works of, publicly display, publicly perform, sublicense, and distribute the Work and such"
+        " Derivative Works in Source or Object form.",
+    ),
+    (
+        "GPL-2.0-or-later",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public"
+        " License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any"
+        " later version.",
+    ),
+    (
+        "GPL-3.0-or-later",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public"
+        " License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any"
+        " later version.",
+    ),
+    ("GPL-3.0-only", "The GNU General Public License is a free, copyleft license for software and other kinds of works."),
 )
 
 
-def template_rows(templates: tuple[tuple[str, str], ...] = TEMPLATES) -> list[tuple[int, str, list[str]]]:
-    """Each template once for every word count that it can be similar to."""
+def template_rows(templates: tuple[tuple[str, str], ...] = TEMPLATES) -> list[tuple[int, int, str, list[str]]]:
+    """Each template with the least and the largest word count that it can be similar to."""
     rows = []
     for licence, text in templates:
         words = re.sub(r"[\W_]+", " ", text.lower()).split()
         bigrams = sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})
         fewest = math.ceil(len(bigrams) * LEAST_SIMILARITY / (2 - LEAST_SIMILARITY))
         most = math.floor((len(words) - 1) * (2 - LEAST_SIMILARITY) / LEAST_SIMILARITY)
-        rows += [(count + 1, licence, bigrams) for count in range(max(1, fewest), most + 1)]
+        rows.append((max(1, fewest) + 1, most + 1, licence, bigrams))
     return rows
 
 
@@ -83,35 +142,51 @@ def bigrams_of(words: Column) -> Column:
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """``doc_id, line, license, similarity``: one row per line that is a licence; line 0 stands
-    for the whole text."""
+    """``doc_id, line, paragraph, license, similarity``: one row per line, paragraph or text that
+    is a licence.  Both are counted from 1; a line has paragraph 0, a paragraph line 0, and the
+    whole text has 0 in both."""
     rows = template_rows()
-    fields = "array<struct<n_words:int,license:string,template:array<string>>>"
-    named = [{"n_words": count, "license": licence, "template": bigrams} for count, licence, bigrams in rows]
-    listed = F.from_json(F.lit(json.dumps(named)), fields)
-    # A fixed list of a few hundred rows.
-    templates = F.broadcast(docs.sparkSession.range(1).select(F.inline(listed)))
-    most_words = max(count for count, _, _ in rows)
+    fields = "array<struct<fewest:int,most:int,license:string,template:array<string>>>"
+    names = ("fewest", "most", "license", "template")
+    listed = F.from_json(F.lit(json.dumps([dict(zip(names, row, strict=True)) for row in rows])), fields)
+    # A fixed list: each template once for every word count within its bounds.
+    bounds = docs.sparkSession.range(1).select(F.inline(listed))
+    templates = F.broadcast(bounds.select("license", "template", F.explode(F.sequence("fewest", "most")).alias("n_words")))
+    most_words = max(most for _, most, _, _ in rows)
     lines = F.split("text", "\n")
-    parts = F.when(F.size(lines) > 1, F.concat(F.array("text"), lines)).otherwise(F.concat(F.array(F.lit("")), lines))
+    paragraphs = F.split("text", r"\n[^\p{L}\p{N}\n]*\n")
+    nothing = F.array().cast("array<string>")
+    parts = F.concat(
+        F.array(F.when(F.size(lines) > 1, F.col("text")).otherwise("")),
+        lines,
+        F.when(F.size(paragraphs) > 1, paragraphs).otherwise(nothing),
+    )
+    of_lines = F.col("place") <= F.col("n_lines")
+    several_lines = F.btrim("part", F.lit(" \t\r\n")).contains("\n")
     plain = F.trim(F.regexp_replace(F.lower("part"), r"[^\p{L}\p{N}]+", " "))
     words = (
         docs.where(F.col("text").isNotNull())
-        .select("doc_id", F.posexplode(parts).alias("line", "part"))
-        .select("doc_id", "line", F.split(plain, " ").alias("words"))
+        .select("doc_id", F.size(lines).alias("n_lines"), F.posexplode(parts).alias("place", "part"))
+        .where(of_lines | several_lines)
+        .select(
+            "doc_id",
+            F.when(of_lines, F.col("place")).otherwise(0).alias("line"),
+            F.when(of_lines, 0).otherwise(F.col("place") - F.col("n_lines")).alias("paragraph"),
+            F.split(plain, " ").alias("words"),
+        )
         .withColumn("n_words", F.size("words"))
         .where(F.col("n_words").between(2, most_words))
-        .select("doc_id", "line", "n_words", bigrams_of(F.col("words")).alias("bigrams"))
+        .select("doc_id", "line", "paragraph", "n_words", bigrams_of(F.col("words")).alias("bigrams"))
     )
     shared = F.size(F.array_intersect("bigrams", "template"))
     similarity = 2 * shared / (F.size("bigrams") + F.size("template"))
     return (
         words.join(templates, "n_words")
-        .select("doc_id", "line", F.struct(similarity.alias("similarity"), "license").alias("found"))
+        .select("doc_id", "line", "paragraph", F.struct(similarity.alias("similarity"), "license").alias("found"))
         .where(F.col("found.similarity") >= LEAST_SIMILARITY)
-        .groupBy("doc_id", "line")
+        .groupBy("doc_id", "line", "paragraph")
         .agg(F.max("found").alias("found"))
-        .select("doc_id", "line", "found.license", "found.similarity")
+        .select("doc_id", "line", "paragraph", "found.license", "found.similarity")
     )
 
 

@@ -1,5 +1,6 @@
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -69,6 +70,34 @@ def test_licenses_are_found_without_python(spark):
     assert not re.search("EvalPython|InArrow|InPandas", plan_text(found))
 
 
+def test_wrapped_license_texts_are_found_as_paragraphs(spark):
+    long = [(name, text) for name, text in TEMPLATES if len(text) > 120]
+    texts = []
+    for mark, end in (("", "\n"), ("# ", "\n"), (" * ", "\r\n")):
+        for _, text in long:
+            lines = [" ".join(words(5, 12)), "", *textwrap.wrap(text, 60), "", "", " ".join(words(6, 12))]
+            texts.append(end.join(mark + line for line in lines))
+    found = scan_licenses(documents(spark, texts)).where("paragraph > 0").collect()
+    got = {(r["doc_id"], r["paragraph"], r["license"]) for r in found}
+    assert got == {(i, 2, long[i % len(long)][0]) for i in range(len(texts))}
+
+
+def test_similarity_of_licenses_equals_brute_force(spark):
+    def bigrams(text):
+        found = re.sub(r"[\W_]+", " ", text.lower()).split()
+        return set(zip(found, found[1:], strict=False))
+
+    texts = [" ".join(w for i, w in enumerate(text.split()) if i % step) for _, text in TEMPLATES for step in (7, 13, 29)]
+    want = {}
+    for i, text in enumerate(texts):
+        own = bigrams(text)
+        best = max((2 * len(own & bigrams(t)) / (len(own) + len(bigrams(t))), name) for name, t in TEMPLATES)
+        if best[0] >= 0.8:
+            want[i] = best
+    assert {r["doc_id"]: (r["similarity"], r["license"]) for r in scan_licenses(documents(spark, texts)).collect()} == want
+    assert scan_licenses(spark.createDataFrame([], DOCUMENT)).count() == 0
+
+
 def test_tiles_cover_reordered_passages():
     item = np.arange(1, 41, dtype=np.uint64)
     noise = np.arange(1000, 1100, dtype=np.uint64)
