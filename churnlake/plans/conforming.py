@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from churnlake.tables import BATCH, CUSTOMERS, LEGACY_TRANSACTIONS, MONEY_TOTAL, TRANSACTIONS
-from churnlake.operators.conform import conform, conform_transactions, select_batch
+from churnlake.operators.conform import conform, select_batch
 from churnlake.sources.lake import Lake, clear_batches, register_source, register_table, write_lake_batches
 from churnlake.sources.raw import read_source, read_table
 
@@ -126,15 +126,25 @@ def conform_legacy_batches(spark: SparkSession, folder: str, lake: Lake | None =
     return table
 
 
-def batch_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per movement batch: rows of the whole raw table, of the batch, typed rows, and typed
-    rows without a date or an amount - what the typing job reports for each run."""
+def batch_stage_counts(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+    """Type every movement batch, and report per batch the rows of the whole raw table, of the
+    batch, and of what was written, with those that lack a date or an amount.
+
+    The last three are counted in the written table, so rows lost on the way show as a
+    difference to ``filas_lote``.
+    """
     raw = read_source(spark, folder, TRANSACTIONS)
-    total = raw.count()
-    return conform_transactions(raw).groupBy(BATCH).agg(
-        F.lit(total).cast("long").alias("filas_tabla"),
-        F.count(F.lit(1)).alias("filas_lote"),
+    written, counts = raw_to_typed(spark, raw, TRANSACTIONS, lake or Lake.for_session(spark))
+    delivered = raw.groupBy(BATCH).agg(F.count(F.lit(1)).alias("filas_lote"))
+    typed = written.groupBy(BATCH).agg(
         F.count(F.lit(1)).alias("filas_tipadas"),
         F.count_if(F.col("fecha_transaccion").isNull()).alias("sin_fecha"),
         F.count_if(F.col("monto").isNull()).alias("sin_monto"),
     )
+    stages = ["filas_lote", "filas_tipadas", "sin_fecha", "sin_monto"]
+    both = delivered.unionByName(typed, allowMissingColumns=True).groupBy(BATCH).agg(
+        F.lit(counts["filas_tabla"]).cast("long").alias("filas_tabla"),
+        *(F.coalesce(F.sum(stage), F.lit(0)).cast("long").alias(stage) for stage in stages),
+    )
+    # A lake may hold batches that were not delivered this time.
+    return both.where("filas_lote > 0")

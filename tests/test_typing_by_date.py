@@ -1,6 +1,8 @@
 import duckdb
 import pytest
 
+from churnlake.operators.conform import conform
+from churnlake.plans import conforming
 from churnlake.plans.conforming import raw_tables_to_typed, type_run_date
 from churnlake.plans.data_quality import partition_stats
 from churnlake.sources.lake import Lake, fresh_run_root
@@ -41,3 +43,16 @@ def test_each_batch_has_statistics_in_the_catalog(spark):
     told = spark.sql(f"DESCRIBE EXTENDED medidas.rdv_clientes_transacciones PARTITION (fecha_rutina = '{day}')").collect()
     told = next(r["data_type"] for r in told if r["col_name"] == "Partition Statistics")
     assert told == f"{stats[day]['bytes']} bytes, {stats[day]['filas']} rows"
+
+
+def test_stage_counts_show_rows_lost_in_typing(spark, sf001, monkeypatch):
+    def lossy(raw, dataset):
+        return conform(raw, dataset).where("monto IS NOT NULL")
+
+    whole = {r["fecha_rutina"]: r for r in conforming.batch_stage_counts(spark, sf001).collect()}
+    assert all(r["filas_tipadas"] == r["filas_lote"] for r in whole.values())
+    monkeypatch.setattr(conforming, "conform", lossy)
+    for r in conforming.batch_stage_counts(spark, sf001).collect():
+        before = whole[r["fecha_rutina"]]
+        assert r["filas_lote"] == before["filas_lote"]
+        assert r["filas_tipadas"] == before["filas_tipadas"] - before["sin_monto"]
