@@ -124,21 +124,22 @@ TEMPLATES = (
 
 
 def template_rows(templates: tuple[tuple[str, str], ...] = TEMPLATES) -> list[tuple[int, int, str, list[str]]]:
-    """Each template with the least and the largest word count that it can be similar to."""
+    """The words of each template, with the least and the largest word count that it can be
+    similar to."""
     rows = []
     for licence, text in templates:
         words = re.sub(r"[\W_]+", " ", text.lower()).split()
-        bigrams = sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})
+        bigrams = set(zip(words, words[1:], strict=False))
         fewest = math.ceil(len(bigrams) * LEAST_SIMILARITY / (2 - LEAST_SIMILARITY))
         most = math.floor((len(words) - 1) * (2 - LEAST_SIMILARITY) / LEAST_SIMILARITY)
-        rows.append((max(1, fewest) + 1, most + 1, licence, bigrams))
+        rows.append((max(1, fewest) + 1, most + 1, licence, words))
     return rows
 
 
 def bigrams_of(words: Column) -> Column:
-    """Distinct pairs of neighbouring words."""
+    """Distinct pairs of neighbouring words as 64-bit hashes, which compare faster than text."""
     first, second = F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1)
-    return F.array_distinct(F.zip_with(first, second, lambda a, b: F.concat(a, F.lit(" "), b)))
+    return F.array_distinct(F.zip_with(first, second, lambda a, b: F.xxhash64(a, b)))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -146,12 +147,13 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     is a licence.  Both are counted from 1; a line has paragraph 0, a paragraph line 0, and the
     whole text has 0 in both."""
     rows = template_rows()
-    fields = "array<struct<fewest:int,most:int,license:string,template:array<string>>>"
-    names = ("fewest", "most", "license", "template")
+    fields = "array<struct<fewest:int,most:int,license:string,words:array<string>>>"
+    names = ("fewest", "most", "license", "words")
     listed = F.from_json(F.lit(json.dumps([dict(zip(names, row, strict=True)) for row in rows])), fields)
     # A fixed list: each template once for every word count within its bounds.
     bounds = docs.sparkSession.range(1).select(F.inline(listed))
-    templates = F.broadcast(bounds.select("license", "template", F.explode(F.sequence("fewest", "most")).alias("n_words")))
+    compared = bounds.select("license", "fewest", "most", bigrams_of(F.col("words")).alias("template"))
+    templates = F.broadcast(compared.select("license", "template", F.explode(F.sequence("fewest", "most")).alias("n_words")))
     most_words = max(most for _, most, _, _ in rows)
     lines = F.split("text", "\n")
     paragraphs = F.split("text", r"\n[^\p{L}\p{N}\n]*\n")
