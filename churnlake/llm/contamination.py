@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.llm.tables import read_documents
-from churnlake.llm.words import matched_hashes, run_hashes, text_bytes
+from churnlake.llm.words import MULTIPLIER, matched_hashes, run_hashes, text_bytes
 from churnlake.sources.raw import read_source
 
 WORDS = re.compile(r"[^\W_]+")
@@ -35,6 +35,8 @@ LEAST_RUN = 5
 LEAST_COVERAGE = 0.8
 BLOCK_WORDS = 2_000_000
 FILTER_BITS = 22
+# MULTIPLIER times this is 1 modulo 2 ** 64.
+INVERSE = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
 
 
 class ItemBlock:
@@ -75,12 +77,46 @@ class ItemBlock:
             yield from places[np.isin(hashes, run_hashes(text, length))]
 
 
-def free_runs(words: np.ndarray, marked: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the runs of ``length`` words that touch no mark."""
-    hashes = run_hashes(words, length)
-    taken = np.concatenate([[0], np.cumsum(marked)])
-    places = np.flatnonzero(taken[length:] == taken[: len(hashes)]) if len(hashes) else np.empty(0, np.int64)
-    return hashes[places], places
+class FreeRuns:
+    """Runs of any length in a word sequence that touch no marked word.
+
+    Sums of the words times rising powers give the hash of each run in one subtraction, so that
+    every length costs one pass.
+    """
+
+    def __init__(self, words: np.ndarray):
+        self.words, self.marked = words, np.zeros(len(words), bool)
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers(MULTIPLIER, len(words)))])
+        self.scale = powers(INVERSE, len(words))
+
+    def of_length(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes and places of the free runs of ``length`` words."""
+        taken = np.concatenate([[0], np.cumsum(self.marked)])
+        places = np.flatnonzero(taken[length:] == taken[: len(taken) - length])
+        return (self.sums[places + length] - self.sums[places]) * self.scale[places], places
+
+    def is_free(self, place: int, length: int) -> bool:
+        """Whether a run touches no mark.  Marks are never shorter than the runs asked for, so
+        its ends tell."""
+        return not (self.marked[place] or self.marked[place + length - 1])
+
+
+def powers(base: np.uint64, count: int) -> np.ndarray:
+    """``base`` to the power of 0, 1, ... modulo 2 ** 64."""
+    return np.cumprod(np.r_[np.uint64(1), np.full(count, base)])[:count]
+
+
+def longest_common(item: FreeRuns, text: FreeRuns, most: int) -> int:
+    """Length of the longest free run that both have, at most ``most``; 0 if under ``LEAST_RUN``.
+    Whoever shares a run shares its parts, so halving finds it."""
+    least, most = LEAST_RUN - 1, min(most, len(item.words), len(text.words))
+    while least < most:
+        length = (least + most + 1) // 2
+        if np.isin(item.of_length(length)[0], text.of_length(length)[0]).any():
+            least = length
+        else:
+            most = length - 1
+    return least if least >= LEAST_RUN else 0
 
 
 def shared_stretches(item: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, int]:
@@ -93,26 +129,39 @@ def shared_stretches(item: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, in
     return np.concatenate(stretches), int((bounds[:, 1] - bounds[:, 0]).max())
 
 
-def tile_coverage(item: np.ndarray, text: np.ndarray) -> float:
-    """Share of the item's words in tiles that the text has too."""
-    text, longest = shared_stretches(item, text)
-    in_item, in_text = np.zeros(len(item), bool), np.zeros(len(text), bool)
-    length = min(len(item), longest)
-    while length >= LEAST_RUN:
-        hashes, places = free_runs(item, in_item, length)
-        text_hashes, text_places = free_runs(text, in_text, length)
-        order = np.argsort(text_hashes, kind="stable")
-        low = np.searchsorted(text_hashes[order], hashes, "left")
-        high = np.searchsorted(text_hashes[order], hashes, "right")
-        for place, a, b in zip(places, low, high, strict=True):
-            for other in text_places[order[a:b]]:
-                free = not in_item[place : place + length].any() and not in_text[other : other + length].any()
-                if free and np.array_equal(item[place : place + length], text[other : other + length]):
-                    in_item[place : place + length] = True
-                    in_text[other : other + length] = True
-                    break
+def mark_common(item: FreeRuns, text: FreeRuns, length: int) -> None:
+    """Mark the common runs of ``length`` words, each place once, in the order of the item."""
+    hashes, places = item.of_length(length)
+    text_hashes, text_places = text.of_length(length)
+    order = np.argsort(text_hashes, kind="stable")
+    low = np.searchsorted(text_hashes[order], hashes, "left")
+    high = np.searchsorted(text_hashes[order], hashes, "right")
+    # The first place of each hash that may still be free: marks stay.
+    first: dict[int, int] = {}
+    for i in np.flatnonzero(low < high):
+        place, start = places[i], int(low[i])
+        if not item.is_free(place, length):
+            continue
+        at = first.get(start, start)
+        while at < high[i] and not text.is_free(text_places[order[at]], length):
+            at += 1
+        first[start] = at
+        for other in text_places[order[at : high[i]]]:
+            same = np.array_equal(item.words[place : place + length], text.words[other : other + length])
+            if same and text.is_free(other, length):
+                item.marked[place : place + length] = True
+                text.marked[other : other + length] = True
+                break
+
+
+def tile_coverage(words: np.ndarray, text: np.ndarray) -> float:
+    """Share of an item's words in tiles that the text has too."""
+    stretches, length = shared_stretches(words, text)
+    item, rest = FreeRuns(words), FreeRuns(stretches)
+    while length := longest_common(item, rest, length):
+        mark_common(item, rest, length)
         length -= 1
-    return float(in_item.mean())
+    return float(item.marked.mean())
 
 
 def leaked_items(text: np.ndarray, block: ItemBlock) -> list[tuple[int, float]]:

@@ -1,6 +1,7 @@
 import random
 import re
 import textwrap
+import time
 
 import numpy as np
 import pytest
@@ -106,6 +107,35 @@ def test_tiles_cover_reordered_passages():
     assert tile_coverage(np.r_[item[:10], item[:10]], np.r_[item[:10], noise]) == 0.5
 
 
+def plain_tiling(item, text):
+    """Mark the longest free common run, first in the item and then in the text, until none of
+    five words is left."""
+    in_item, in_text = [False] * len(item), [False] * len(text)
+    for length in range(len(item), 4, -1):
+        for i in range(len(item) - length + 1):
+            for j in range(len(text) - length + 1):
+                free = not any(in_item[i : i + length]) and not any(in_text[j : j + length])
+                if free and item[i : i + length] == text[j : j + length]:
+                    in_item[i : i + length] = in_text[j : j + length] = [True] * length
+    return sum(in_item) / len(item)
+
+
+def test_tiling_equals_a_plain_one():
+    draw = np.random.default_rng(3)
+    for _ in range(60):
+        item, text = (draw.integers(1, 4, size).astype(np.uint64) for size in draw.integers(10, 45, 2))
+        text = np.r_[text, item[: len(item) // 2], item[len(item) // 3 :]]
+        assert tile_coverage(item, text) == plain_tiling(item.tolist(), text.tolist())
+
+
+def test_tiling_of_long_items_takes_no_longer_than_reading_them():
+    item = np.random.default_rng(4).integers(1, 1 << 60, 10_000).astype(np.uint64)
+    start = time.process_time()
+    assert tile_coverage(item, np.r_[item[5_000:], np.uint64(7), item[:5_000]]) == 1
+    assert tile_coverage(np.tile(item[:10], 1_000), np.tile(item[:10], 2_000)) == 1
+    assert time.process_time() - start < 2
+
+
 def test_leaks(spark):
     items = [" ".join(words(i, 24)) for i in range(4)]
     parts = items[1].split()
