@@ -6,7 +6,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlake.plans import conforming, daily, data_quality, forecast, ingest, landing, lifecycle, master_data, reporting, star, survival, trends
+from churnlake.plans import (
+    conforming,
+    daily,
+    data_quality,
+    forecast,
+    groups,
+    identity,
+    ingest,
+    landing,
+    lifecycle,
+    master_data,
+    reporting,
+    star,
+    survival,
+    trends,
+)
 from churnlake.streaming import arrivals_stream, batch_totals, landing_stream, watch
 
 Query = Callable[..., DataFrame]
@@ -67,6 +82,10 @@ JOBS: dict[str, Query] = {
     "batch_reconciliation": star.batch_reconciliation,
     "customer_master_upsert": master_data.customer_master_upsert,
     "customer_history": master_data.customer_history,
+    "movements_with_past_segment": master_data.movements_with_past_segment,
+    "unify_customer_ids": identity.unify_customer_ids,
+    "behaviour_groups": groups.behaviour_groups,
+    "batch_alerts": data_quality.batch_alerts,
     "master_conflicts": master_data.master_conflicts,
     "normalize_customer_text": master_data.normalize_customer_text,
     "validate_customers": master_data.validate_customers,

@@ -7,11 +7,12 @@ before the shuffle and a customer with many deliveries never lands whole in one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlake.tables import BATCH, CUSTOMER_COLUMNS
 from churnlake.functions import blank_to_null
+from churnlake.operators.heavy_keys import heavy_keys, join_heavy_apart
 
 # Master values in tie-break order: within one batch the greatest tuple wins
 # (NULL lowest, text by code point).
@@ -148,6 +149,24 @@ def customer_versions_from_winners(winners: DataFrame) -> DataFrame:
     )
 
 
+def with_values_of_the_day(movements: DataFrame, versions: DataFrame, values: tuple[str, ...]) -> DataFrame:
+    """Each typed movement with ``values`` and ``valido_desde`` of the customer version that was
+    valid on its date; NULL where there was none.
+
+    Versions are gathered per customer, at most one for each delivery.  So every movement meets
+    one row, and heavy accounts can be joined apart.
+    """
+    known = versions.groupBy("id_cliente").agg(F.collect_list(F.struct("valido_desde", "valido_hasta", *values)).alias("versions"))
+    joined = join_heavy_apart(movements, known, "id_cliente", heavy_keys(movements, "id_cliente"))
+    moved = F.col("fecha_transaccion").cast("string")
+
+    def valid(version: Column) -> Column:
+        return (version["valido_desde"] <= moved) & (version["valido_hasta"].isNull() | (moved < version["valido_hasta"]))
+
+    found = F.get(F.filter("versions", valid), F.lit(0))
+    return joined.select(*movements.columns, *(found[c].alias(c) for c in (*values, "valido_desde")))
+
+
 def master_conflicts(raw: DataFrame) -> DataFrame:
     """(id, batch) pairs delivered as two or more differing rows (exact text, NULL = NULL).
 

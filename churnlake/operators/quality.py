@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.tables import BATCH, CUSTOMER_COLUMNS, TRANSACTION_COLUMNS
-from churnlake.functions import is_blank, parse_date, parse_money, text_date
+from churnlake.functions import day, is_blank, parse_date, parse_money, text_date
 
 # Amount text that parses without surprises: optional currency, optional space, optional
 # minus, digits with optional thousands commas, optional decimals.
@@ -119,3 +119,31 @@ def late_rows(typed: DataFrame, late_days: int = 7) -> DataFrame:
         )
     )
     return per_batch.where(F.col("tardias") > 0)
+
+
+def volume_alerts(typed: DataFrame, as_of: str, days: int) -> DataFrame:
+    """One row per calendar day from the first batch of typed movements to ``as_of``: its rows,
+    those with id and date, their median over the ``days`` days before, and an alert.
+
+    Each day hands its count on to the days that follow, so that no task sorts the calendar.
+    """
+    usable = F.col("id_cliente").isNotNull() & F.col("fecha_transaccion").isNotNull()
+    batches = typed.groupBy(parse_date(BATCH).alias("dia")).agg(F.count("*").alias("filas"), F.count_if(usable).alias("utiles"))
+    batches = batches.where((F.col("dia") <= day(as_of)))
+    calendar = batches.agg(F.min("dia").alias("first")).where("first IS NOT NULL")
+    calendar = calendar.select(F.explode(F.sequence("first", day(as_of))).alias("dia"))
+    none = F.lit(0).cast("long")
+    counts = calendar.join(batches, "dia", "left").select(
+        "dia", F.coalesce("filas", none).alias("filas"), F.coalesce("utiles", none).alias("utiles")
+    )
+    later = F.explode(F.sequence(F.date_add("dia", 1), F.date_add("dia", days)))
+    usual = counts.select(later.alias("dia"), "utiles").groupBy("dia").agg(F.median("utiles").alias("mediana"), F.count("*").alias("known"))
+    usual = usual.where(F.col("known") == days).drop("known")
+    alert = (
+        F.when(F.col("filas") == 0, "falta")
+        .when(F.col("utiles") < F.col("mediana") / 2, "bajo")
+        .when(F.col("utiles") > F.col("mediana") * 2, "alto")
+    )
+    return counts.join(usual, "dia", "left").select(
+        F.col("dia").cast("string").alias(BATCH), "filas", "utiles", "mediana", alert.alias("alerta")
+    )

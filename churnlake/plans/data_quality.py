@@ -27,6 +27,14 @@ def validate_transactions(spark: SparkSession, folder: str, lake: Lake | None =
     return flagged
 
 
+def batch_alerts(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, dias: int = 28) -> DataFrame:
+    """Per calendar day up to ``as_of``, whether its batch of movements is missing (``falta``) or
+    has under half (``bajo``) or over twice (``alto``) the usable rows of the median of the
+    ``dias`` days before.  Batches whose date is no real day are left out."""
+    moves = read_source(spark, folder, TRANSACTIONS).where(F.col(BATCH) <= as_of)
+    return quality.volume_alerts(conform_transactions(moves), as_of, dias)
+
+
 def duplicate_movements(spark: SparkSession, folder: str) -> DataFrame:
     """Raw movements occurring more than once with identical values, and how often."""
     return quality.duplicate_rows(read_source(spark, folder, TRANSACTIONS), TRANSACTION_COLUMNS + (BATCH,))

@@ -31,3 +31,24 @@ FROM (SELECT fecha_rutina, date_diff('day', fecha_transaccion, CAST(fecha_rutina
       FROM typed_tx WHERE fecha_transaccion IS NOT NULL)
 GROUP BY fecha_rutina HAVING count(*) FILTER (WHERE delay >= 7) > 0"""
 )
+
+BATCH_ALERTS_SQL = f"""WITH {typed_ctes()},
+batches AS (
+  SELECT {parse_date_sql('fecha_rutina')} AS d, count(*) AS filas,
+         count(*) FILTER (WHERE id_cliente IS NOT NULL AND fecha_transaccion IS NOT NULL) AS utiles
+  FROM typed_tx GROUP BY 1
+),
+days AS (
+  SELECT CAST(unnest(generate_series(min(d), DATE '2024-12-15', INTERVAL 1 DAY)) AS DATE) AS d FROM batches
+),
+counts AS (
+  SELECT d, coalesce(filas, 0) AS filas, coalesce(utiles, 0) AS utiles FROM days LEFT JOIN batches USING (d)
+),
+usual AS (
+  SELECT *, CASE WHEN row_number() OVER (ORDER BY d) > 28
+                 THEN median(utiles) OVER (ORDER BY d ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) END AS mediana
+  FROM counts
+)
+SELECT CAST(d AS VARCHAR) AS fecha_rutina, filas, utiles, mediana,
+       CASE WHEN filas = 0 THEN 'falta' WHEN utiles < mediana / 2 THEN 'bajo' WHEN utiles > mediana * 2 THEN 'alto' END AS alerta
+FROM usual"""

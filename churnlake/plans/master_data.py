@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake import DEFAULT_AS_OF
-from churnlake.tables import BATCH, CUSTOMERS
+from churnlake.tables import BATCH, CUSTOMERS, TRANSACTIONS
 from churnlake.operators import master, quality
-from churnlake.operators.conform import conform_customers
+from churnlake.operators.conform import conform_customers, conform_transactions
 from churnlake.sources.lake import Lake, merged_batches, save_batches, save_version
 from churnlake.sources.raw import read_source
 
@@ -72,6 +72,16 @@ def customer_history(spark: SparkSession, folder: str, lake: Lake | None = None)
     return _merge_deliveries(spark, lake, HISTORY, typed, master.customer_versions, master.apply_history_delta, False)
 
 
+def movements_with_past_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Every movement with the segment and city that its customer had on that day, so that
+    reports on the past stay the same when customers change."""
+    versions = master.customer_versions(conform_customers(read_source(spark, folder, CUSTOMERS)))
+    moves = conform_transactions(read_source(spark, folder, TRANSACTIONS))
+    found = master.with_values_of_the_day(moves, versions, ("segmento_cliente", "ciudad"))
+    kept = ("id_cliente", "fecha_transaccion", "tipo_transaccion", "canal", "monto")
+    return found.select(*kept, "segmento_cliente", "ciudad", "valido_desde", BATCH)
+
+
 def master_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Ids delivered more than once in the same batch with differing values."""
     return master.master_conflicts(read_source(spark, folder, CUSTOMERS))

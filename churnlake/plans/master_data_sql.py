@@ -29,6 +29,14 @@ SELECT id_cliente, fecha_rutina AS valido_desde,
        nombre_completo, fecha_nacimiento, genero, ciudad, segmento_cliente, fecha_alta_cliente
 FROM opened"""
 
+MOVEMENTS_WITH_PAST_SEGMENT_SQL = f"""WITH {typed_ctes()},
+history AS ({CUSTOMER_HISTORY_SQL})
+SELECT t.id_cliente, t.fecha_transaccion, t.tipo_transaccion, t.canal, t.monto, h.segmento_cliente, h.ciudad,
+       h.valido_desde, t.fecha_rutina
+FROM typed_tx t LEFT JOIN history h
+  ON h.id_cliente = t.id_cliente AND h.valido_desde <= CAST(t.fecha_transaccion AS VARCHAR)
+ AND (h.valido_hasta IS NULL OR CAST(t.fecha_transaccion AS VARCHAR) < h.valido_hasta)"""
+
 MASTER_CONFLICTS_SQL = """SELECT id_cliente, fecha_rutina, sum(n) AS filas, count(*) AS versiones
 FROM (SELECT id_cliente, nombre_completo, fecha_nacimiento, genero, ciudad, segmento_cliente, fecha_alta_cliente,
              fecha_rutina, count(*) AS n

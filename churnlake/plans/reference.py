@@ -15,6 +15,7 @@ SQL_MODULES = (
     "churnlake.plans.conforming_sql",
     "churnlake.plans.master_data_sql",
     "churnlake.plans.data_quality_sql",
+    "churnlake.plans.identity_sql",
     "churnlake.plans.ingest_sql",
     "churnlake.plans.star_sql",
     "churnlake.streaming.batch_totals_sql",

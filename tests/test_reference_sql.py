@@ -34,6 +34,9 @@ ODD_CORE = [
     "duplicate_movements",
     "orphan_movements",
     "monthly_returns",
+    "batch_alerts",
+    "unify_customer_ids",
+    "movements_with_past_segment",
 ]
 
 
