@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnlake.plans import (
     conforming,
+    corrections,
     daily,
     data_quality,
     forecast,
@@ -99,6 +100,7 @@ JOBS: dict[str, Query] = {
     "landing_to_raw": landing.landing_to_raw,
     "malformed_rows": landing.malformed_rows,
     "arrival_manifest": ingest.arrival_manifest,
+    "restate_corrected_batches": corrections.restate_corrected_batches,
     "upload_to_refreshed_star": ingest.upload_to_refreshed_star,
     "stream_landing": landing_stream.stream_landing,
     "stream_arrivals": arrivals_stream.stream_arrivals,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from churnlake import DEFAULT_AS_OF
 from churnlake.plans.ingest import land_files, land_path
-from churnlake.sources.lake import Lake, clear_batches, fresh_run_root, read_or_empty, save_batches
+from churnlake.sources.lake import Lake, clear_batches, read_or_empty, save_batches, staged
 from churnlake.sources.landing import dataset_of_key, is_record, malformed_lines, resolve_dataset
 from churnlake.sources.raw import read_source
 from churnlake.tables import BATCH, DATASETS, LANDING_FILES
@@ -30,13 +30,6 @@ def records_of(body: Column) -> Column:
     return F.size(F.filter(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), is_record)).cast("long")
 
 
-def _staged(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a run folder, since a table can't be replaced while it is read."""
-    path = f"{fresh_run_root(df.sparkSession, name)}/{name}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _replace_days(spark: SparkSession, lake: Lake, table: str, rows: DataFrame, days: DataFrame) -> None:
     """Let ``table`` hold exactly ``rows`` on the given days; other days stay untouched."""
     if not lake.is_new(table):
@@ -62,7 +55,7 @@ def land_uploads(spark: SparkSession, files: DataFrame, lake: Lake) -> DataFrame
         F.lit(None).cast("string").alias("estado"),
         day.alias(BATCH),
     )
-    told = _staged(told, "uploads")
+    told = staged(told, "uploads")
     days = told.select(BATCH).distinct()
     log = read_or_empty(spark, lake.path(LANDING_LOG), LOG_SCHEMA, (BATCH,)).join(days, BATCH, "left_semi")
     known = told.unionByName(log.join(told, "file_id", "left_anti"))
@@ -71,7 +64,7 @@ def land_uploads(spark: SparkSession, files: DataFrame, lake: Lake) -> DataFrame
     state = (
         F.when(F.col("dataset").isNull(), REJECTED).when(F.col("file_id") == F.col("newest_id"), LOADED).otherwise(REPLACED)
     )
-    outcome = _staged(known.join(newest, ["dataset", BATCH], "left").withColumn("estado", state).drop("newest_id"), "outcomes")
+    outcome = staged(known.join(newest, ["dataset", BATCH], "left").withColumn("estado", state).drop("newest_id"), "outcomes")
 
     for name in DATASETS:
         # One file for each day at most.
@@ -80,7 +73,7 @@ def land_uploads(spark: SparkSession, files: DataFrame, lake: Lake) -> DataFrame
     rejected = files.where(dataset.isNull()).select("file_id", "object_key", "arrived_at", "body", day.alias(BATCH))
     if not lake.is_new(DEAD_LETTERS) and spark.catalog.tableExists(lake.table_name(DEAD_LETTERS)):
         waiting = spark.table(lake.table_name(DEAD_LETTERS)).join(days, BATCH, "left_semi")
-        rejected = _staged(rejected.unionByName(waiting.join(told, "file_id", "left_anti")), "rejected")
+        rejected = staged(rejected.unionByName(waiting.join(told, "file_id", "left_anti")), "rejected")
     _replace_days(spark, lake, DEAD_LETTERS, rejected, days)
     _replace_days(spark, lake, LANDING_LOG, outcome.select("file_id", "object_key", "arrived_at", "dataset", "filas", "estado", BATCH), days)
     return outcome.join(told, "file_id", "left_semi").select(OUTCOME)
@@ -92,7 +85,7 @@ def retry_rejected(spark: SparkSession, lake: Lake, names: DataFrame) -> DataFra
     Files that land leave the dead-letter table; the others stay for another retry.
     """
     rejected = spark.table(lake.table_name(DEAD_LETTERS)).drop("object_key", BATCH)
-    return land_uploads(spark, _staged(rejected.join(names, "file_id"), "retried"), lake)
+    return land_uploads(spark, staged(rejected.join(names, "file_id"), "retried"), lake)
 
 
 def landing_to_raw(

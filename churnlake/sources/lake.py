@@ -44,6 +44,13 @@ def fresh_run_root(spark: SparkSession, label: str = "run") -> str:
     return f"{shared_scratch_base(spark)}/churnlake/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a run folder, since a table can't be replaced while it is read."""
+    path = f"{fresh_run_root(df.sparkSession, name)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Lake:
     """Where tables are written (``root``) and registered (``database``).

@@ -82,6 +82,12 @@ def is_record(line: Column) -> Column:
     return ~line.rlike(r"^\s*$")
 
 
+def has_open_quote(line: Column | str) -> Column:
+    """True for a line with an odd number of double quotes, whose content is open."""
+    text = as_col(line)
+    return (F.length(text) - F.length(F.replace(text, F.lit('"')))) % 2 == 1
+
+
 def malformed_lines(files: DataFrame) -> DataFrame:
     """The lines of ``files`` that don't fit their dataset's columns, with the reason.
 
@@ -92,23 +98,25 @@ def malformed_lines(files: DataFrame) -> DataFrame:
     lines = files.select(
         "file_id", BATCH, dataset_of_key("object_key").alias("dataset"), F.posexplode(F.split("body", r"\r?\n")).alias("place", "texto")
     ).where(F.col("dataset").isNotNull() & (F.col("place") > 0) & is_record(F.col("texto")))
-    quotes = F.length("texto") - F.length(F.replace("texto", F.lit('"')))
     unquoted = F.regexp_replace("texto", '"[^"]*"', "")
     fields = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","))) + 1
     wanted = F.lit(None).cast("int")
     for name in DATASETS:
         wanted = F.when(F.col("dataset") == name, len(columns_of(name))).otherwise(wanted)
-    reason = F.when(quotes % 2 == 1, "open_quote").when(fields < wanted, "missing_fields").when(fields > wanted, "extra_fields")
+    reason = F.when(has_open_quote("texto"), "open_quote").when(fields < wanted, "missing_fields").when(fields > wanted, "extra_fields")
     found = lines.select("file_id", (F.col("place") + 1).cast("long").alias("linea"), "dataset", reason.alias("motivo"), "texto", BATCH)
     return found.where("motivo IS NOT NULL")
 
 
-def parse_landing_bodies(files: DataFrame, dataset: str) -> DataFrame:
-    """Raw rows of the CSV bodies in ``files`` (one row per record) plus ``fecha_rutina``."""
+def parse_landing_bodies(files: DataFrame, dataset: str, closed_only: bool = False) -> DataFrame:
+    """Raw rows of the CSV bodies in ``files`` (one row per record) plus ``fecha_rutina``.
+    ``closed_only`` leaves out records with an open quote."""
     names = columns_of(dataset)
     schema = ", ".join(f"`{n}` string" for n in names)
     lines = files.select(BATCH, F.posexplode(F.split("body", r"\r?\n")).alias("line_no", "line"))
     records = lines.where((F.col("line_no") > 0) & is_record(F.col("line")))
+    if closed_only:
+        records = records.where(~has_open_quote("line"))
     parsed = records.select(F.from_csv("line", schema, CSV_OPTIONS).alias("r"), BATCH)
     return parsed.select(*[F.col(f"r.{n}").alias(n) for n in names], BATCH)
 
