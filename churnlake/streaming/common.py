@@ -14,15 +14,16 @@ EPOCH = "epoch"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of source table ``name`` (``<name>.parquet``) in ``folder``.
+    """Stream source table ``name``: ``<name>.parquet`` in ``folder``, one file or a folder of files.
 
-    New files matching the name are picked up on later triggers.
+    Files added to the folder are picked up on later triggers.
     """
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    base = folder.rstrip("/")
+    reader = spark.readStream.schema(spark.read.parquet(f"{base}/{name}.parquet").schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    # A plain path has to be a folder; a pattern, which the braces make of it, may also name a file.
+    return reader.parquet(f"{base}/{{{name}}}.parquet")
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int | None = None) -> DataFrame:

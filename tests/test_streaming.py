@@ -4,6 +4,7 @@ import os
 import tempfile
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from churnlake.tables import ARRIVAL_EVENTS, CUSTOMERS, LANDING_FILES, TRANSACTIONS
@@ -16,7 +17,7 @@ from churnlake.sources.landing import land_uploads, read_landing_files
 from churnlake.sources.raw import read_source
 from churnlake.streaming.arrivals_stream import manifest_stream
 from churnlake.streaming.batch_totals import totals_stream
-from churnlake.streaming.common import folder_stream
+from churnlake.streaming.common import folder_stream, run_to_completion, table_stream
 from churnlake.streaming.landing_stream import land_stream, landing_file_stream
 from churnlake.streaming.watch import watch_stream
 
@@ -58,6 +59,20 @@ def test_landing_stream_equals_batch_landing_across_restart_and_reupload(spark,
     assert typed.where(F.col("id_cliente") == "CNEW").count() == 1
 
 
+@pytest.mark.parametrize("files", [0, 1, 3])
+def test_a_table_is_streamed_from_one_file_or_a_folder_of_files(spark, tmp_path, files):
+    source = tmp_path / "numbers.parquet"
+    if files:
+        spark.range(30).repartition(files).write.parquet(str(source))
+    else:
+        spark.range(30).toPandas().to_parquet(source)
+    spark.range(5).write.parquet(str(tmp_path / "others.parquet"))
+    found = []
+    stream = table_stream(spark, str(tmp_path), "numbers")
+    run_to_completion(stream, lambda rows, epoch: found.extend(r[0] for r in rows.collect()), str(tmp_path / "checkpoint"))
+    assert sorted(found) == list(range(30))
+
+
 def test_arrival_stream_counts_redelivered_events_once(spark, sf001):
     events = read_source(spark, sf001, ARRIVAL_EVENTS).cache()
     source = tempfile.mkdtemp(prefix="run-arrivals-src-")
