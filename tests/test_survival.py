@@ -45,6 +45,14 @@ def test_snapshots_equal_the_customer_view_of_each_day(spark):
         assert sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
 
 
+def test_snapshots_shuffle_changes_not_months(spark):
+    whole = SourceTables(spark, data_folder("sf0.001"), "2024-12-15")
+    plan = plan_text(customer_snapshots(whole.typed_customers, whole.movements, "2023-01-31", "2024-12-15"), "simple")
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 2
+    # Months are filled in last, so that no shuffle has a row for each of them.
+    assert plan.index("Generate explode") < plan.index("Exchange hashpartitioning")
+
+
 def test_reports_read_the_stored_star(spark):
     folder = data_folder("sf0.001")
     spark.sql("CREATE DATABASE IF NOT EXISTS informes")
