@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from churnlake.plans.groups import MEASURES, behaviour_groups, behaviour_measures
+from churnlake.plans.groups import MEASURES, behaviour_groups, behaviour_measures, cells
 
 
 def smallest_sum(points, k, starts=60):
@@ -34,3 +35,11 @@ def test_equal_customers_and_none(spark, amounts):
     view = spark.createDataFrame(rows, "id_cliente string, dias_sin_transaccion int, total_transacciones long, monto_total int")
     measures = behaviour_measures(view).collect()
     assert [tuple(r)[1:] for r in measures] == [(0.0, 0.0, 0.0)] * len(amounts)
+
+
+def test_starts_are_compared_on_cells_that_hold_every_customer(spark):
+    measures = spark.range(40000).select(*(F.sin(F.col("id") * (i + 1)).alias(m) for i, m in enumerate(MEASURES)))
+    summed = cells(measures).toPandas()
+    assert len(summed) < 4000 and summed["n"].sum() == 40000
+    means = measures.agg(*(F.avg(m) for m in MEASURES)).first()
+    assert np.allclose(np.average(summed[MEASURES], axis=0, weights=summed["n"]), means)
