@@ -30,12 +30,14 @@ def raw_to_typed(
     lake: Lake,
     run_date: str | None = None,
     table: str | None = None,
+    gathered: bool = False,
 ) -> tuple[DataFrame, dict]:
     """Type one batch (``run_date``) or every batch present (``None``) and write it.
 
     Only the written batches are replaced.  Row counts before and after batch selection
     and after typing are gathered with ``observe`` during the write itself, so the job
-    makes a single pass over the selected rows.  Returns the registered typed table and
+    makes a single pass over the selected rows.  ``gathered`` says that ``raw`` is itself stored
+    by batch (see ``write_batches``).  Returns the registered typed table and
     the counts.
     """
     table = table or typed_table_name(dataset)
@@ -52,7 +54,7 @@ def raw_to_typed(
     obs_in, obs_out = Observation("selected"), Observation("typed")
     typed = conform(selected.observe(obs_in, F.count(F.lit(1)).alias("rows")), dataset)
     typed = typed.observe(obs_out, F.count(F.lit(1)).alias("rows"))
-    write_lake_batches(lake, table, typed)
+    write_lake_batches(lake, table, typed, gathered)
     name = register_table(spark, lake, table, typed, (BATCH,))
     counts = {
         "filas_tabla": total,

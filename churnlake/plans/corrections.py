@@ -16,7 +16,7 @@ from churnlake.plans.ingest import raw_table_name
 from churnlake.plans.inputs import SourceTables
 from churnlake.plans.master_data import CURRENT_MASTER
 from churnlake.plans.star import ABANDONMENT_FACT, CUSTOMER_DIM, CUSTOMER_VIEW, MOVEMENT_FACT, REACTIVATION_FACT, build_star
-from churnlake.sources.lake import Lake, clear_batches, save_batches, save_whole, staged
+from churnlake.sources.lake import Lake, clear_batches, holds_table, save_batches, save_whole, staged
 from churnlake.sources.landing import emptied_batches, latest_upload_per_batch, parse_landing_bodies
 from churnlake.sources.raw import read_source
 from churnlake.tables import BATCH, CUSTOMERS, LANDING_FILES, TRANSACTIONS
@@ -29,7 +29,7 @@ def store_deliveries(spark: SparkSession, folder: str, as_of: str, lake: Lake) -
     typed = {}
     for dataset in (TRANSACTIONS, CUSTOMERS):
         raw = save_batches(spark, lake, raw_table_name(dataset), read_source(spark, folder, dataset))
-        typed[dataset], _ = raw_to_typed(spark, raw, dataset, lake)
+        typed[dataset], _ = raw_to_typed(spark, raw, dataset, lake, gathered=True)
     build_star(spark, SourceTables(spark, folder, as_of, typed=typed), lake)
 
 
@@ -91,7 +91,7 @@ def apply_corrections(spark: SparkSession, folder: str, files: DataFrame, as_of:
     view = renewed(before, src.c360, touched)
     changes = staged(changed_customers(before, view), "changes")
     reactivation = renewed(spark.table(lake.table_name(REACTIVATION_FACT)), src.fact_reactivation, touched)
-    save_batches(spark, lake, CUSTOMER_VIEW, view)
+    save_batches(spark, lake, CUSTOMER_VIEW, view, gathered=True)
     save_whole(spark, lake, CUSTOMER_DIM, dim_customer(view))
     save_whole(spark, lake, ABANDONMENT_FACT, fact_abandonment(view))
     save_whole(spark, lake, REACTIVATION_FACT, reactivation)
@@ -101,13 +101,13 @@ def apply_corrections(spark: SparkSession, folder: str, files: DataFrame, as_of:
     spark.catalog.refreshTable(lake.table_name(MOVEMENT_FACT))
 
     # What daily runs continue from, where there have been any.
-    if spark.catalog.tableExists(lake.table_name(CURRENT_MASTER)):
+    if holds_table(spark, lake, CURRENT_MASTER):
         stored = spark.table(lake.table_name(CURRENT_MASTER))
         save_whole(spark, lake, CURRENT_MASTER, renewed(stored, current_master(src.typed_customers, as_of), touched))
     if as_of in stored_batches(spark, lake, INTERVALS):
         stored = spark.table(lake.table_name(INTERVALS)).where(F.col(BATCH) == as_of)
         fresh = activity_intervals(activity_days(src.movements), as_of).withColumn(BATCH, F.lit(as_of))
-        save_batches(spark, lake, INTERVALS, renewed(stored, fresh, touched))
+        save_batches(spark, lake, INTERVALS, renewed(stored, fresh, touched), gathered=True)
     return changes
 
 

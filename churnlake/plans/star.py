@@ -77,10 +77,11 @@ def build_types(spark: SparkSession, lake: Lake, movements: DataFrame, lookup: D
 
 
 def build_fact(
-    spark: SparkSession, lake: Lake, movements: DataFrame, channels: DataFrame, types: DataFrame
+    spark: SparkSession, lake: Lake, movements: DataFrame, channels: DataFrame, types: DataFrame, gathered: bool = False
 ) -> DataFrame:
-    """Write the movement fact for the batches in ``movements`` (others untouched)."""
-    return save_batches(spark, lake, MOVEMENT_FACT, star.fact_transactions(movements, channels, types))
+    """Write the movement fact for the batches in ``movements`` (others untouched), which may be
+    ``gathered`` by batch already."""
+    return save_batches(spark, lake, MOVEMENT_FACT, star.fact_transactions(movements, channels, types), gathered)
 
 
 @dataclass
@@ -114,24 +115,25 @@ def build_star(spark: SparkSession, src: SourceTables, lake: Lake, movements: Da
 
     The customer view is written once and the customer dimension and abandonment fact are
     read from it; the small dimensions are materialised before the fact so its joins see
-    their real size.  Typed movements and master rows feed six outputs, so they are
-    persisted (memory, then local disk) for the build instead of being re-read and re-typed
-    for each; lost blocks are recomputed from the sources.
+    their real size.  Typed movements and master rows feed six outputs.  Where ``src`` has them
+    stored, each output reads the columns it needs.  Others are persisted (memory, then local
+    disk) for the build instead of being typed again for each; lost blocks are recomputed.
     """
     as_of = src.as_of
     moves = movements if movements is not None else src.movements
-    shared = (moves, src.typed_customers)
+    stored = movements is None and TRANSACTIONS in src.typed
+    shared = () if stored else (moves, src.typed_customers)
     for df in shared:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        c360 = save_batches(spark, lake, CUSTOMER_VIEW, src.c360).where(F.col(BATCH) == as_of)
+        c360 = save_batches(spark, lake, CUSTOMER_VIEW, src.c360, gathered=True).where(F.col(BATCH) == as_of)
         dim = save_whole(spark, lake, CUSTOMER_DIM, dim_customer_of(c360))
         abandonment = save_whole(spark, lake, ABANDONMENT_FACT, fact_abandonment_of(c360))
         reactivation = save_whole(spark, lake, REACTIVATION_FACT, src.fact_reactivation)
         calendar = build_calendar(spark, lake, moves)
         channels = build_channels(spark, lake, moves, src.channel_categories)
         types = build_types(spark, lake, moves, src.type_categories)
-        fact = build_fact(spark, lake, moves, channels, types)
+        fact = build_fact(spark, lake, moves, channels, types, gathered=stored)
     finally:
         for df in shared:
             df.unpersist()
@@ -247,7 +249,7 @@ def batch_reconciliation(
     typed = typed.where(F.col(BATCH) <= as_of)
     channels = build_channels(spark, lake, typed, src.channel_categories)
     types = build_types(spark, lake, typed, src.type_categories)
-    fact = build_fact(spark, lake, typed, channels, types).where(F.col(BATCH) <= as_of)
+    fact = build_fact(spark, lake, typed, channels, types, gathered=True).where(F.col(BATCH) <= as_of)
     raw_n = raw.groupBy(BATCH).agg(F.count(F.lit(1)).alias("filas_raw"))
     typed_n = typed.groupBy(BATCH).agg(
         F.count(F.lit(1)).alias("filas_tipadas"),

@@ -11,7 +11,7 @@ from churnlake.plans.corrections import changed_customers, restate_corrected_bat
 from churnlake.plans.daily import INTERVALS, refresh_intervals
 from churnlake.plans.inputs import SourceTables
 from churnlake.plans.star import build_star, stored_star
-from churnlake.sources.lake import Lake, fresh_run_root
+from churnlake.sources.lake import Lake, fresh_run_root, write_batches
 from churnlake.sources.landing import has_open_quote, latest_upload_per_batch, parse_landing_bodies
 from churnlake.sources.raw import read_source
 from churnlake.tables import BATCH, CUSTOMERS, LANDING_FILES, TRANSACTIONS
@@ -53,6 +53,14 @@ def test_corrected_lake_equals_a_full_build(spark, scale):
     assert restate_corrected_batches(spark, folder, lake=lake).count() == 0
 
 
+def test_stored_batches_are_typed_without_a_shuffle(spark):
+    lake = Lake.for_session(spark)
+    days = spark.range(40).select(F.col("id").cast("string").alias("id_cliente"), F.lit("2024-12-01").alias(BATCH))
+    files = {gathered: write_batches(days.repartition(4), lake.path(str(gathered)), gathered=gathered) for gathered in (False, True)}
+    # Tasks that keep their rows write one file each.
+    assert [len(spark.read.parquet(files[gathered]).inputFiles()) for gathered in (False, True)] == [1, 4]
+
+
 def test_open_quotes(spark):
     # Invented lines for the test.
     lines = spark.createDataFrame([('a,"b",c',), ('a,"b,c',), ("",)], "line string")
