@@ -26,17 +26,18 @@ from churnlake.plans.star import (
     build_fact,
     build_types,
 )
-from churnlake.sources.lake import Lake, clear_batches, fresh_run_root, save_batches, save_whole
+from churnlake.sources.lake import Lake, clear_batches, fresh_run_root, holds_table, save_batches, save_whole
 from churnlake.sources.raw import read_source
 
 INTERVALS = "udv_intervalos_actividad"
 
 
-def replace_batch(spark: SparkSession, lake: Lake, table: str, rows: DataFrame, run_date: str) -> DataFrame:
-    """Replace batch ``run_date`` of ``table`` with ``rows``, also when there are none."""
+def replace_batch(spark: SparkSession, lake: Lake, table: str, rows: DataFrame, run_date: str, gathered: bool = False) -> DataFrame:
+    """Replace batch ``run_date`` of ``table`` with ``rows``, also when there are none.  With
+    ``gathered`` they are written by the tasks that have them."""
     if not lake.is_new(table) and rows.isEmpty():
         clear_batches(spark, lake.path(table), rows.schema, [run_date])
-    return save_batches(spark, lake, table, rows)
+    return save_batches(spark, lake, table, rows, gathered)
 
 
 def refresh_master(spark: SparkSession, lake: Lake, deliveries: DataFrame, run_date: str) -> DataFrame:
@@ -60,11 +61,11 @@ def refresh_master(spark: SparkSession, lake: Lake, deliveries: DataFrame, run_d
 
 
 def stored_batches(spark: SparkSession, lake: Lake, table: str) -> list[str]:
-    """The batch dates of a registered table in order, from the catalog alone."""
-    name = lake.table_name(table)
-    if not spark.catalog.tableExists(name):
+    """The batch dates of a registered table of the lake in order, from the catalog alone."""
+    if not holds_table(spark, lake, table):
         return []
-    return sorted(row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {name}").collect())
+    partitions = spark.sql(f"SHOW PARTITIONS {lake.table_name(table)}").collect()
+    return sorted(row[0].split("=", 1)[1] for row in partitions)
 
 
 def refresh_intervals(spark: SparkSession, lake: Lake, movements: DataFrame, run_date: str) -> DataFrame:
@@ -84,7 +85,7 @@ def refresh_intervals(spark: SparkSession, lake: Lake, movements: DataFrame, run
     # A table cannot be replaced while it is read.
     staged = fresh_run_root(spark, "intervals")
     rows.write.parquet(staged)
-    kept = replace_batch(spark, lake, INTERVALS, spark.read.schema(rows.schema).parquet(staged), run_date)
+    kept = replace_batch(spark, lake, INTERVALS, spark.read.schema(rows.schema).parquet(staged), run_date, gathered=True)
     return kept.where(F.col(BATCH) == run_date)
 
 
@@ -102,11 +103,11 @@ def store_history(spark: SparkSession, folder: str, before: str, lake: Lake) ->
 
 
 def store_movements(spark: SparkSession, src: SourceTables, moves: DataFrame, lake: Lake) -> tuple[DataFrame, ...]:
-    """Add ``moves`` to the calendar, channels, types and movement fact."""
+    """Add ``moves``, typed movements of the lake, to the calendar, channels, types and movement fact."""
     calendar = build_calendar(spark, lake, moves)
     channels = build_channels(spark, lake, moves, src.channel_categories)
     types = build_types(spark, lake, moves, src.type_categories)
-    return calendar, channels, types, build_fact(spark, lake, moves, channels, types)
+    return calendar, channels, types, build_fact(spark, lake, moves, channels, types, gathered=True)
 
 
 def refresh_day(spark: SparkSession, folder: str, run_date: str, lake: Lake) -> Star:
@@ -125,7 +126,7 @@ def refresh_day(spark: SparkSession, folder: str, run_date: str, lake: Lake) ->
 
     intervals = refresh_intervals(spark, lake, typed[TRANSACTIONS], run_date)
     view = customer_view(current, interval_totals(intervals, run_date), run_date)
-    view = replace_batch(spark, lake, CUSTOMER_VIEW, view, run_date).where(F.col(BATCH) == run_date)
+    view = replace_batch(spark, lake, CUSTOMER_VIEW, view, run_date, gathered=True).where(F.col(BATCH) == run_date)
     customers = save_whole(spark, lake, CUSTOMER_DIM, dim_customer(view))
     abandonment = save_whole(spark, lake, ABANDONMENT_FACT, fact_abandonment(view))
     reactivation = save_whole(spark, lake, REACTIVATION_FACT, interval_returns(of_customers(intervals, current), run_date))
